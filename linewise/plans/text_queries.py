@@ -179,7 +179,7 @@ def write_text_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines written as text shards and read back: ``value``."""
     out = fresh_dir(spark, "shards")
     text_sink.write_text_shards(_text_without_cr(spark, tables_dir), out)
-    return spark.read.option("lineSep", "\n").text(out)
+    return spark.read.text(out, lineSep="\n")
 
 
 def write_text_framed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def _main_output_with_sidecar(spark: SparkSession, tables_dir: str) -> str:
 def write_sidecar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sidecar of a word-count job read back: ``n, line`` for its three lines."""
     out = _main_output_with_sidecar(spark, tables_dir)
-    text = spark.read.option("wholetext", "true").text(out + ".meta")
+    text = spark.read.text(out + ".meta", wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
     return text.select(F.posexplode(lines).alias("i", "line")).select(
         (F.col("i") + 1).cast("int").alias("n"), "line"

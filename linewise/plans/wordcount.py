@@ -106,17 +106,19 @@ def write_worker_sidecar(spark: SparkSession, output: str, header: str, signatur
 
 
 def wordcount(spark: SparkSession, input_pattern: str, output: str, *, fold: bool = True,
-              layout: Layout = Layout(), root: str | None = None) -> DataFrame:
+              layout: Layout = Layout(), root: str | None = None,
+              recursive: bool = False) -> DataFrame:
     """Run a word count from text files to text shards; returns the counts plan.
 
     ``fold`` lower-cases tokens after tokenizing; without it, case is kept
     and 'Tigol', 'tigol' and 'TIGOL' are three words.  ``output`` is
-    required.  The returned DataFrame is the (lazy) ``word, n, line`` plan
+    required.  With ``recursive``, ``input_pattern`` is a folder whose
+    whole tree is read.  The returned DataFrame is the (lazy) ``word, n, line`` plan
     that was written.
     """
     if not output:
         raise ValueError("an output prefix is required")
-    lines = read_text_lines(spark, input_pattern, root=root)
+    lines = read_text_lines(spark, input_pattern, root=root, recursive=recursive)
     counts = word_count_lines(lines, "value", fold=fold)
     write_counts(counts, output, layout)
     return counts
@@ -130,7 +132,7 @@ def read_counts(spark: SparkSession, output: str, layout: Layout = Layout()) ->
             F.col("value").alias("line")
         )
     else:
-        lines = spark.read.option("lineSep", "\n").text(output).select(F.col("value").alias("line"))
+        lines = spark.read.text(output, lineSep="\n").select(F.col("value").alias("line"))
     parsed = F.regexp_extract("line", r"^(.*): (\d+)$", 1)
     return lines.select(
         parsed.alias("word"),
@@ -144,6 +146,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Count words of text files.")
     parser.add_argument("--input", required=True, help="file or glob pattern to read")
     parser.add_argument("--output", required=True, help="output prefix (a folder)")
+    parser.add_argument("--recursive", action="store_true",
+                        help="read every file below the --input folder")
     parser.add_argument("--cased", action="store_true", help="keep case instead of folding")
     parser.add_argument("--layout", default=PLAIN,
                         choices=[PLAIN, FOOTER, HEADER_FOOTER, SIDECAR])
@@ -153,7 +157,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("linewise-wordcount").getOrCreate()
     layout = Layout(args.layout, args.header, args.signature, args.shipped_file)
-    wordcount(spark, args.input, args.output, fold=not args.cased, layout=layout)
+    wordcount(spark, args.input, args.output, fold=not args.cased, layout=layout,
+              recursive=args.recursive)
 
 
 if __name__ == "__main__":

@@ -88,7 +88,7 @@ def read_framed(spark: SparkSession, path: str, *, header: Sequence[str],
     one partition of the written data.
     """
     h, f = len(header), len(footer)
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = F.split(F.col("value"), "\n", -1)
     # Every line ends with LF, so the last split piece is the empty rest.
     parts = files.select(F.slice(lines, 1, F.size(lines) - 1).alias("lines"))

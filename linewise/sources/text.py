@@ -31,15 +31,18 @@ def _lines(df: DataFrame, prefix: str | None) -> DataFrame:
     return df.select(path.alias("path"), strip_final_cr("value").alias("value"))
 
 
-def read_text_lines(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, pattern: str, root: str | None = None, *,
+                    recursive: bool = False) -> DataFrame:
     """One row per line of every file matching ``pattern``: ``path, value``.
 
     Blank lines are rows with value ''.  When ``root`` is given, ``pattern``
-    is relative to it and ``path`` is reported relative to it as well.
+    is relative to it and ``path`` is reported relative to it as well.  With
+    ``recursive``, ``pattern`` names a folder and every file below it is read.
     """
     full = pattern if root is None else f"{root.rstrip('/')}/{pattern}"
     prefix = None if root is None else qualified(spark, root)
-    return _lines(spark.read.option("lineSep", "\n").text(full), prefix)
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    return _lines(reader.text(full, lineSep="\n"), prefix)
 
 
 def stream_text_lines(
