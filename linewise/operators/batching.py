@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linewise.session import shared_root
+
 log = logging.getLogger("linewise.batching")
 
 Hook = Callable[..., Any]
@@ -156,16 +158,23 @@ def number_within(
     on ``keys + order`` (a hot key spans many partitions), numbered inside
     each partition, and shifted by the row counts of the same key in earlier
     partitions.  Those counts form a small table of at most
-    ``partitions + distinct keys`` rows.
+    ``partitions + distinct keys`` rows.  The numbered rows are checkpointed
+    to the shared folder (pass only the columns needed).
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The positions come from the partition layout, which two separate
+    # computations need not reproduce identically; checkpointing the
+    # numbered rows makes both uses below read the same copy.
     ranged = (
         df.repartitionByRange(n, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _ID_BITS))
         .withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid"), _ID_BITS))
+        .drop("_mid")
+        .checkpoint(eager=True)
     )
     blocks = ranged.groupBy("_pid", *keys).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt")
@@ -177,7 +186,7 @@ def number_within(
     return (
         ranged.join(blocks, ["_pid", *keys])
         .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first"))
-        .drop("_mid", "_pid", "_idx", "_first", "_offset")
+        .drop("_pid", "_idx", "_first", "_offset")
     )
 
 

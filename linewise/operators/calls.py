@@ -154,9 +154,17 @@ def call_per_row(
 
 
 def _plain(value: Any) -> Any:
-    """Struct values arrive as dicts or Rows; nested arrays as numpy arrays."""
+    """Plain Python values: struct values arrive as dicts or Rows, arrays as numpy arrays."""
     if hasattr(value, "asDict"):
         value = value.asDict(recursive=True)
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in value.items()}
+    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+        return [_plain(v) for v in value.tolist()] if getattr(value, "ndim", 0) else value.tolist()
+    if isinstance(value, (list, tuple)):
+        return [_plain(v) for v in value]
+    if isinstance(value, float) and value != value:
+        return None
     return value
 
 

@@ -204,3 +204,125 @@ def lifecycle_buffers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements passed through while each function instance buffers until teardown."""
     el = _elements(spark, tables_dir)
     return batching.process_with_lifecycle(el, value="element_id")
+
+
+# Reference SQL (DuckDB) for the queries above, over views named after the
+# tables.  Parity is taken as ((v % 2) + 2) % 2, since % keeps the sign.
+
+VALUE_TEXT_SQL = "coalesce(CAST(value_int AS VARCHAR), value_str)"
+VALUE_TYPE_SQL = (
+    "CASE WHEN value_int IS NOT NULL THEN 'bigint' "
+    "WHEN value_str IS NOT NULL THEN 'string' ELSE 'void' END"
+)
+AUDIT_LINE_SQL = (
+    f"'Rx: ' || coalesce({VALUE_TEXT_SQL}, 'null') || ' (' || {VALUE_TYPE_SQL} || ')'"
+)
+EVEN_SQL = "(((value_int % 2) + 2) % 2 = 0)"
+ODD_SQL = "(((value_int % 2) + 2) % 2 = 1)"
+
+RANGE_SQL = """
+SELECT CAST(value AS BIGINT) AS value
+FROM (SELECT unnest(range(0, (SELECT count(*) FROM elements))) AS value)
+"""
+
+MIXED_COLLECTION_SQL = f"""
+SELECT element_id, collection, position, {VALUE_TEXT_SQL} AS value, {VALUE_TYPE_SQL} AS value_type
+FROM elements
+"""
+
+UNION_ORIGINS_SQL = """
+SELECT 'elements' AS origin, element_id AS id, value_int, value_str FROM elements
+UNION ALL
+SELECT 'element_feed' AS origin, record_id AS id, value_int, value_str FROM element_feed
+"""
+
+TYPED_UNION_SQL = """
+SELECT element_id, CAST(value_int AS VARCHAR) AS value, 'bigint' AS value_type
+FROM elements WHERE value_int IS NOT NULL
+UNION ALL
+SELECT element_id, value_str AS value, 'string' AS value_type
+FROM elements WHERE value_str IS NOT NULL
+"""
+
+TYPE_COUNTS_SQL = f"""
+SELECT collection, {VALUE_TYPE_SQL} AS value_type, CAST(count(*) AS BIGINT) AS n
+FROM elements GROUP BY 1, 2
+"""
+
+ALL_ELEMENTS_SQL = "SELECT * FROM elements"
+
+TAB_FIELDS_SQL = r"""
+SELECT file_id, line_no, idx, field FROM (
+  SELECT file_id, line_no, CAST(idx AS INTEGER) AS idx, regexp_replace(piece, '\r$', '') AS field
+  FROM (SELECT file_id, line_no, unnest(parts) AS piece, unnest(range(0, len(parts))) AS idx
+        FROM (SELECT file_id, line_no, string_split(line, chr(9)) AS parts
+              FROM text_lines WHERE line IS NOT NULL)))
+WHERE replace(field, ' ', '') <> ''
+"""
+
+_NUMBERED_SQL = """
+SELECT *, row_number() OVER (PARTITION BY collection ORDER BY position, element_id) - 1 AS rn
+FROM elements
+"""
+
+BATCHES_SQL = f"""
+SELECT collection, CAST(rn // 25 AS BIGINT) AS batch, CAST(count(*) AS INTEGER) AS size,
+       arg_min(element_id, rn) AS first_id, arg_max(element_id, rn) AS last_id,
+       list(element_id ORDER BY rn) AS ids
+FROM ({_NUMBERED_SQL}) GROUP BY 1, 2
+"""
+
+BATCH_SUMS_SQL = f"""
+SELECT collection, CAST(rn // 25 AS BIGINT) AS batch, CAST(count(*) AS INTEGER) AS size,
+       CAST(count(value_int) AS INTEGER) AS n_int,
+       CAST(coalesce(sum(CAST(value_int AS HUGEINT)), 0) AS DECIMAL(38,0)) AS total
+FROM ({_NUMBERED_SQL}) GROUP BY 1, 2
+"""
+
+AUDIT_LINES_SQL = f"SELECT element_id, {AUDIT_LINE_SQL} AS log FROM elements"
+
+MERGED_LOGGED_SQL = f"""
+SELECT element_id, collection, {VALUE_TEXT_SQL} AS value, {VALUE_TYPE_SQL} AS value_type,
+       {AUDIT_LINE_SQL} AS log
+FROM elements WHERE collection IN ('numbers', 'mixed')
+"""
+
+PARITY_ROUTES_SQL = f"""
+SELECT 'even' AS tag, element_id, value_int FROM elements WHERE {EVEN_SQL}
+UNION ALL SELECT 'odd', element_id, value_int FROM elements WHERE {ODD_SQL}
+UNION ALL SELECT 'main', element_id, value_int FROM elements WHERE {ODD_SQL}
+"""
+
+EXCLUSIVE_PARITY_ROUTES_SQL = f"""
+SELECT CASE WHEN {EVEN_SQL} THEN 'even' ELSE 'odd' END AS tag, element_id, value_int
+FROM elements WHERE value_int IS NOT NULL
+"""
+
+EXCLUSIVE_ROUTES_SQL = f"""
+SELECT element_id,
+       CASE WHEN value_int IS NOT NULL AND {EVEN_SQL} THEN 'even'
+            WHEN value_int IS NOT NULL THEN 'odd'
+            WHEN value_str IS NOT NULL THEN 'text' ELSE 'none' END AS tag
+FROM elements
+"""
+
+TYPE_ROUTE_COUNTS_SQL = f"""
+WITH t AS (SELECT {VALUE_TYPE_SQL} AS tag, {VALUE_TEXT_SQL} AS v FROM elements),
+     d AS (SELECT * FROM (VALUES ('bigint'), ('string'), ('void'), ('double')) AS x(tag))
+SELECT d.tag, CAST(count(t.tag) AS BIGINT) AS n, CAST(count(DISTINCT t.v) AS BIGINT) AS distinct_values
+FROM d LEFT JOIN t USING (tag) GROUP BY d.tag
+"""
+
+ROUTED_SUMS_SQL = f"""
+WITH r AS ({PARITY_ROUTES_SQL}),
+     d AS (SELECT * FROM (VALUES ('main'), ('even'), ('odd')) AS x(tag))
+SELECT d.tag, CAST(count(r.tag) AS BIGINT) AS n,
+       CAST(coalesce(sum(CAST(r.value_int AS HUGEINT)), 0) AS DECIMAL(38,0)) AS total
+FROM d LEFT JOIN r USING (tag) GROUP BY d.tag
+"""
+
+COLLECTION_SUMS_SQL = """
+SELECT collection, CAST(count(*) AS BIGINT) AS n, CAST(count(value_int) AS BIGINT) AS n_int,
+       CAST(coalesce(sum(CAST(value_int AS HUGEINT)), 0) AS DECIMAL(38,0)) AS total
+FROM elements GROUP BY collection
+"""

@@ -179,7 +179,7 @@ def write_text_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines written as text shards and read back: ``value``."""
     out = fresh_dir(spark, "shards")
     text_sink.write_text_shards(_text_without_cr(spark, tables_dir), out)
-    return spark.read.text(out, lineSep="\n")
+    return text_sink.read_shards(spark, out)
 
 
 def write_text_framed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +212,146 @@ def create_seed_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one message row a job makes from a seed element beside its main output."""
     _main_output_with_sidecar(spark, tables_dir)
     return seed_message(spark, defaults.HEADER, defaults.SIGNATURE)
+
+
+def folded_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased word counts of all lines with their text lines: ``word, n, line``."""
+    return words.word_count_lines(_lines(spark, tables_dir), fold=True)
+
+
+# Reference SQL (DuckDB) for the queries above, over views named after the
+# tables.  DuckDB's lower() keeps 'İ' as 'i' and never picks the final
+# sigma, so the folding expression maps those two cases explicitly; on all
+# other characters DuckDB and Spark agree.
+
+WORD_PATTERN_SQL = r"'[\p{L}\p{N}_'']+'"
+WHITE_SPACE_CLASS_SQL = r"[\x{9}-\x{D}\x{85}\p{Z}]"
+
+
+def fold_sql(x: str) -> str:
+    """A DuckDB expression for the full Unicode lower-case mapping of ``x``."""
+    return (
+        f"lower(regexp_replace(replace({x}, 'İ', 'i' || chr(775)), "
+        r"'([\p{Lu}\p{Ll}\p{Lt}]''*)Σ(''*)($|[^\p{L}''])', '\1ς\2\3', 'g'))"
+    )
+
+
+TOKENS_SQL = f"""
+SELECT file_id, line_no, CAST(pos AS INTEGER) AS pos, token FROM (
+  SELECT file_id, line_no, unnest(toks) AS token, unnest(range(0, len(toks))) AS pos
+  FROM (SELECT file_id, line_no, regexp_extract_all(line, {WORD_PATTERN_SQL}) AS toks
+        FROM text_lines WHERE line IS NOT NULL))
+"""
+
+CASED_PAIRS_SQL = f"SELECT token AS key, CAST(1 AS BIGINT) AS one FROM ({TOKENS_SQL})"
+
+FOLDED_PAIRS_SQL = f"SELECT {fold_sql('token')} AS key, CAST(1 AS BIGINT) AS one FROM ({TOKENS_SQL})"
+
+CASED_COUNT_LINES_SQL = f"""
+SELECT key AS word, CAST(count(*) AS BIGINT) AS n, key || ': ' || CAST(count(*) AS VARCHAR) AS line
+FROM ({CASED_PAIRS_SQL}) GROUP BY key
+"""
+
+FOLDED_TOTALS_SQL = f"""
+SELECT key, CAST(sum(one) AS BIGINT) AS total FROM ({FOLDED_PAIRS_SQL}) GROUP BY key
+"""
+
+FOLDED_COUNTS_SQL = f"""
+SELECT key AS word, CAST(count(*) AS BIGINT) AS n FROM ({FOLDED_PAIRS_SQL}) GROUP BY key
+"""
+
+FOLDED_COUNT_LINES_SQL = f"""
+SELECT word, n, word || ': ' || CAST(n AS VARCHAR) AS line FROM ({FOLDED_COUNTS_SQL})
+"""
+
+FOLDED_COUNTS_PER_FILE_SQL = f"""
+SELECT file_id, {fold_sql('token')} AS word, CAST(count(*) AS BIGINT) AS n
+FROM ({TOKENS_SQL}) GROUP BY 1, 2
+"""
+
+LINE_PROFILE_PER_FILE_SQL = f"""
+SELECT file_id,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE line IS NULL) AS BIGINT) AS null_lines,
+       CAST(count(*) FILTER (WHERE regexp_full_match(line, '{WHITE_SPACE_CLASS_SQL}*')) AS BIGINT)
+         AS blank_lines,
+       CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(max(length(line)), 0) AS BIGINT) AS max_chars
+FROM text_lines GROUP BY file_id
+"""
+
+TOKEN_TOTALS_PER_FILE_SQL = f"""
+WITH t AS (SELECT file_id, token FROM ({TOKENS_SQL})),
+     f AS (SELECT DISTINCT file_id FROM text_lines)
+SELECT f.file_id,
+       CAST(count(t.token) AS BIGINT) AS tokens,
+       CAST(count(DISTINCT t.token) AS BIGINT) AS distinct_cased,
+       CAST(count(DISTINCT {fold_sql('t.token')}) AS BIGINT) AS distinct_folded
+FROM f LEFT JOIN t USING (file_id) GROUP BY f.file_id
+"""
+
+CASE_VARIANTS_SQL = f"""
+WITH c AS (SELECT token AS form, count(*) AS n FROM ({TOKENS_SQL}) GROUP BY 1),
+     g AS (SELECT {fold_sql('form')} AS folded, form, n FROM c)
+SELECT folded, form, CAST(n AS BIGINT) AS n,
+       CAST(sum(n) OVER (PARTITION BY folded) AS BIGINT) AS folded_n
+FROM g QUALIFY count(*) OVER (PARTITION BY folded) >= 2
+"""
+
+FOLDED_COUNTS_PER_LANDING_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', f.landed_at) AS DATE) AS day, {fold_sql('t.token')} AS word,
+       CAST(count(*) AS BIGINT) AS n
+FROM ({TOKENS_SQL}) t JOIN text_files f USING (file_id) GROUP BY 1, 2
+"""
+
+STOP_LIST_SQL = f"""
+SELECT DISTINCT word FROM (
+  SELECT {fold_sql(f"regexp_replace(word, '^{WHITE_SPACE_CLASS_SQL}+|{WHITE_SPACE_CLASS_SQL}+$', '', 'g')")}
+         AS word
+  FROM word_lists WHERE list_name = 'stop')
+WHERE word IS NOT NULL AND length(word) > 0
+"""
+
+FLAGGED_TOKENS_SQL = f"""
+SELECT file_id, line_no, pos, {fold_sql('token')} AS token,
+       {fold_sql('token')} IN (SELECT word FROM ({STOP_LIST_SQL})) AS listed
+FROM ({TOKENS_SQL})
+"""
+
+LISTED_WORD_COUNTS_SQL = f"""
+SELECT s.word, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM ({STOP_LIST_SQL}) s LEFT JOIN ({FOLDED_COUNTS_SQL}) c USING (word)
+"""
+
+UNLISTED_COUNT_LINES_SQL = f"""
+SELECT word, n, line FROM ({FOLDED_COUNT_LINES_SQL})
+WHERE word NOT IN (SELECT word FROM ({STOP_LIST_SQL}))
+"""
+
+CHECKED_CLEAN_LINES_SQL = r"""
+WITH d AS (SELECT DISTINCT file_id, line_no, line FROM text_lines),
+     known AS (SELECT file_id, path FROM text_files
+               UNION ALL SELECT 4096, NULL WHERE 4096 NOT IN (SELECT file_id FROM text_files))
+SELECT d.file_id, d.line_no,
+       CASE WHEN d.line_no = 1
+            THEN regexp_replace(regexp_replace(d.line, '\r$', ''), '^\x{FEFF}', '')
+            ELSE regexp_replace(d.line, '\r$', '') END AS value,
+       known.path
+FROM d JOIN known USING (file_id) WHERE d.line IS NOT NULL
+"""
+
+LINES_WITHOUT_CR_SQL = """
+SELECT line AS value FROM text_lines WHERE line IS NOT NULL AND NOT contains(line, chr(13))
+"""
+
+FRAMED_LINES_SQL = f"SELECT value, true AS framed FROM ({LINES_WITHOUT_CR_SQL})"
+
+SIDECAR_LINES_SQL = f"""
+SELECT * FROM (VALUES (1, '{defaults.HEADER}'), (2, 'thanks for reading,'),
+                      (3, '{defaults.SIGNATURE}')) AS t(n, line)
+"""
+
+SEED_MESSAGE_SQL = (
+    f"SELECT '{defaults.HEADER}' || chr(10) || 'thanks for reading,' || chr(10) "
+    f"|| '{defaults.SIGNATURE}' AS message"
+)

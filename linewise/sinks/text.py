@@ -47,6 +47,19 @@ def write_text_shards(df: DataFrame, path: str, column: str = "value") -> None:
     df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
 
 
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Read text shards back exactly: one ``value`` row per written line.
+
+    Each shard is read whole and split at LF, so a line is returned as
+    written; a line reader would drop a U+FEFF that happens to start a
+    shard.  A shard is as large as one partition of the written data.
+    """
+    files = spark.read.text(path, wholetext=True)
+    lines = F.split(F.col("value"), "\n", -1)
+    # Every line ends with LF, so the last piece is the empty rest.
+    return files.select(F.explode(F.slice(lines, 1, F.size(lines) - 1)).alias("value"))
+
+
 def _frame(header: Sequence[str], footer: Sequence[str]):
     schema = pa.schema([pa.field("value", pa.string(), nullable=True)])
     head = pa.RecordBatch.from_arrays([pa.array(list(header), pa.string())], schema=schema)
@@ -121,6 +134,7 @@ __all__ = [
     "closing_message",
     "footer_lines",
     "read_framed",
+    "read_shards",
     "write_sidecar",
     "write_text_framed",
     "write_text_shards",

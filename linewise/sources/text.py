@@ -62,7 +62,9 @@ def stream_text_lines(
         spark.readStream.option("lineSep", "\n")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
+        # Files may land with old modification times; never skip them for age.
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _lines(reader.text(folder), qualified(spark, folder))
+    return _lines(reader.text(folder, lineSep="\n"), qualified(spark, folder))

@@ -103,3 +103,43 @@ def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = stream_table(spark, staged, "element_feed", max_files_per_trigger=1)
     jobs.run_until_done(jobs.start_bundled(feed, f"{work}/out"), f"{work}/checkpoint")
     return spark.read.schema(SCHEMAS["element_feed"]).parquet(f"{work}/out")
+
+
+# Reference SQL (DuckDB): a stream's final result equals the batch result
+# over the whole table.
+
+FEED_AUDIT_SQL = """
+SELECT record_id, source, coalesce(CAST(value_int AS VARCHAR), value_str) AS value,
+       CASE WHEN value_int IS NOT NULL THEN 'bigint'
+            WHEN value_str IS NOT NULL THEN 'string' ELSE 'void' END AS value_type,
+       'Rx: ' || coalesce(CAST(value_int AS VARCHAR), value_str, 'null') || ' ('
+         || CASE WHEN value_int IS NOT NULL THEN 'bigint'
+                 WHEN value_str IS NOT NULL THEN 'string' ELSE 'void' END || ')' AS log
+FROM element_feed
+"""
+
+_FEED_ROUTES = """
+SELECT 'even' AS tag, * FROM element_feed WHERE ((value_int % 2) + 2) % 2 = 0
+UNION ALL SELECT 'odd', * FROM element_feed WHERE ((value_int % 2) + 2) % 2 = 1
+UNION ALL SELECT 'main', * FROM element_feed WHERE ((value_int % 2) + 2) % 2 = 1
+"""
+
+FEED_ROUTES_SQL = f"SELECT tag, record_id, value_int FROM ({_FEED_ROUTES})"
+
+FEED_ROUTES_WRITTEN_SQL = (
+    f"SELECT tag, record_id, source, value_int, event_time FROM ({_FEED_ROUTES})"
+)
+
+ALL_FEED_SQL = "SELECT * FROM element_feed"
+
+SOURCE_SUMS_SQL = """
+SELECT source, CAST(count(*) AS BIGINT) AS n, CAST(count(value_int) AS BIGINT) AS n_int,
+       CAST(coalesce(sum(CAST(value_int AS HUGEINT)), 0) AS DECIMAL(38,0)) AS total
+FROM element_feed GROUP BY source
+"""
+
+LINE_AND_TOKEN_COUNTS_SQL = r"""
+SELECT file_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum(len(regexp_extract_all(line, '[\p{L}\p{N}_'']+'))), 0) AS BIGINT) AS tokens
+FROM text_lines GROUP BY file_id
+"""
