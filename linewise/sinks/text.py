@@ -29,14 +29,15 @@ def footer_lines(signature: str) -> list[str]:
     return ["", THANKS_LINE, signature]
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
+def _has_content(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a data file with at least one byte."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return []
-    return [s.getPath().toString() for s in fs.listStatus(p)
-            if not s.getPath().getName().startswith(("_", "."))]
+        return False
+    return any(s.getLen() > 0 for s in fs.listStatus(p)
+               if not s.getPath().getName().startswith(("_", ".")))
 
 
 def write_text_shards(df: DataFrame, path: str, column: str = "value") -> None:
@@ -86,10 +87,12 @@ def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
     body = df.select(F.col(column).cast("string").alias("value"))
     framed = body.mapInArrow(_frame(header, footer), "value STRING")
     framed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
-    if not _data_files(spark, path):
+    # An input Spark proves empty is written as one zero-byte shard; it is
+    # replaced by a single frame-only shard.
+    if not _has_content(spark, path):
         frame = [(line,) for line in [*header, *footer]]
         only_frame = spark.createDataFrame(frame, "value STRING").coalesce(1)
-        only_frame.write.mode("append").option("maxRecordsPerFile", 0).text(path)
+        only_frame.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_framed(spark: SparkSession, path: str, *, header: Sequence[str],
