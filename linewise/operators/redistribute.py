@@ -16,3 +16,18 @@ def reshuffle(df: DataFrame, partitions: int) -> DataFrame:
     if partitions < 1:
         raise ValueError("partitions must be positive")
     return df.repartition(partitions)
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows only when ``df`` has fewer partitions than cores.
+
+    A small input stored as one row group reads into one task, and so would
+    everything up to the first exchange (tokenizing, partial aggregation).
+    A large input read from many files or row groups already has at least
+    ``min_partitions`` (default: the cluster's default parallelism) and
+    passes through without an extra shuffle of the raw rows.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -16,6 +16,7 @@ from linewise.operators import batching, merge, records, routing
 from linewise.operators.flatmap import flat_map_rows as run_flat_map
 from linewise.operators.flatmap import tab_fields
 from linewise.operators.redistribute import reshuffle as spread
+from linewise.operators.redistribute import spread_if_narrow
 from linewise.plans import defaults
 from linewise.session import fresh_dir
 from linewise.sources.collections import create_range as make_range
@@ -67,7 +68,7 @@ def reshuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-blank TAB-separated field of every text line."""
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = spread_if_narrow(read_table(spark, tables_dir, "text_lines"))
     return run_flat_map(
         lines, tab_fields, "file_id BIGINT, line_no BIGINT, idx INT, field STRING",
         inputs=["line"], keep=["file_id", "line_no"],
