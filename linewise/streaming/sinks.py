@@ -12,7 +12,10 @@ with the batch rather than with the table.
 * ``write_batch_folders`` writes a micro-batch to ``<path>/<tag>=<t>/batch=<id>``,
   replacing exactly those folders when the batch is replayed.
 
-``compact`` folds all batches into one base folder for faster reads.
+``compact`` folds the batches written so far into a committed base folder,
+``<root>/base/upto=<id>``; reads then merge that base with the later batches
+only (the batch folders are pruned by their partition value), so reading
+cost follows the table, not the number of micro-batches ever run.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+_MARKER = "_COMMITTED"
+
+
 class _BatchTable:
     def __init__(self, root: str, schema: str, keys: Sequence[str]) -> None:
         self.root = root.rstrip("/")
@@ -44,16 +50,54 @@ class _BatchTable:
             return spark.createDataFrame([], f"{self.schema}, batch BIGINT")
         return spark.read.schema(f"{self.schema}, batch BIGINT").parquet(path)
 
+    def base_batch(self, spark: SparkSession) -> int | None:
+        """The last batch folded into the newest committed base, if any."""
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/base")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return None
+        done = [int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(folder)
+                if st.getPath().getName().startswith("upto=")
+                and fs.exists(st.getPath().suffix(f"/{_MARKER}"))]
+        return max(done) if done else None
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        rows = self._batches(spark)
+        base = self.base_batch(spark)
+        if base is None:
+            return rows
+        folded = spark.read.schema(self.schema).parquet(f"{self.root}/base/upto={base}")
+        return folded.withColumn("batch", F.lit(base).cast("bigint")).unionByName(
+            rows.filter(F.col("batch") > base)
+        )
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._merge(self._batches(spark))
-
-    def compact(self, spark: SparkSession, target: str) -> DataFrame:
-        """Write the merged table to ``target`` and return it read back."""
-        self.read(spark).write.mode("overwrite").parquet(target)
-        return spark.read.schema(self.schema).parquet(target)
+        return self._merge(self._rows(spark))
+
+    def compact(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        """Fold batches up to ``upto`` (default: all written) into a new base.
+
+        Returns the last folded batch id, None when there is nothing.  Run it
+        while the stream is stopped, or pass an ``upto`` no later than the
+        last batch the query has committed, so that a replayed batch is never
+        folded twice.  The base becomes visible only with its marker.
+        """
+        rows = self._rows(spark)
+        if upto is not None:
+            rows = rows.filter(F.col("batch") <= upto)
+        last = rows.agg(F.max("batch")).first()[0]
+        if last is None or last == self.base_batch(spark):
+            return last
+        target = f"{self.root}/base/upto={last}"
+        self._merge(rows).write.mode("overwrite").parquet(target)
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{target}/{_MARKER}")
+        marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+        return int(last)
 
 
 class SnapshotTable(_BatchTable):

@@ -56,3 +56,37 @@ def test_upserts_restart(spark):
     jobs.run_until_done(jobs.start_word_count_upserts(stream_table(spark, landing, "text_lines"), table),
                         checkpoint)
     assert {r["word"]: r["n"] for r in table.read(spark).collect()} == dict(_brute(ROUND_1 + ROUND_2))
+
+
+def test_compaction_keeps_answers(spark):
+    work = fresh_dir(spark, "test-compact")
+    landing, checkpoint = f"{work}/landing", f"{work}/checkpoint"
+    snapshot = jobs.word_count_table(f"{work}/snapshot")
+    additive = jobs.upsert_count_table(f"{work}/additive")
+    assert snapshot.compact(spark) is None and snapshot.base_batch(spark) is None
+
+    def run():
+        lines = stream_table(spark, landing, "text_lines", max_files_per_trigger=1)
+        jobs.run_until_done(jobs.start_word_counts(lines, snapshot), checkpoint + "-s")
+        lines = stream_table(spark, landing, "text_lines", max_files_per_trigger=1)
+        jobs.run_until_done(jobs.start_word_count_upserts(lines, additive), checkpoint + "-a")
+
+    _land(spark, ROUND_1, landing)
+    _land(spark, ROUND_1[:10], landing)
+    run()
+    first = {id(t): t.compact(spark) for t in (snapshot, additive)}
+    assert first[id(snapshot)] is not None and snapshot.base_batch(spark) == first[id(snapshot)]
+    assert first[id(additive)] is not None
+    want = dict(_brute(ROUND_1 + ROUND_1[:10]))
+    assert {r["word"]: r["n"] for r in snapshot.read(spark).collect()} == want
+    assert {r["word"]: r["n"] for r in additive.read(spark).collect()} == want
+
+    # Later batches merge with the base; compacting again changes nothing read.
+    _land(spark, ROUND_2, landing)
+    run()
+    want = dict(_brute(ROUND_1 + ROUND_1[:10] + ROUND_2))
+    for table in (snapshot, additive):
+        assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
+        assert table.compact(spark) > first[id(table)]
+        assert table.compact(spark) == table.base_batch(spark)
+        assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
