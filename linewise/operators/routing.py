@@ -9,18 +9,22 @@ once for all outputs.  A null predicate counts as no match.
 Each declared tag is an output even when nothing reaches it: ``outputs``
 returns one filtered view per declared tag, in declaration order, and
 ``write_by_tag`` writes an empty, readable folder for a tag with no rows.
+``consume_each`` gives every output its own consumer of its log lines.
 Parity uses ``pmod``, so -3 is odd and -4 even, as in mathematics.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.values import BIGINT, STRING, VOID, value_text, value_type
 
+Consumer = Callable[[str, list, dict], None]
+
 
 def is_even(value: str = "value_int") -> Column:
     return F.pmod(F.col(value), F.lit(2)) == 0
@@ -75,6 +79,46 @@ def outputs(tagged: DataFrame, declared: Sequence[str], tag: str = "tag") -> dic
     return {name: tagged.filter(F.col(tag) == F.lit(name)) for name in declared}
 
 
+def log_consumer(tag: str, lines: list, context: dict) -> None:
+    """The default consumer: a count per batch at INFO, each line at DEBUG."""
+    log = logging.getLogger("linewise.routing")
+    log.info("output %s partition %s: %d rows", tag, context.get("partition"), len(lines))
+    for line in lines:
+        log.debug("output %s: %s", tag, line)
+
+
+def consume_each(outs: Mapping[str, DataFrame], log: Column,
+                 consumer: Consumer | None = None, name: str = "log") -> dict[str, DataFrame]:
+    """Give every output its own consumer; rows pass through with ``name`` added.
+
+    For each output a pass-through step runs inside the tasks over Arrow
+    batches: it hands the batch's rendered ``log`` lines to
+    ``consumer(tag, lines, context)`` (default ``log_consumer``, on the
+    executor's logger) and yields the rows unchanged.  The step is opaque
+    to the optimizer, so the log lines are computed and consumed even when
+    a later projection drops ``name``.  A retried task consumes its rows
+    again.
+    """
+    import pyarrow as pa
+
+    use = consumer or log_consumer
+    result: dict[str, DataFrame] = {}
+    for tag, df in outs.items():
+        rendered = df.withColumn(name, log)
+
+        def run(batches: Iterator[pa.RecordBatch], tag: str = tag) -> Iterator[pa.RecordBatch]:
+            from pyspark import TaskContext
+
+            ctx = TaskContext.get()
+            context = {"partition": ctx.partitionId() if ctx else -1}
+            for batch in batches:
+                use(tag, batch.column(name).to_pylist(), context)
+                yield batch
+
+        result[tag] = rendered.mapInArrow(run, rendered.schema)
+    return result
+
+
 def write_by_tag(tagged: DataFrame, declared: Sequence[str], path: str,
                  tag: str = "tag", fmt: str = "parquet") -> dict[str, str]:
     """Write each declared tag's rows to ``<path>/<tag>=<name>`` in one pass.

@@ -130,14 +130,11 @@ def route_exclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _consume_and_log(outs: dict[str, DataFrame]) -> DataFrame:
-    """Every output with its own consumer: each yields a log line per row."""
-    logged = [
-        df.select("tag", "element_id", "value_int",
-                  F.concat(F.lit("Rx: "), F.col("value_int").cast("string"),
-                           F.lit(f" ({BIGINT})")).alias("log"))
-        for df in outs.values()
-    ]
-    return merge.union_all(logged)
+    """Every output with its own consumer of 'Rx: <value_int> (bigint)' log lines."""
+    log = F.concat(F.lit("Rx: "), F.col("value_int").cast("string"), F.lit(f" ({BIGINT})"))
+    consumed = routing.consume_each(outs, log)
+    return merge.union_all([df.select("tag", "element_id", "value_int", "log")
+                            for df in consumed.values()])
 
 
 def route_overlapping_logged(spark: SparkSession, tables_dir: str) -> DataFrame:

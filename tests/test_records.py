@@ -116,3 +116,17 @@ def test_reshuffle_spreads_evenly(spark):
     sizes = spread.rdd.glom().map(len).collect()
     assert max(sizes) - min(sizes) <= 1
     assert sorted(r[0] for r in spread.collect()) == list(range(10_000))
+
+
+def test_consume_each_feeds_every_output(spark):
+    rules = {"main": routing.is_odd(), "even": routing.is_even(), "odd": routing.is_odd(), "none": None}
+    outs = routing.outputs(routing.route_tagged(_el(spark).select("element_id", "value_int"), rules), list(rules))
+    log = F.concat(F.lit("Rx: "), F.col("value_int").cast("string"))
+    consumed = routing.consume_each(outs, log, consumer=lambda tag, lines, ctx: None)
+    assert list(consumed) == list(rules)
+    rows = {t: sorted(r["log"] for r in df.collect()) for t, df in consumed.items()}
+    assert rows["even"] == sorted(["Rx: 4", "Rx: 0", "Rx: 8"])
+    assert rows["main"] == rows["odd"] == sorted(["Rx: -3"] + ["Rx: 9223372036854775807"] * 2)
+    assert rows["none"] == []
+    # Dropping the log column later still runs each consumer.
+    assert consumed["odd"].select("element_id").count() == 3
