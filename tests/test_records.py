@@ -129,4 +129,6 @@ def test_consume_each_feeds_every_output(spark):
     assert rows["main"] == rows["odd"] == sorted(["Rx: -3"] + ["Rx: 9223372036854775807"] * 2)
     assert rows["none"] == []
     # Dropping the log column later still runs each consumer.
-    assert consumed["odd"].select("element_id").count() == 3
+    narrowed = consumed["odd"].select("element_id")
+    assert "MapInArrow" in narrowed._jdf.queryExecution().executedPlan().toString()
+    assert narrowed.count() == 3
