@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,26 @@ def create_range(
     return spark.range(start, end, step, num_partitions).select(F.col("id").alias("value"))
 
 
+def from_values(spark: SparkSession, values: Sequence[Any]) -> DataFrame:
+    """A collection from a literal list whose items are integers, text or None.
+
+    Each item keeps its own type: ``position, value_int, value_str`` with
+    exactly one of the two set (neither for None), so 8 and '8' stay
+    different.  For small lists written in code; data belongs in tables.
+    """
+    rows = []
+    for pos, item in enumerate(values):
+        if item is None:
+            rows.append((pos, None, None))
+        elif isinstance(item, bool) or not isinstance(item, (int, str)):
+            raise TypeError(f"item {pos} is {type(item).__name__}, not int, str or None")
+        elif isinstance(item, int):
+            rows.append((pos, item, None))
+        else:
+            rows.append((pos, None, item))
+    return spark.createDataFrame(rows, "position BIGINT, value_int BIGINT, value_str STRING")
+
+
 def mixed_collection(elements: DataFrame) -> DataFrame:
     """Elements whose value is an integer, text or None, each keeping its type.
 

@@ -132,3 +132,19 @@ def test_consume_each_feeds_every_output(spark):
     narrowed = consumed["odd"].select("element_id")
     assert "MapInArrow" in narrowed._jdf.queryExecution().executedPlan().toString()
     assert narrowed.count() == 3
+
+
+def test_from_values_keeps_each_type(spark):
+    from linewise.sources.collections import from_values, mixed_collection
+
+    df = from_values(spark, [1, "8", 8, None, "", -(2**63)])
+    got = [tuple(r) for r in df.orderBy("position").collect()]
+    assert got == [(0, 1, None), (1, None, "8"), (2, 8, None), (3, None, None), (4, None, ""), (5, -(2**63), None)]
+    typed = mixed_collection(df.withColumn("element_id", F.col("position")).withColumn("collection", F.lit("c")))
+    assert [r["value_type"] for r in typed.orderBy("position").collect()] == \
+        ["bigint", "string", "bigint", "void", "string", "bigint"]
+    try:
+        from_values(spark, [1.5])
+    except TypeError:
+        return
+    raise AssertionError("a float was accepted")
