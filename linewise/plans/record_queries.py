@@ -171,6 +171,22 @@ def route_by_value_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.routed_counts(_elements(spark, tables_dir), [BIGINT, STRING, VOID, "double"])
 
 
+def route_write_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements routed by runtime type, one folder per declared type, read back.
+
+    The declared 'double' output is never reached and is still a readable,
+    empty folder.
+    """
+    el = _elements(spark, tables_dir).select("element_id", "value_int", "value_str")
+    rules = routing.value_type_router()
+    tagged = routing.route_exclusive(el, rules)
+    folders = routing.write_by_tag(tagged, list(rules), fresh_dir(spark, "by-type"))
+    parts = [spark.read.parquet(path).select(F.lit(tag).alias("tag"), "element_id",
+                                             "value_int", "value_str")
+             for tag, path in folders.items()]
+    return merge.union_all(parts)
+
+
 def routed_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact sums of the integers routed to 'main', 'even' and 'odd'."""
     el = _elements(spark, tables_dir).filter(F.col("value_int").isNotNull())
@@ -311,6 +327,10 @@ SELECT d.tag, CAST(count(t.tag) AS BIGINT) AS n, CAST(count(DISTINCT t.v) AS BIG
 FROM d LEFT JOIN t USING (tag) GROUP BY d.tag
 """
 
+TYPE_ROUTES_WRITTEN_SQL = f"""
+SELECT {VALUE_TYPE_SQL} AS tag, element_id, value_int, value_str FROM elements
+"""
+
 ROUTED_SUMS_SQL = f"""
 WITH r AS ({PARITY_ROUTES_SQL}),
      d AS (SELECT * FROM (VALUES ('main'), ('even'), ('odd')) AS x(tag))

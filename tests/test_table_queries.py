@@ -49,6 +49,7 @@ CASES = {
     "route_exclusive_logged": (r.route_exclusive_logged, r.EXCLUSIVE_PARITY_ROUTES_SQL),
     "route_write_by_tag": (r.route_write_by_tag, r.PARITY_ROUTES_SQL),
     "route_by_value_type": (r.route_by_value_type, r.TYPE_ROUTE_COUNTS_SQL),
+    "route_write_by_type": (r.route_write_by_type, r.TYPE_ROUTES_WRITTEN_SQL),
     "routed_sums": (r.routed_sums, r.ROUTED_SUMS_SQL),
     "element_sums_per_collection": (r.element_sums_per_collection, r.COLLECTION_SUMS_SQL),
     "bundle_buffers": (r.bundle_buffers, r.ALL_ELEMENTS_SQL),
