@@ -220,7 +220,7 @@ def lifecycle_buffers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batching.process_with_lifecycle(el, value="element_id")
 
 
-# Reference SQL (DuckDB) for the queries above, over views named after the
+# Expected results as DuckDB SQL for the queries above, over views named after the
 # tables.  Parity is taken as ((v % 2) + 2) % 2, since % keeps the sign.
 
 VALUE_TEXT_SQL = "coalesce(CAST(value_int AS VARCHAR), value_str)"

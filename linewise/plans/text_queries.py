@@ -220,7 +220,7 @@ def folded_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_count_lines(_lines(spark, tables_dir), fold=True)
 
 
-# Reference SQL (DuckDB) for the queries above, over views named after the
+# Expected results as DuckDB SQL for the queries above, over views named after the
 # tables.  DuckDB's lower() keeps 'İ' as 'i' and never picks the final
 # sigma, so the folding expression maps those two cases explicitly; on all
 # other characters DuckDB and Spark agree.

@@ -105,7 +105,7 @@ def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["element_feed"]).parquet(f"{work}/out")
 
 
-# Reference SQL (DuckDB): a stream's final result equals the batch result
+# Expected results as DuckDB SQL: a stream's final result equals the batch result
 # over the whole table.
 
 FEED_AUDIT_SQL = """

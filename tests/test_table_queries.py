@@ -1,4 +1,4 @@
-"""Every table query against its reference SQL (DuckDB over the same tables).
+"""Every table query against its expected-result SQL (DuckDB over the same tables).
 
 Run on the odd tables (nulls, repeated rows, repeated keys) and on the
 smallest scale factor.
