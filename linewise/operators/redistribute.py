@@ -25,8 +25,13 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     everything up to the first exchange (tokenizing, partial aggregation).
     A large input read from many files or row groups already has at least
     ``min_partitions`` (default: the cluster's default parallelism) and
-    passes through without an extra shuffle of the raw rows.
+    passes through without an extra shuffle of the raw rows.  Meant for
+    scans: the partition count is read from the planned input splits.  A
+    streaming DataFrame passes through unchanged (its micro-batches are
+    split by the files they hold).
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

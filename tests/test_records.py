@@ -148,3 +148,16 @@ def test_from_values_keeps_each_type(spark):
     except TypeError:
         return
     raise AssertionError("a float was accepted")
+
+
+def test_spread_if_narrow(spark, small_dir):
+    import os
+
+    from linewise.operators.redistribute import spread_if_narrow
+
+    narrow = spark.range(0, 100, 1, 1)
+    assert spread_if_narrow(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(0, 100, 1, 6)
+    assert spread_if_narrow(wide, 4) is wide
+    stream = spark.readStream.schema("element_id BIGINT").parquet(os.path.join(small_dir, "elements.parquet")[:-1] + "[t]")
+    assert spread_if_narrow(stream, 4) is stream
