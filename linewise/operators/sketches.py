@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +49,13 @@ def _misra_gries(k: int, column: str):
         delta = 0
         total = 0
         for batch in batches:
-            values = batch.column(column).to_pandas()
+            values = batch.column(column)
             total += len(values)
-            merged = counters.add(values.value_counts(), fill_value=0).astype("int64")
+            # Count the batch in Arrow; only its distinct words reach pandas.
+            counted = pc.value_counts(values)
+            batch_counts = pd.Series(counted.field("counts").to_numpy(zero_copy_only=False),
+                                     index=counted.field("values").to_pandas(), dtype="int64")
+            merged = counters.add(batch_counts, fill_value=0).astype("int64")
             if len(merged) > k:
                 cut = int(merged.nlargest(k + 1).iloc[-1])
                 merged = merged - cut
