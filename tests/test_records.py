@@ -161,3 +161,12 @@ def test_spread_if_narrow(spark, small_dir):
     assert spread_if_narrow(wide, 4) is wide
     stream = spark.readStream.schema("element_id BIGINT").parquet(os.path.join(small_dir, "elements.parquet")[:-1] + "[t]")
     assert spread_if_narrow(stream, 4) is stream
+
+
+def test_audited_pass_through_is_observed(spark):
+    from pyspark.sql import Observation
+
+    obs = Observation("passed")
+    passed, audit_rows = merge.audited(_el(spark), observation=obs)
+    assert sorted(tuple(r) for r in passed.collect()) == sorted(ROWS)
+    assert obs.get["rows"] == audit_rows.count() == len(ROWS)
