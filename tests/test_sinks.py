@@ -4,7 +4,7 @@ from linewise.session import fresh_dir
 from linewise.sinks import text as sink
 
 # Odd lines: a BOM first, empty, only spaces, tabs, non-ASCII, a lone CR inside.
-LINES = ["﻿starts with a BOM", "", "   ", "a\tb", "été \U0001F600", "x\ry", "plain"]
+LINES = ["\ufeffstarts with a BOM", "", "   ", "a\tb", "été \U0001F600", "x\ry", "plain"]
 
 
 def test_shards_round_trip(spark):
