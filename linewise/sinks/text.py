@@ -40,12 +40,17 @@ def _has_content(spark: SparkSession, folder: str) -> bool:
                if not s.getPath().getName().startswith(("_", ".")))
 
 
-def write_text_shards(df: DataFrame, path: str, column: str = "value") -> None:
+def write_text_shards(df: DataFrame, path: str, column: str = "value",
+                      max_lines: int | None = None) -> None:
     """Write ``column`` as LF-ended lines in shards under ``path``, no order.
 
-    An empty input still leaves a readable, empty output folder.
+    An empty input still leaves a readable, empty output folder.  With
+    ``max_lines`` no shard holds more lines, whatever the partition sizes.
     """
-    df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
+    writer = df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite")
+    if max_lines:
+        writer = writer.option("maxRecordsPerFile", max_lines)
+    writer.text(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:

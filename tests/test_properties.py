@@ -56,3 +56,43 @@ def test_union_reshuffle_batches_keep_multiset(spark, rows, size):
                                        id_col="element_id", size=size).collect()
     assert sorted(i for r in batched for i in r["ids"]) == sorted(d[0] for d in data)
     assert all(1 <= r["size"] <= size for r in batched)
+
+
+_TEXT_LINE = st.text(st.sampled_from(list("ab \t\ré\ufeff\U0001F600")), max_size=8)
+
+
+@_SETTINGS
+@given(st.lists(_TEXT_LINE, max_size=25), st.integers(1, 5), st.integers(0, 4))
+def test_framed_and_plain_shards_round_trip(spark, lines, parts, max_lines):
+    from linewise.session import fresh_dir
+    from linewise.sinks import text as sink
+
+    df = spark.createDataFrame([(s,) for s in lines], "value STRING").repartition(parts)
+    head, foot = ["h"], sink.footer_lines("s")
+    framed = fresh_dir(spark, "prop-framed")
+    sink.write_text_framed(df, framed, header=head, footer=foot)
+    back = sink.read_framed(spark, framed, header=head, footer=foot).collect()
+    assert Counter(r["value"] for r in back) == Counter(lines)
+    shards = [r[0] for r in spark.read.text(framed, wholetext=True).collect()]
+    assert shards and all(t.startswith("h\n") and t.endswith("\n\nthanks for reading,\ns\n") for t in shards)
+
+    plain = fresh_dir(spark, "prop-plain")
+    sink.write_text_shards(df, plain, max_lines=max_lines or None)
+    assert Counter(r[0] for r in sink.read_shards(spark, plain).collect()) == Counter(lines)
+    if max_lines:
+        sizes = [r[0].count("\n") for r in spark.read.text(plain, wholetext=True).collect()]
+        assert all(n <= max_lines for n in sizes)
+
+
+@_SETTINGS
+@given(st.lists(_ROW, max_size=80), st.integers(1, 9))
+def test_row_numbers_match_brute_force(spark, rows, parts):
+    data = [(i, k, p, v) for i, (k, p, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "element_id BIGINT, collection STRING, position BIGINT, value_int BIGINT")
+    got = {r["element_id"]: r["rn"] for r in
+           batching.number_within(df, ["collection"], ["position", "element_id"], partitions=parts).collect()}
+    want = {}
+    for key in {d[1] for d in data}:
+        ordered = sorted((d[2], d[0]) for d in data if d[1] == key)
+        want.update({eid: rn for rn, (_, eid) in enumerate(ordered)})
+    assert got == want
