@@ -150,6 +150,7 @@ def number_within(
     *,
     partitions: int | None = None,
     name: str = "rn",
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``name``: 0-based consecutive row numbers within ``keys`` in ``order``.
 
@@ -158,8 +159,9 @@ def number_within(
     on ``keys + order`` (a hot key spans many partitions), numbered inside
     each partition, and shifted by the row counts of the same key in earlier
     partitions.  Those counts form a small table of at most
-    ``partitions + distinct keys`` rows.  The numbered rows are checkpointed
-    to the shared folder (pass only the columns needed).
+    ``partitions + distinct keys`` rows, broadcast when it has at most
+    ``broadcast_rows`` rows.  The numbered rows and the counts are
+    checkpointed to the shared folder (pass only the columns needed).
     """
     spark = df.sparkSession
     shared_root(spark)
@@ -182,7 +184,11 @@ def number_within(
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
         "_pid", *keys, "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset")
-    )
+    ).checkpoint(eager=True)
+    # The offsets are broadcast only under a counted bound; beyond it the
+    # join shuffles both sides by (partition, key).
+    if blocks.count() <= broadcast_rows:
+        blocks = F.broadcast(blocks)
     return (
         ranged.join(blocks, ["_pid", *keys])
         .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first"))
