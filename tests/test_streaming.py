@@ -90,3 +90,66 @@ def test_compaction_keeps_answers(spark):
         assert table.compact(spark) > first[id(table)]
         assert table.compact(spark) == table.base_batch(spark)
         assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
+
+
+FEED_SCHEMA = ("record_id BIGINT, source STRING, value_int BIGINT, value_str STRING, "
+               "event_time TIMESTAMP, arrival_time TIMESTAMP")
+
+
+def _feed_rows(start, n):
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(start, start + n):
+        value = None if i % 7 == 0 else (i * 37) % 21 - 10
+        text = "x" if value is None and i % 2 else None
+        rows.append((i, ("left", "right", "side")[i % 3], value, text, t, t))
+    return rows
+
+
+def _land_feed(spark, rows, folder):
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_feed_sinks_restart_without_duplicates(spark):
+    work = fresh_dir(spark, "test-feed")
+    landing = f"{work}/landing"
+    sums = jobs.source_sums_table(f"{work}/sums")
+    rounds = [_feed_rows(0, 40), _feed_rows(40, 25)]
+    seen = []
+
+    def run():
+        def feed():
+            return stream_table(spark, landing, "element_feed", max_files_per_trigger=1)
+
+        jobs.run_until_done(jobs.start_append(jobs.audited_union([feed()]), f"{work}/union"), f"{work}/ck-u")
+        jobs.run_until_done(jobs.start_routed(feed(), f"{work}/routed", ["record_id", "value_int"]),
+                            f"{work}/ck-r")
+        jobs.run_until_done(jobs.start_routed_batches(feed(), f"{work}/batches", ["record_id", "value_int"]),
+                            f"{work}/ck-b")
+        jobs.run_until_done(jobs.start_source_sums(feed(), sums), f"{work}/ck-s")
+
+    for rows in rounds:
+        _land_feed(spark, rows, landing)
+        seen += rows
+        run()
+    run()  # nothing new: a third run must change nothing
+
+    union = sorted(r["record_id"] for r in spark.read.parquet(f"{work}/union").collect())
+    assert union == sorted(r[0] for r in seen)
+
+    want_routes = sorted([("even", r[0]) for r in seen if r[2] is not None and r[2] % 2 == 0]
+                         + [(t, r[0]) for r in seen if r[2] is not None and r[2] % 2 == 1 for t in ("odd", "main")])
+    routed = sorted((r["tag"], r["record_id"]) for r in spark.read.parquet(f"{work}/routed").collect())
+    assert routed == want_routes
+    batches = jobs.read_tag_folders(spark, f"{work}/batches", ["main", "even", "odd"],
+                                    "record_id BIGINT, value_int BIGINT")
+    assert sorted((r["tag"], r["record_id"]) for r in batches.collect()) == want_routes
+
+    got = {r["source"]: (r["n"], r["n_int"], int(r["total"])) for r in sums.read(spark).collect()}
+    want = {}
+    for _, source, value, _, _, _ in seen:
+        n, n_int, total = want.get(source, (0, 0, 0))
+        want[source] = (n + 1, n_int + (value is not None), total + (value or 0))
+    assert got == want
