@@ -49,3 +49,29 @@ def test_call_per_row_and_outcome_counts(spark):
               for r in calls.outcome_counts(out).collect()}
     assert counts == {("ok", 200): (4, 8), ("http_error", 404): (2, 2),
                       ("http_error", 500): (2, 6), ("timeout", None): (2, 6)}
+
+
+def test_calls_on_a_stream_restart_exactly_once(spark):
+    from linewise.session import fresh_dir
+    from linewise.streaming import jobs
+
+    work = fresh_dir(spark, "test-stream-calls")
+    landing = f"{work}/landing"
+
+    def stream():
+        src = spark.readStream.schema("id BIGINT, k STRING").option("maxFilesPerTrigger", 1).parquet(landing)
+        called = calls.call_per_row(
+            src, request=F.concat(F.lit("http://service.invalid/"), F.col("k")),
+            client_factory=ScriptedClient, policy=calls.RetryPolicy(3, 100), concurrency=2, keep=("id",),
+        )
+        jobs.run_until_done(jobs.start_append(called, f"{work}/out"), f"{work}/checkpoint")
+
+    rounds = [[(i, k) for i, k in enumerate("abcde")], [(10 + i, k) for i, k in enumerate("edcba")]]
+    for rows in rounds:
+        spark.createDataFrame(rows, "id BIGINT, k STRING").coalesce(1).write.mode("append").parquet(landing)
+        stream()
+    stream()
+    out = {r["id"]: r["outcome"] for r in spark.read.parquet(f"{work}/out").collect()}
+    assert spark.read.parquet(f"{work}/out").count() == 10
+    assert out == {0: "ok", 1: "ok", 2: "http_error", 3: "timeout", 4: "http_error",
+                   10: "http_error", 11: "timeout", 12: "http_error", 13: "ok", 14: "ok"}
