@@ -26,7 +26,7 @@ from linewise.session import fresh_dir
 
 MAX_SHIPPED_ENTRIES = 2_000_000
 
-_LOADED: dict[str, frozenset[str]] = {}
+_LOADED: dict[str, pd.Index] = {}
 
 
 def clean_word_list(word_lists: DataFrame, list_name: str) -> DataFrame:
@@ -77,8 +77,12 @@ def ship_word_list(spark: SparkSession, words: DataFrame,
     return ShippedList(name=path.rsplit("/", 1)[-1], entries=entries)
 
 
-def load_shipped(name: str) -> frozenset[str]:
-    """The entries of a shipped list, read once per Python worker."""
+def load_shipped(name: str) -> pd.Index:
+    """The entries of a shipped list as a unique index, read once per Python worker.
+
+    The index keeps its hash table, so each lookup batch costs time in the
+    batch size, not in the list size.
+    """
     if name not in _LOADED:
         import pyarrow.parquet as pq
         from pyspark import SparkFiles
@@ -86,7 +90,8 @@ def load_shipped(name: str) -> frozenset[str]:
         path = SparkFiles.get(name)
         if not os.path.exists(path):
             raise FileNotFoundError(f"shipped file {name} is not on this worker")
-        _LOADED[name] = frozenset(pq.read_table(path, columns=["word"]).column(0).to_pylist())
+        words = pq.read_table(path, columns=["word"]).column(0).to_pylist()
+        _LOADED[name] = pd.Index(words, dtype=object)
     return _LOADED[name]
 
 
@@ -97,7 +102,7 @@ def listed_flag(shipped: ShippedList):
     @F.pandas_udf(T.BooleanType())
     def listed(values: pd.Series) -> pd.Series:
         entries = load_shipped(name)
-        return values.isin(entries)
+        return pd.Series(entries.get_indexer(values.astype(object)) >= 0, index=values.index)
 
     return listed
 
