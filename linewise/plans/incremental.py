@@ -12,15 +12,17 @@ marker leaves an uncommitted folder that the next merge overwrites.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.words import count_words
+from linewise.sources.text import read_text_lines
 
 COUNTS_SCHEMA = "word STRING, n BIGINT"
-FILES_SCHEMA = "file_id BIGINT"
 _MARKER = "_COMMITTED"
 
 
@@ -31,10 +33,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 class CountStore:
-    """Versioned word counts under ``root`` with a ledger of merged files."""
+    """Versioned word counts under ``root`` with a ledger of merged files.
 
-    def __init__(self, root: str) -> None:
+    Files are identified by the column ``file_key`` of the lines merged in
+    (``file_id BIGINT`` for line tables, ``path STRING`` for files read
+    from storage).
+    """
+
+    def __init__(self, root: str, file_key: str = "file_id", file_key_type: str = "BIGINT") -> None:
         self.root = root.rstrip("/")
+        self.file_key = file_key
+        self.files_schema = f"{file_key} {file_key_type}"
+        self.key_type = file_key_type
 
     def _version_dir(self, version: int) -> str:
         return f"{self.root}/v-{version:06d}"
@@ -64,18 +74,19 @@ class CountStore:
         """The ids of every file merged so far."""
         version = self.latest(spark)
         if version == 0:
-            return spark.createDataFrame([], FILES_SCHEMA)
-        return spark.read.schema(FILES_SCHEMA).parquet(f"{self._version_dir(version)}/files")
+            return spark.createDataFrame([], self.files_schema)
+        return spark.read.schema(self.files_schema).parquet(f"{self._version_dir(version)}/files")
 
     def merge(self, spark: SparkSession, lines: DataFrame, line: str = "line") -> bool:
-        """Merge the counts of ``lines`` (with ``file_id``) from files not yet merged.
+        """Merge the counts of ``lines`` (with the file key) from files not yet merged.
 
         Returns False, writing nothing, when every file was merged before.
         """
         version = self.latest(spark)
         done = self.merged_files(spark)
-        new_lines = lines.join(done, "file_id", "left_anti")
-        new_files = new_lines.select(F.col("file_id").cast("bigint")).distinct()
+        key = self.file_key
+        new_lines = lines.withColumn(key, F.col(key).cast(self.key_type)).join(done, key, "left_anti")
+        new_files = new_lines.select(key).distinct()
         if new_files.isEmpty():
             return False
         new_counts = count_words(new_lines, line, fold=True)
@@ -108,3 +119,26 @@ def split_by_landing(lines: DataFrame, files: DataFrame, cutoff: datetime,
     first = tagged.filter(early).drop("landed_at")
     later = tagged.filter(~early).drop("landed_at")
     return first, later
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Command line: merge newly landed text files into a count store.
+
+    ``--input PATTERN --store PATH [--recursive]``; files are identified by
+    their path, so a rerun over the same files adds nothing.
+    """
+    parser = argparse.ArgumentParser(description="Merge word counts of new files into a store.")
+    parser.add_argument("--input", required=True, help="file or glob pattern to read")
+    parser.add_argument("--store", required=True, help="folder of the count store")
+    parser.add_argument("--recursive", action="store_true",
+                        help="read every file below the --input folder")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("linewise-incremental").getOrCreate()
+    store = CountStore(args.store, file_key="path", file_key_type="STRING")
+    lines = read_text_lines(spark, args.input, recursive=args.recursive)
+    merged = store.merge(spark, lines, line="value")
+    print(f"version {store.latest(spark)}" + ("" if merged else " (nothing new)"))
+
+
+if __name__ == "__main__":
+    main()
