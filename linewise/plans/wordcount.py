@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linewise.operators.words import word_count_lines
 from linewise.sinks.text import (
@@ -85,22 +84,25 @@ def write_worker_sidecar(spark: SparkSession, output: str, header: str, signatur
         spark.sparkContext.addFile(shipped_file)
         name = shipped_file.rstrip("/").rsplit("/", 1)[-1]
 
-    @F.udf(T.ArrayType(T.StringType()))
-    def message_lines(_seed):
-        if name is not None:
-            import os
+    message = [header, THANKS_LINE, signature]
 
-            from pyspark import SparkFiles
+    def make_message(batches):
+        import os
 
-            local = SparkFiles.get(name)
-            if not os.path.isfile(local):
-                raise FileNotFoundError(f"shipped file {name} is missing on the worker")
-            with open(local, "rb") as handle:
-                handle.read()
-        return [header, THANKS_LINE, signature]
+        import pandas as pd
+        from pyspark import SparkFiles
+
+        for _ in batches:
+            if name is not None:
+                local = SparkFiles.get(name)
+                if not os.path.isfile(local):
+                    raise FileNotFoundError(f"shipped file {name} is missing on the worker")
+                with open(local, "rb") as handle:
+                    handle.read()
+            yield pd.DataFrame({"value": message})
 
     seed = spark.range(0, 1, 1, 1)
-    lines = seed.select(F.explode(message_lines(F.col("id"))).alias("value"))
+    lines = seed.mapInPandas(make_message, "value STRING")
     lines.coalesce(1).write.mode("overwrite").text(target)
     return target
 
