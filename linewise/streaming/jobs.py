@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linewise.functions.text import tokens
 from linewise.functions.values import audit_line, value_text, value_type
@@ -33,6 +33,18 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str, *, name: str | Non
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def start_every(writer: DataStreamWriter, checkpoint: str, interval: str = "1 minute", *,
+                name: str | None = None) -> StreamingQuery:
+    """Start a long-running query with a micro-batch every ``interval``.
+
+    The caller owns the returned query (``awaitTermination``, ``stop``); a
+    restart with the same checkpoint resumes where it stopped.
+    """
+    if name:
+        writer = writer.queryName(name)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 # Running aggregates kept in the state store, materialized per micro-batch.
 
 WORD_COUNTS_SCHEMA = "word STRING, n BIGINT"

@@ -153,3 +153,41 @@ def test_feed_sinks_restart_without_duplicates(spark):
         n, n_int, total = want.get(source, (0, 0, 0))
         want[source] = (n + 1, n_int + (value is not None), total + (value or 0))
     assert got == want
+
+
+def test_stream_wordcount_command_line(spark):
+    import os
+
+    from linewise.streaming import wordcount as stream_job
+
+    work = fresh_dir(spark, "test-stream-cli")
+    watch = (work[len("file:"):] if work.startswith("file:") else work) + "/watch"
+    os.makedirs(watch)
+    args = ["--watch", watch, "--table", f"{work}/table", "--checkpoint", f"{work}/ck", "--once"]
+    # Made-up file contents for the test, landing in two rounds.
+    texts = [("one.txt", "Red red\r\nblue\n"), ("two.txt", "BLUE green\n"), ("skip.md", "red")]
+    for name, text in texts[:1]:
+        with open(os.path.join(watch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    stream_job.main(args)
+    for name, text in texts[1:]:
+        with open(os.path.join(watch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    stream_job.main(args + ["--compact"])
+    table = jobs.word_count_table(f"{work}/table")
+    assert {r["word"]: r["n"] for r in table.read(spark).collect()} == {"red": 2, "blue": 2, "green": 1}
+    assert table.base_batch(spark) is not None
+
+
+def test_start_every_runs_and_stops(spark):
+    work = fresh_dir(spark, "test-every")
+    landing = f"{work}/landing"
+    _land(spark, ROUND_1, landing)
+    table = jobs.word_count_table(f"{work}/table")
+    query = jobs.start_every(jobs.start_word_counts(stream_table(spark, landing, "text_lines"), table),
+                             f"{work}/ck", "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r["word"]: r["n"] for r in table.read(spark).collect()} == dict(_brute(ROUND_1))
