@@ -191,3 +191,19 @@ def test_start_every_runs_and_stops(spark):
     finally:
         query.stop()
     assert {r["word"]: r["n"] for r in table.read(spark).collect()} == dict(_brute(ROUND_1))
+
+
+def test_replayed_batch_is_applied_once(spark):
+    from linewise.streaming.sinks import AdditiveTable, SnapshotTable
+
+    work = fresh_dir(spark, "test-replay")
+    additive = AdditiveTable(f"{work}/additive", "word STRING, n BIGINT", ["word"], "n")
+    snapshot = SnapshotTable(f"{work}/snapshot", "word STRING, n BIGINT", ["word"])
+    first = spark.createDataFrame([("a", 2), ("b", 1)], "word STRING, n BIGINT")
+    second = spark.createDataFrame([("a", 3)], "word STRING, n BIGINT")
+    for table in (additive, snapshot):
+        table.apply(first, 0)
+        table.apply(second, 1)
+        table.apply(second, 1)  # the same batch again after a restart
+    assert {r["word"]: r["n"] for r in additive.read(spark).collect()} == {"a": 5, "b": 1}
+    assert {r["word"]: r["n"] for r in snapshot.read(spark).collect()} == {"a": 3, "b": 1}
