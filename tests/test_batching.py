@@ -97,3 +97,81 @@ def test_numbering_survives_empty_input(spark):
     _, df = _elements(spark)
     empty = df.filter(F.lit(False))
     assert batching.number_within(empty, ["collection"], ["position", "element_id"]).count() == 0
+
+
+def _hook_log(folder):
+    """Hooks that append what they see to files in ``folder`` (local test runs share it)."""
+    import os
+    import uuid
+
+    def record(kind):
+        def hook(*args):
+            context = args[-1]
+            size = len(args[0]) if len(args) == 2 else -1
+            path = os.path.join(folder, f"{kind}-{uuid.uuid4().hex}")
+            with open(path, "w") as f:
+                f.write(f"{context.get('partition')} {size}")
+        return hook
+
+    return record
+
+
+def _read_hook_log(folder):
+    import os
+
+    out = []
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name)) as f:
+            part, size = f.read().split()
+        out.append((name.split("-")[0], int(part), int(size)))
+    return out
+
+
+def test_lifecycle_hooks_once_per_instance_and_after_failure(spark, tmp_path):
+    import pytest
+
+    _, df = _elements(spark)
+    ok_dir = tmp_path / "ok"
+    ok_dir.mkdir()
+    record = _hook_log(str(ok_dir))
+    out = batching.process_with_lifecycle(df.repartition(3), value="element_id",
+                                          setup=record("setup"), teardown=record("teardown"))
+    assert out.count() == df.count()
+    log = _read_hook_log(str(ok_dir))
+    assert sorted(p for k, p, _ in log if k == "setup") == [0, 1, 2]
+    assert sorted(p for k, p, _ in log if k == "teardown") == [0, 1, 2]
+    assert sum(s for k, _, s in log if k == "teardown") == df.count()
+
+    failed_dir = tmp_path / "failed"
+    failed_dir.mkdir()
+    record = _hook_log(str(failed_dir))
+    # A value column that does not exist makes processing fail inside the instance.
+    broken = batching.process_with_lifecycle(df.repartition(2), value="no_such_column",
+                                             setup=record("setup"), teardown=record("teardown"))
+    with pytest.raises(Exception):
+        broken.count()
+    log = _read_hook_log(str(failed_dir))
+    setups = sorted(p for k, p, _ in log if k == "setup")
+    teardowns = sorted(p for k, p, _ in log if k == "teardown")
+    assert setups and teardowns == setups
+
+
+def test_bundles_are_capped_by_the_batch_size(spark, tmp_path):
+    _, df = _elements(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        log = batching.bundle_log(df.repartition(4), id_col="element_id", value="value_int").collect()
+        folder = tmp_path / "bundles"
+        folder.mkdir()
+        record = _hook_log(str(folder))
+        batching.process_bundles(df.repartition(4), value="element_id",
+                                 start_bundle=record("start"), finish_bundle=record("finish")).count()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert log and all(1 <= r["size"] <= 97 for r in log)
+    hooks = _read_hook_log(str(folder))
+    starts = [h for h in hooks if h[0] == "start"]
+    finishes = [h for h in hooks if h[0] == "finish"]
+    assert len(starts) == len(finishes) >= 4
+    assert all(0 < s <= 97 for _, _, s in finishes)
+    assert sum(s for _, _, s in finishes) == df.count()
