@@ -36,3 +36,45 @@ def test_sidecar(spark):
     path = sink.write_sidecar(spark, out, "word counts", "sig")
     assert path == out + ".meta"
     assert [r[0] for r in spark.read.text(path).collect()] == ["word counts", "thanks for reading,", "sig"]
+
+
+def _part_bytes(folder):
+    import os
+
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    names = sorted(n for n in os.listdir(local) if not n.startswith(("_", ".")))
+    out = []
+    for name in names:
+        with open(os.path.join(local, name), "rb") as f:
+            out.append(f.read())
+    return out
+
+
+def test_shard_bytes(spark):
+    header, footer = ["head"], sink.footer_lines("sig")
+    df = spark.createDataFrame([(s,) for s in LINES], "value STRING").repartition(3)
+
+    plain = fresh_dir(spark, "bytes-plain")
+    sink.write_text_shards(df, plain)
+    body = b"".join(_part_bytes(plain))
+    assert sorted(body.split(b"\n")[:-1]) == sorted(s.encode("utf-8") for s in LINES)
+    assert body.endswith(b"\n") and b"\r\n" not in body.replace(b"x\ry", b"")
+
+    framed = fresh_dir(spark, "bytes-framed")
+    sink.write_text_framed(df, framed, header=header, footer=footer)
+    shards = _part_bytes(framed)
+    head, tail = b"head\n", b"\nthanks for reading,\nsig\n"
+    bodies = []
+    for shard in shards:
+        assert shard.startswith(head) and shard.endswith(tail)
+        bodies += shard[len(head):-len(tail)].split(b"\n")[:-1]
+    assert sorted(bodies) == sorted(s.encode("utf-8") for s in LINES)
+
+    empty = fresh_dir(spark, "bytes-empty")
+    sink.write_text_framed(df.limit(0), empty, header=header, footer=footer)
+    assert _part_bytes(empty) == [b"head\n\nthanks for reading,\nsig\n"]
+
+    empty_plain = fresh_dir(spark, "bytes-empty-plain")
+    sink.write_text_shards(df.limit(0), empty_plain)
+    assert b"".join(_part_bytes(empty_plain)) == b""
+    assert sink.read_shards(spark, empty_plain).count() == 0
