@@ -39,8 +39,13 @@ def fold_case(word: Column | str) -> Column:
     Applied to tokens, never to whole lines: folding first would split
     'İz', whose lower case carries a combining dot.  Final sigma is chosen
     by context, 'ẞ' maps to 'ß', and nothing else is normalised.
+
+    ``lower`` on a plain string follows the JVM's default locale for
+    non-ASCII text (a Turkish locale maps 'I' to dotless 'ı'), so the value
+    is lower-cased under the root-locale ``UNICODE`` collation and turned
+    back into a plain, binary-compared string.
     """
-    return F.lower(_col(word))
+    return F.collate(F.lower(F.collate(_col(word), "UNICODE")), "UTF8_BINARY")
 
 
 def format_count(word: Column | str, n: Column | str) -> Column:

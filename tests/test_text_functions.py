@@ -80,3 +80,26 @@ def test_line_helpers(spark):
 def test_null_line_yields_no_tokens_when_exploded(spark):
     df = spark.createDataFrame([(None,), ("",), ("a b",)], "s STRING")
     assert df.select(F.explode(tokens("s"))).count() == 2
+
+
+def test_fold_case_ignores_the_jvm_locale(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "fold.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {root!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from linewise.functions.text import fold_case\n"
+        "spark = (SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')\n"
+        "         .config('spark.driver.extraJavaOptions', '-Duser.language=tr -Duser.country=TR')\n"
+        "         .getOrCreate())\n"
+        "df = spark.createDataFrame([('\\u0130z',), ('I\\u015eIK',), ('TITLE',)], 'w STRING')\n"
+        "print('|'.join(r[0] for r in df.select(fold_case('w')).collect()))\n"
+        "spark.stop()\n"
+    )
+    done = subprocess.run([sys.executable, str(script)], capture_output=True, text=True, timeout=600, check=True)
+    assert done.stdout.strip().splitlines()[-1] == "i\u0307z|i\u015fik|title"
