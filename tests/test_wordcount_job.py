@@ -115,6 +115,20 @@ def test_sidecar_and_shipped_file(spark, inputs):
         job.wordcount(spark, f"{inputs}/*.txt", _local(fresh_dir(spark, "job-out")), layout=missing)
 
 
+def test_empty_file_and_invalid_utf8(spark, inputs):
+    import os
+
+    odd = os.path.join(inputs, "odd")
+    os.makedirs(odd)
+    open(os.path.join(odd, "empty.txt"), "wb").close()
+    # Made-up bytes for the test: two bytes that are not valid UTF-8 between words.
+    with open(os.path.join(odd, "bad.txt"), "wb") as f:
+        f.write(b"ok \xff\xfe word\nok\n")
+    out = _local(fresh_dir(spark, "job-out"))
+    job.wordcount(spark, f"{odd}/*.txt", out)
+    assert _counts(spark, out) == {"ok": 2, "word": 1}
+
+
 def test_output_is_required(spark, inputs):
     with pytest.raises(ValueError):
         job.wordcount(spark, f"{inputs}/*.txt", "")
