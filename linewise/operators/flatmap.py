@@ -14,6 +14,7 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 RowFn = Callable[..., Iterable[Sequence[Any]] | None]
 
@@ -25,7 +26,7 @@ def flat_map_rows(df: DataFrame, fn: RowFn, schema: str, *, inputs: Sequence[str
     ``schema`` is the DDL of the whole output, kept columns first.
     """
     cols = list(dict.fromkeys([*keep, *inputs]))
-    names = [f.strip().split(" ", 1)[0] for f in _split_ddl(schema)]
+    names = T.StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -47,22 +48,6 @@ def _is_missing(value: Any) -> bool:
     return value is None or (isinstance(value, float) and value != value)
 
 
-def _split_ddl(schema: str) -> list[str]:
-    depth, part, parts = 0, "", []
-    for ch in schema:
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(part)
-            part = ""
-        else:
-            part += ch
-    parts.append(part)
-    return [p for p in parts if p.strip()]
-
-
 def tab_fields(line: str | None) -> Iterator[tuple[int, str]]:
     """Fields of a line split at TAB, as ``(idx, field)``.
 
