@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.text import is_blank, strip_final_cr, strip_leading_bom
@@ -60,17 +60,13 @@ def check_text_lines(lines: DataFrame, files: DataFrame, *,
     accepted plus quarantined rows equal the distinct input rows.
     """
     distinct = lines.dropDuplicates(["file_id", "line_no"])
-    known = files.select("file_id", "path")
+    known = files.select("file_id", "path", F.lit(True).alias("_known"))
+    joined = distinct.join(known, "file_id", "left")
+    is_known = F.col("_known").isNotNull()
     if always_known:
-        extra = (
-            lines.sparkSession.createDataFrame([(k,) for k in always_known], "file_id BIGINT")
-            .join(known.select("file_id"), "file_id", "left_anti")
-            .withColumn("path", F.lit(None).cast("string"))
-        )
-        known = known.unionByName(extra)
-    joined = distinct.join(known.withColumn("_known", F.lit(True)), "file_id", "left")
+        is_known = is_known | F.col("file_id").isin(list(always_known))
     reason = (
-        F.when(F.col("_known").isNull(), F.lit("unknown_file"))
+        F.when(~is_known, F.lit("unknown_file"))
         .when(F.col("line").isNull(), F.lit("null_line"))
     )
     return CheckedLoad(marked=joined.withColumn("reason", reason).drop("_known"))
@@ -82,16 +78,20 @@ def clean_rows(marked: DataFrame) -> DataFrame:
     The value loses one trailing CR and, on line 1, a leading U+FEFF; an
     inner lone CR stays.
     """
-    value = strip_final_cr("line")
-    value = F.when(F.col("line_no") == 1, strip_leading_bom(value)).otherwise(value)
     return marked.filter(F.col("reason").isNull()).select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("bigint").alias("line_no"),
-        value.cast("string").alias("value"),
+        clean_value().alias("value"),
         F.col("path").cast("string").alias("path"),
     )
 
 
+def clean_value(line: str = "line", line_no: str = "line_no") -> Column:
+    """The stored value of an accepted line: one trailing CR and line 1's BOM removed."""
+    value = strip_final_cr(line)
+    return F.when(F.col(line_no) == 1, strip_leading_bom(value)).otherwise(value).cast("string")
+
+
 def quarantine_rows(marked: DataFrame) -> DataFrame:
     """Rejected rows: ``file_id, line_no, line, reason``."""
     return marked.filter(F.col("reason").isNotNull()).select(
@@ -99,6 +99,7 @@ def quarantine_rows(marked: DataFrame) -> DataFrame:
     )
 
 CLEAN_SCHEMA = "file_id BIGINT, line_no BIGINT, value STRING, path STRING"
+QUARANTINE_SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING, reason STRING"
 
 log = logging.getLogger("linewise.load")
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linewise.functions.text import tokens
 from linewise.functions.values import audit_line, value_text, value_type
-from linewise.operators import batching, routing
+from linewise.operators import batching, profile, routing
 from linewise.operators.merge import union_all
 from linewise.operators.words import count_words
 from linewise.streaming.sinks import AdditiveTable, SnapshotTable, write_batch_folders
@@ -166,3 +166,45 @@ def read_tag_folders(spark: SparkSession, path: str, declared: Sequence[str],
 def start_bundled(feed: DataFrame, path: str, value: str = "record_id") -> DataStreamWriter:
     """Pass records through buffering hooks around every processing batch."""
     return start_append(batching.process_bundles(feed, value=value), path)
+
+
+# The checked load of text lines, one micro-batch at a time.
+
+def start_checked_load(lines: DataFrame, files: DataFrame, path: str, *,
+                       always_known: tuple[int, ...] = ()) -> DataStreamWriter:
+    """Check streamed lines; write clean rows and quarantine per micro-batch.
+
+    Copies of a line are dropped across the whole stream: the streaming
+    de-duplication keeps one state entry per distinct ``(file_id, line_no)``
+    (use the RocksDB state store for long-lived streams).  ``files`` is a
+    static table joined to every micro-batch.  Each batch is written once,
+    partitioned into ``<path>/status=clean/batch=<b>`` and
+    ``<path>/status=quarantine/batch=<b>``; a replayed batch sees the same
+    state and replaces exactly its own folders, so nothing lands twice.
+    Clean rows keep only the stored value, quarantined rows only the raw
+    line and the reason.
+    """
+    marked = profile.check_text_lines(lines, files, always_known=always_known).marked
+    accepted = F.col("reason").isNull()
+    rows = marked.select(
+        "file_id", "line_no",
+        F.when(accepted, profile.clean_value()).alias("value"),
+        F.when(accepted, F.col("path")).alias("path"),
+        F.when(~accepted, F.col("line")).alias("line"),
+        "reason",
+        F.when(accepted, F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+    return rows.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch_folders(batch, path, batch_id, "status")
+    )
+
+
+def read_checked(spark: SparkSession, path: str, part: str = "clean") -> DataFrame:
+    """The ``clean`` or ``quarantine`` rows written so far by the checked load."""
+    schema = profile.CLEAN_SCHEMA if part == "clean" else profile.QUARANTINE_SCHEMA
+    folder = f"{path}/status={part}"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

@@ -89,6 +89,21 @@ def stream_route_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_tag_folders(spark, f"{work}/out", _ROUTE_TAGS, schema)
 
 
+def stream_checked_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text lines streamed through the checked load; returns the clean rows.
+
+    The quarantine is written beside them (``<work>/out/status=quarantine``).
+    """
+    work = fresh_dir(spark, "stream-checked")
+    lines = _stream(spark, tables_dir, "text_lines")
+    files = read_table(spark, tables_dir, "text_files")
+    jobs.run_until_done(
+        jobs.start_checked_load(lines, files, f"{work}/out",
+                                always_known=defaults.ALWAYS_KNOWN_FILES),
+        f"{work}/checkpoint")
+    return jobs.read_checked(spark, f"{work}/out", "clean")
+
+
 def stage_bounded(df: DataFrame, path: str, max_rows: int) -> str:
     """Write ``df`` as files of at most ``max_rows`` rows each, for bounded micro-batches."""
     df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path)

@@ -207,3 +207,45 @@ def test_replayed_batch_is_applied_once(spark):
         table.apply(second, 1)  # the same batch again after a restart
     assert {r["word"]: r["n"] for r in additive.read(spark).collect()} == {"a": 5, "b": 1}
     assert {r["word"]: r["n"] for r in snapshot.read(spark).collect()} == {"a": 3, "b": 1}
+
+
+def test_checked_load_stream_matches_batch_and_reruns_once(spark):
+    from linewise.operators import profile
+
+    work = fresh_dir(spark, "test-checked")
+    landing, checkpoint, out = f"{work}/landing", f"{work}/checkpoint", f"{work}/out"
+    # Made-up files and lines for the test: file 9 is unknown, line (1, 2)
+    # arrives again in the second round, one line is null, one ends in CR.
+    files = spark.createDataFrame(
+        [(1, "a.txt"), (2, "b.txt")], "file_id BIGINT, path STRING"
+    )
+    first = [(1, 1, "﻿Head line\r"), (1, 2, "two"), (1, 3, None), (9, 1, "lost")]
+    second = [(1, 2, "two"), (2, 1, "b one\r"), (2, 2, ""), (7, 1, "kept by id")]
+
+    def run():
+        lines = stream_table(spark, landing, "text_lines")
+        jobs.run_until_done(
+            jobs.start_checked_load(lines, files, out, always_known=(7,)), checkpoint
+        )
+
+    def rows(part):
+        return Counter(tuple(r) for r in jobs.read_checked(spark, out, part).collect())
+
+    _land(spark, first, landing)
+    run()
+    _land(spark, second, landing)
+    run()
+    run()
+
+    batch = profile.check_text_lines(
+        spark.createDataFrame(first + second, SCHEMA), files, always_known=(7,)
+    )
+    assert rows("clean") == Counter(tuple(r) for r in batch.clean.collect())
+    assert rows("quarantine") == Counter(tuple(r) for r in batch.quarantine.collect())
+    assert rows("clean") == Counter({
+        (1, 1, "Head line", "a.txt"): 1, (1, 2, "two", "a.txt"): 1,
+        (2, 1, "b one", "b.txt"): 1, (2, 2, "", "b.txt"): 1, (7, 1, "kept by id", None): 1,
+    })
+    assert rows("quarantine") == Counter({
+        (1, 3, None, "null_line"): 1, (9, 1, "lost", "unknown_file"): 1,
+    })
