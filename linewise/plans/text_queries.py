@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions.text import fold_case, tokens
+from linewise.functions.text import fold_case, format_count, tokens
 from linewise.operators import profile, sketches, words
 from linewise.operators.wordlists import clean_word_list, flag_listed, ship_word_list
 from linewise.plans import defaults
@@ -80,6 +80,27 @@ def wordcount_per_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def wordcount_folded_framed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folded word counts written as one framed folder per landing day, read back.
+
+    Every shard of every day starts with the header and ends with the
+    footer; a day on which files landed but no word did gets one
+    frame-only shard.  Returns ``day, value, framed`` for each written
+    ``<word>: <n>`` line.
+    """
+    files = read_table(spark, tables_dir, "text_files")
+    counts = words.word_counts_per_landing_day(_lines(spark, tables_dir), files)
+    out = fresh_dir(spark, "framed-per-day")
+    header, footer = [defaults.HEADER], footer_lines(defaults.SIGNATURE)
+    text_sink.write_text_framed_by(
+        counts.select("day", format_count("word", "n").alias("value")), out, "day",
+        header=header, footer=footer,
+        declared=files.select(words.utc_day("landed_at").alias("day")),
+    )
+    written = read_framed(spark, out, header=header, footer=footer, keep=("day",))
+    return written.select(F.col("day").cast("date").alias("day"), "value", "framed")
+
+
 def _stop_list(spark: SparkSession, tables_dir: str):
     entries = clean_word_list(read_table(spark, tables_dir, "word_lists"), defaults.STOP_LIST)
     return entries, ship_word_list(spark, entries)
@@ -305,6 +326,11 @@ SELECT CAST(timezone('UTC', f.landed_at) AS DATE) AS day, {fold_sql('t.token')}
 FROM ({TOKENS_SQL}) t JOIN text_files f USING (file_id) GROUP BY 1, 2
 """
 
+FRAMED_COUNT_LINES_PER_DAY_SQL = f"""
+SELECT day, word || ': ' || CAST(n AS VARCHAR) AS value, true AS framed
+FROM ({FOLDED_COUNTS_PER_LANDING_DAY_SQL})
+"""
+
 STOP_LIST_SQL = f"""
 SELECT DISTINCT word FROM (
   SELECT {fold_sql(f"regexp_replace(word, '^{WHITE_SPACE_CLASS_SQL}+|{WHITE_SPACE_CLASS_SQL}+$', '', 'g')")}

@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from linewise.sources.collections import THANKS_LINE, closing_message, seed_message
 
@@ -100,26 +101,142 @@ def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
         only_frame.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
+def _frame_runs(key_type: pa.DataType, header: Sequence[str], footer: Sequence[str]):
+    """Frame every run of equal keys in a partition sorted by key.
+
+    Input batches are ``key, value``; output rows are ``key, value, ord``
+    where ``ord`` numbers the rows of the partition in output order.  A run
+    may span batches; its header comes before its first row and its footer
+    after its last.
+    """
+    schema = pa.schema([pa.field("key", key_type), pa.field("value", pa.string()),
+                        pa.field("ord", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+        import pyarrow.compute as pc
+
+        state = {"open": False, "key": None, "ord": 0}
+
+        def emit(keys: pa.Array, values: pa.Array) -> pa.RecordBatch:
+            start = state["ord"]
+            state["ord"] += len(values)
+            ords = pa.array(np.arange(start, state["ord"], dtype=np.int64))
+            return pa.RecordBatch.from_arrays([keys, values, ords], schema=schema)
+
+        def frame(lines: Sequence[str], key) -> pa.RecordBatch:
+            return emit(pa.array([key] * len(lines), key_type), pa.array(list(lines), pa.string()))
+
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            keys = batch.column(0).cast(key_type)
+            values = batch.column(1).cast(pa.string())
+            if n > 1:
+                a, b = keys.slice(1), keys.slice(0, n - 1)
+                differ = pc.or_(pc.fill_null(pc.not_equal(a, b), False),
+                                pc.not_equal(pc.is_null(a), pc.is_null(b)))
+                starts = [0, *(np.flatnonzero(differ.to_numpy(zero_copy_only=False)) + 1)]
+            else:
+                starts = [0]
+            bounds = [*starts, n]
+            for i, (s, e) in enumerate(zip(bounds[:-1], bounds[1:])):
+                key = keys[s].as_py()
+                continues = i == 0 and state["open"] and state["key"] == key
+                if not continues:
+                    if state["open"]:
+                        yield frame(footer, state["key"])
+                    yield frame(header, key)
+                    state["open"], state["key"] = True, key
+                yield emit(keys.slice(s, e - s), values.slice(s, e - s))
+        if state["open"]:
+            yield frame(footer, state["key"])
+
+    return run
+
+
+def _listed_partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
+    """The values of ``column`` that have a ``<column>=<value>`` folder under ``path``."""
+    from urllib.parse import unquote
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    found: list[str | None] = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            raw = unquote(name[len(prefix):])
+            found.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
+    return found
+
+
+def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[str] = (),
+                         footer: Sequence[str] = (), column: str = "value",
+                         declared: DataFrame | None = None) -> None:
+    """Write lines into one folder per value of ``by``, every shard framed.
+
+    Rows stay in their partitions: each task sorts its rows by ``by`` and
+    frames each run of one value, so a value held by many tasks gets one
+    framed shard per task and no task has to hold a whole value.  A running
+    order column keeps every frame in place through the writer's ordering.
+    ``declared`` (one column ``by``) lists values that must get a folder
+    even without rows; each of those gets one frame-only shard.
+    """
+    spark = df.sparkSession
+    key_type = df.schema[by].dataType
+    body = df.select(F.col(by).alias("key"), F.col(column).cast("string").alias("value"))
+    framed = body.sortWithinPartitions("key").mapInArrow(
+        _frame_runs(to_arrow_type(key_type), header, footer),
+        f"key {key_type.simpleString()}, value STRING, ord BIGINT",
+    )
+    (
+        framed.sortWithinPartitions("key", "ord")
+        .select(F.col("key").alias(by), "value")
+        .write.mode("overwrite").option("maxRecordsPerFile", 0)
+        .partitionBy(by).text(path)
+    )
+    if declared is None:
+        return
+    present = _listed_partition_values(spark, path, by)
+    listed = spark.createDataFrame([(v,) for v in present], "listed STRING")
+    missing = declared.select(F.col(by)).distinct().join(
+        listed, F.col(by).cast("string").eqNullSafe(F.col("listed")), "left_anti")
+    frame = F.array(*[F.lit(x) for x in [*header, *footer]]).cast("array<string>")
+    only_frame = (
+        missing.select(by, F.posexplode(frame).alias("ord", "value"))
+        .repartition(by)
+        .sortWithinPartitions(by, "ord")
+        .select(by, "value")
+    )
+    only_frame.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(by).text(path)
+
+
 def read_framed(spark: SparkSession, path: str, *, header: Sequence[str],
-                footer: Sequence[str]) -> DataFrame:
-    """Read framed shards back: one row per body line, ``value, framed``.
+                footer: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Read framed shards back: one row per body line, ``*keep, value, framed``.
 
     Each shard is read whole; ``framed`` is true when the shard starts with
     the header lines and ends with the footer lines.  A shard is as large as
-    one partition of the written data.
+    one partition of the written data.  ``keep`` names partition columns of
+    a partitioned output (``<col>=<value>`` folders) to return with each line.
     """
     h, f = len(header), len(footer)
     files = spark.read.text(path, wholetext=True)
     lines = F.split(F.col("value"), "\n", -1)
     # Every line ends with LF, so the last split piece is the empty rest.
-    parts = files.select(F.slice(lines, 1, F.size(lines) - 1).alias("lines"))
+    parts = files.select(*keep, F.slice(lines, 1, F.size(lines) - 1).alias("lines"))
     n = F.size("lines")
     head = F.slice("lines", 1, h) if h else F.array().cast("array<string>")
     tail = F.slice("lines", F.greatest(n - f + 1, F.lit(1)), f) if f else F.array().cast("array<string>")
     ok = (n >= h + f) & (head == F.array(*[F.lit(x) for x in header]).cast("array<string>")) \
         & (tail == F.array(*[F.lit(x) for x in footer]).cast("array<string>"))
     body = F.slice("lines", h + 1, F.greatest(n - h - f, F.lit(0)))
-    return parts.select(F.explode(body).alias("value"), ok.alias("framed"))
+    return parts.select(*keep, F.explode(body).alias("value"), ok.alias("framed"))
 
 
 def write_sidecar(spark: SparkSession, output: str, header: str, signature: str) -> str:
@@ -145,5 +262,6 @@ __all__ = [
     "read_shards",
     "write_sidecar",
     "write_text_framed",
+    "write_text_framed_by",
     "write_text_shards",
 ]

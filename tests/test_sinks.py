@@ -78,3 +78,44 @@ def test_shard_bytes(spark):
     sink.write_text_shards(df.limit(0), empty_plain)
     assert b"".join(_part_bytes(empty_plain)) == b""
     assert sink.read_shards(spark, empty_plain).count() == 0
+
+
+def test_framed_by_key_frames_every_shard_of_every_key(spark):
+    import os
+    from collections import Counter
+
+    header, footer = ["head"], sink.footer_lines("sig")
+    head, tail = b"head\n", b"\nthanks for reading,\nsig\n"
+    # One hot key spread over every partition, two small keys and a null key.
+    rows = [("hot", f"{LINES[i % len(LINES)]} {i}") for i in range(3000)]
+    rows += [("a", s) for s in LINES] + [("b", "only b")] + [(None, "no key"), (None, "")]
+    df = spark.createDataFrame(rows, "k STRING, value STRING").repartition(4)
+    declared = spark.createDataFrame([("a",), ("empty",), ("hot",)], "k STRING")
+    out = fresh_dir(spark, "test-framed-by")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Small Arrow batches, so that runs of one key span several batches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        sink.write_text_framed_by(df, out, "k", header=header, footer=footer, declared=declared)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+    local = out[len("file:"):] if out.startswith("file:") else out
+    folders = sorted(n for n in os.listdir(local) if n.startswith("k="))
+    assert folders == ["k=__HIVE_DEFAULT_PARTITION__", "k=a", "k=b", "k=empty", "k=hot"]
+    for folder in folders:
+        key = folder[2:]
+        shards = _part_bytes(os.path.join(out, folder))
+        assert shards, folder
+        bodies = []
+        for shard in shards:
+            assert shard.startswith(head) and shard.endswith(tail), folder
+            bodies += shard[len(head):-len(tail)].split(b"\n")[:-1]
+        expected = [v for k, v in rows if (k or "__HIVE_DEFAULT_PARTITION__") == key]
+        assert Counter(bodies) == Counter(v.encode("utf-8") for v in expected), folder
+    assert len(_part_bytes(os.path.join(out, "k=hot"))) > 1
+    assert _part_bytes(os.path.join(out, "k=empty")) == [head + tail]
+
+    back = sink.read_framed(spark, out, header=header, footer=footer, keep=("k",)).collect()
+    assert all(r["framed"] for r in back)
+    assert Counter((r["k"], r["value"]) for r in back) == Counter(rows)
