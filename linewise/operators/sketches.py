@@ -1,8 +1,12 @@
 """Approximate answers in bounded memory: distinct counts and frequent words.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``)
-  with a relative standard deviation of 1%, so a 5% error bound is five
-  standard deviations away.  Each task keeps one register array per group.
+* Distinct counts use Spark's HLL sketches (``hll_sketch_agg``, Apache
+  DataSketches) with ``2**14`` buckets: a relative standard error of about
+  ``1.04 / sqrt(2**14)``, 0.8%, so a 5% error bound is six standard errors
+  away.  The sketch is one binary aggregation buffer per group that starts
+  as a short list and grows with the group's distinct values only, so many
+  small groups (per file) stay cheap; sketches of disjoint inputs merge
+  with ``hll_union_agg``.
 * Frequent items use the Misra-Gries summary with ``k`` counters.  Each
   task folds its Arrow batches into a summary of at most ``k`` words and
   the summaries are added up per word.  A summary undercounts a word by at
@@ -24,18 +28,18 @@ from pyspark.sql import functions as F
 
 from linewise.session import shared_root
 
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the number of HLL buckets (relative standard error about 0.8%).
+DISTINCT_LG_K = 14
 
 
 def approx_distinct(words: DataFrame, column: str = "word", *, keys: tuple[str, ...] = (),
-                    rsd: float = DISTINCT_RSD, name: str = "distinct_words") -> DataFrame:
-    """HyperLogLog++ estimate of the distinct values of ``column`` per key.
+                    lg_k: int = DISTINCT_LG_K, name: str = "distinct_words") -> DataFrame:
+    """HLL sketch estimate of the distinct values of ``column`` per key.
 
     Nulls are not counted, so a key whose values are all null gets 0.
     """
-    return words.groupBy(*keys).agg(
-        F.approx_count_distinct(column, rsd=rsd).cast("double").alias(name)
-    )
+    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    return words.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def _misra_gries(k: int, column: str):

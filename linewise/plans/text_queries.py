@@ -140,7 +140,7 @@ def wordcount_without_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct lower-cased words (1% rsd)."""
+    """HLL sketch estimate of the distinct lower-cased words (about 0.8% standard error)."""
     return sketches.approx_distinct(words.words(_lines(spark, tables_dir), fold=True))
 
 
