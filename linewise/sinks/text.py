@@ -202,8 +202,9 @@ def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[
     )
     if declared is None:
         return
+    # One row per folder just written: listed by the driver, so its size is known.
     present = _listed_partition_values(spark, path, by)
-    listed = spark.createDataFrame([(v,) for v in present], "listed STRING")
+    listed = F.broadcast(spark.createDataFrame([(v,) for v in present], "listed STRING"))
     missing = declared.select(F.col(by)).distinct().join(
         listed, F.col(by).cast("string").eqNullSafe(F.col("listed")), "left_anti")
     frame = F.array(*[F.lit(x) for x in [*header, *footer]]).cast("array<string>")
