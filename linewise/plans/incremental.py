@@ -1,13 +1,19 @@
 """An incrementally maintained word-count table on plain parquet files.
 
-The store is a folder of versions, ``v-000001``, ``v-000002``, ...  Each
-version holds the complete ``counts`` (word, n) and the ``files`` merged so
-far, and becomes visible only when its ``_COMMITTED`` marker is written,
-after both.  A merge reads the newest committed version, leaves out lines
-of files already merged, adds the new counts by a union and a per-word sum
-(one shuffle, partially aggregated), and writes the next version.  A rerun
-for the same files finds nothing new and writes nothing; a crash before the
+The store is a folder of versions, ``v-000001``, ``v-000002``, ...  A merge
+writes a *delta* version: the counts of the newly merged files only, and
+their file keys.  Every few merges the deltas are compacted into a *base*
+version holding the complete counts and every merged file.  A reader sums
+the newest base and the deltas after it (one partially aggregated shuffle,
+or none when the newest version is a base).  So a merge writes in
+proportion to what it adds, not to the size of the table, and a read
+never sums more than ``compact_after`` deltas.
+
+A version becomes visible only when its marker is written, after its data:
+``_COMMITTED`` for a delta, ``_COMMITTED_BASE`` for a base.  A rerun for
+the same files finds nothing new and writes nothing; a crash before the
 marker leaves an uncommitted folder that the next merge overwrites.
+Older versions are left in place.
 """
 
 from __future__ import annotations
@@ -19,11 +25,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.operators.merge import union_all
 from linewise.operators.words import count_words
 from linewise.sources.text import read_text_lines
 
 COUNTS_SCHEMA = "word STRING, n BIGINT"
-_MARKER = "_COMMITTED"
+_DELTA = "_COMMITTED"
+_BASE = "_COMMITTED_BASE"
+COMPACT_AFTER = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,45 +46,70 @@ class CountStore:
 
     Files are identified by the column ``file_key`` of the lines merged in
     (``file_id BIGINT`` for line tables, ``path STRING`` for files read
-    from storage).
+    from storage).  After ``compact_after`` deltas on top of a base, a
+    merge also writes a new base.
     """
 
-    def __init__(self, root: str, file_key: str = "file_id", file_key_type: str = "BIGINT") -> None:
+    def __init__(self, root: str, file_key: str = "file_id", file_key_type: str = "BIGINT",
+                 compact_after: int = COMPACT_AFTER) -> None:
         self.root = root.rstrip("/")
         self.file_key = file_key
         self.files_schema = f"{file_key} {file_key_type}"
         self.key_type = file_key_type
+        self.compact_after = max(1, compact_after)
 
     def _version_dir(self, version: int) -> str:
         return f"{self.root}/v-{version:06d}"
 
-    def latest(self, spark: SparkSession) -> int:
-        """The newest committed version, 0 when the store is empty."""
+    def _committed(self, spark: SparkSession) -> dict[int, bool]:
+        """Committed versions, each mapped to True when it is a base."""
         fs, root = _fs(spark, self.root)
         if not fs.exists(root):
-            return 0
-        best = 0
+            return {}
+        found: dict[int, bool] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v-") and fs.exists(
-                status.getPath().suffix(f"/{_MARKER}")
-            ):
-                best = max(best, int(name[2:]))
-        return best
+            if not (status.isDirectory() and name.startswith("v-")):
+                continue
+            if fs.exists(status.getPath().suffix(f"/{_BASE}")):
+                found[int(name[2:])] = True
+            elif fs.exists(status.getPath().suffix(f"/{_DELTA}")):
+                found[int(name[2:])] = False
+        return found
+
+    def _live(self, spark: SparkSession) -> list[int]:
+        """The newest base (if any) and every committed delta after it."""
+        committed = self._committed(spark)
+        bases = [v for v, is_base in committed.items() if is_base]
+        first = max(bases) if bases else 1
+        return sorted(v for v in committed if v >= first)
+
+    def latest(self, spark: SparkSession) -> int:
+        """The newest committed version, 0 when the store is empty."""
+        return max(self._committed(spark), default=0)
+
+    def _read_part(self, spark: SparkSession, versions: list[int], part: str,
+                   schema: str) -> DataFrame:
+        if not versions:
+            return spark.createDataFrame([], schema)
+        return union_all([spark.read.schema(schema).parquet(f"{self._version_dir(v)}/{part}")
+                          for v in versions])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored counts: ``word, n``."""
-        version = self.latest(spark)
-        if version == 0:
-            return spark.createDataFrame([], COUNTS_SCHEMA)
-        return spark.read.schema(COUNTS_SCHEMA).parquet(f"{self._version_dir(version)}/counts")
+        live = self._live(spark)
+        counts = self._read_part(spark, live, "counts", COUNTS_SCHEMA)
+        if len(live) <= 1:
+            return counts
+        return counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
     def merged_files(self, spark: SparkSession) -> DataFrame:
-        """The ids of every file merged so far."""
-        version = self.latest(spark)
-        if version == 0:
-            return spark.createDataFrame([], self.files_schema)
-        return spark.read.schema(self.files_schema).parquet(f"{self._version_dir(version)}/files")
+        """The keys of every file merged so far (each once: merges add only new files)."""
+        return self._read_part(spark, self._live(spark), "files", self.files_schema)
+
+    def _commit(self, spark: SparkSession, version: int, marker: str) -> None:
+        fs, folder = _fs(spark, self._version_dir(version))
+        fs.create(folder.suffix(f"/{marker}"), True).close()
 
     def merge(self, spark: SparkSession, lines: DataFrame, line: str = "line") -> bool:
         """Merge the counts of ``lines`` (with the file key) from files not yet merged.
@@ -89,18 +123,25 @@ class CountStore:
         new_files = new_lines.select(key).distinct()
         if new_files.isEmpty():
             return False
-        new_counts = count_words(new_lines, line, fold=True)
-        counts = (
-            self.read(spark).unionByName(new_counts)
-            .groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-        )
         target = self._version_dir(version + 1)
-        counts.write.mode("overwrite").parquet(f"{target}/counts")
-        done.unionByName(new_files).distinct().write.mode("overwrite").parquet(f"{target}/files")
-        fs, folder = _fs(spark, target)
-        fs.create(folder.suffix(f"/{_MARKER}"), True).close()
+        count_words(new_lines, line, fold=True).write.mode("overwrite").parquet(f"{target}/counts")
+        new_files.write.mode("overwrite").parquet(f"{target}/files")
+        self._commit(spark, version + 1, _DELTA)
+        if len(self._live(spark)) > self.compact_after:
+            self.compact(spark)
         return True
 
+    def compact(self, spark: SparkSession) -> int:
+        """Write the current counts and files as a new base version; returns it."""
+        version = self.latest(spark)
+        if version == 0 or self._committed(spark)[version]:
+            return version
+        target = self._version_dir(version + 1)
+        self.read(spark).write.mode("overwrite").parquet(f"{target}/counts")
+        self.merged_files(spark).write.mode("overwrite").parquet(f"{target}/files")
+        self._commit(spark, version + 1, _BASE)
+        return version + 1
+
 
 def split_by_landing(lines: DataFrame, files: DataFrame, cutoff: datetime,
                      always_first: tuple[int, ...] = ()) -> tuple[DataFrame, DataFrame]:

@@ -66,3 +66,35 @@ def test_command_line_merges_new_files_by_path(spark, capsys):
     want = Counter(w.lower() for t in texts.values() for w in WORD.findall(t))
     assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(want)
     assert store.merged_files(spark).count() == 3
+
+
+def test_deltas_compact_into_a_base_and_crashes_leave_no_trace(spark):
+    store = CountStore(fresh_dir(spark, "test-store-compact"), compact_after=2)
+    # Made-up lines for the test: one new file per round, word 'shared' in all.
+    rounds = [[(f, 1, f"shared w{f} W{f}"), (f, 2, "Shared")] for f in range(1, 7)]
+    seen = []
+    for i, rows in enumerate(rounds, start=1):
+        seen += rows
+        assert store.merge(spark, spark.createDataFrame(seen, SCHEMA))
+        assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen))
+        assert sorted(r[0] for r in store.merged_files(spark).collect()) == list(range(1, i + 1))
+    committed = store._committed(spark)
+    assert any(committed.values()), committed
+    assert len(store._live(spark)) <= 3
+
+    # A merge that dies before its marker leaves an uncommitted folder.
+    before = store.latest(spark)
+    dead = store._version_dir(before + 1)
+    spark.createDataFrame([("ghost", 1000)], "word STRING, n BIGINT").write.parquet(f"{dead}/counts")
+    assert store.latest(spark) == before
+    assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen))
+
+    # The next merge takes that version number and replaces its contents.
+    extra = [(99, 1, "late word")]
+    assert store.merge(spark, spark.createDataFrame(seen + extra, SCHEMA))
+    assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen + extra))
+
+    # An explicit compaction keeps the answer and makes the newest version a base.
+    base = store.compact(spark)
+    assert store._committed(spark)[base] and store._live(spark) == [base]
+    assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen + extra))
