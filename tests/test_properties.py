@@ -96,3 +96,40 @@ def test_row_numbers_match_brute_force(spark, rows, parts):
         ordered = sorted((d[2], d[0]) for d in data if d[1] == key)
         want.update({eid: rn for rn, (_, eid) in enumerate(ordered)})
     assert got == want
+
+
+_KEYED_ROWS = st.lists(
+    st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), st.text("xy \r", max_size=3)),
+    max_size=40,
+)
+
+
+@settings(max_examples=200, deadline=None)
+@given(_KEYED_ROWS, st.lists(st.integers(0, 7), min_size=1, max_size=8))
+def test_frame_runs_match_a_brute_force_framing(rows, sizes):
+    import itertools
+
+    import pyarrow as pa
+
+    from linewise.sinks.text import _frame_runs
+
+    # Rows as a task sees them after a local sort by key (nulls first),
+    # cut into batches of the drawn sizes, empty batches included.
+    rows = sorted(rows, key=lambda r: (r[0] is not None, r[0] or ""))
+    batches, start = [], 0
+    for size in itertools.cycle([*sizes, 1]):
+        if start >= len(rows) and batches:
+            break
+        chunk = rows[start:start + size]
+        start += size
+        batches.append(pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in chunk], pa.string()), pa.array([v for _, v in chunk], pa.string())],
+            names=["key", "value"]))
+
+    out = list(_frame_runs(pa.string(), ["H"], ["", "F"])(iter(batches)))
+    got = [(k, v) for b in out for k, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+    expected = []
+    for key, group in itertools.groupby(rows, key=lambda r: r[0]):
+        expected += [(key, "H"), *group, (key, ""), (key, "F")]
+    assert got == expected
+    assert [o for b in out for o in b.column(2).to_pylist()] == list(range(len(got)))
