@@ -201,7 +201,10 @@ def start_checked_load(lines: DataFrame, files: DataFrame, path: str, *,
 
 def read_checked(spark: SparkSession, path: str, part: str = "clean") -> DataFrame:
     """The ``clean`` or ``quarantine`` rows written so far by the checked load."""
-    schema = profile.CLEAN_SCHEMA if part == "clean" else profile.QUARANTINE_SCHEMA
+    schemas = {"clean": profile.CLEAN_SCHEMA, "quarantine": profile.QUARANTINE_SCHEMA}
+    if part not in schemas:
+        raise ValueError(f"part must be 'clean' or 'quarantine', not {part!r}")
+    schema = schemas[part]
     folder = f"{path}/status={part}"
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
