@@ -113,9 +113,34 @@ def test_framed_by_key_frames_every_shard_of_every_key(spark):
             bodies += shard[len(head):-len(tail)].split(b"\n")[:-1]
         expected = [v for k, v in rows if (k or "__HIVE_DEFAULT_PARTITION__") == key]
         assert Counter(bodies) == Counter(v.encode("utf-8") for v in expected), folder
+        if expected:
+            # A key with rows gets no extra frame-only shard.
+            assert all(shard != head + tail for shard in shards), folder
     assert len(_part_bytes(os.path.join(out, "k=hot"))) > 1
     assert _part_bytes(os.path.join(out, "k=empty")) == [head + tail]
 
     back = sink.read_framed(spark, out, header=header, footer=footer, keep=("k",)).collect()
     assert all(r["framed"] for r in back)
     assert Counter((r["k"], r["value"]) for r in back) == Counter(rows)
+
+
+def test_framed_by_date_key_adds_only_missing_declared_days(spark):
+    import datetime as dt
+    import os
+
+    header, footer = ["head"], sink.footer_lines("sig")
+    head, tail = b"head\n", b"\nthanks for reading,\nsig\n"
+    d1, d2, d3 = dt.date(2026, 1, 5), dt.date(2026, 1, 6), dt.date(2026, 1, 7)
+    df = spark.createDataFrame([(d1, "x: 1"), (d1, "y: 2"), (d3, "z: 3")], "day DATE, value STRING")
+    declared = spark.createDataFrame([(d1,), (d2,), (d2,), (d3,)], "day DATE")
+    out = fresh_dir(spark, "test-framed-by-date")
+    sink.write_text_framed_by(df, out, "day", header=header, footer=footer, declared=declared)
+
+    local = out[len("file:"):] if out.startswith("file:") else out
+    assert sorted(n for n in os.listdir(local) if n.startswith("day=")) == [
+        "day=2026-01-05", "day=2026-01-06", "day=2026-01-07"]
+    assert _part_bytes(os.path.join(out, "day=2026-01-06")) == [head + tail]
+    for folder in ("day=2026-01-05", "day=2026-01-07"):
+        shards = _part_bytes(os.path.join(out, folder))
+        assert shards and all(s.startswith(head) and s.endswith(tail) and s != head + tail
+                              for s in shards)
