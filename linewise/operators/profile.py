@@ -112,7 +112,8 @@ class LoadReport:
 
 
 def write_checked(lines: DataFrame, files: DataFrame, folder: str, *,
-                  always_known: tuple[int, ...] = ()) -> LoadReport:
+                  always_known: tuple[int, ...] = (),
+                  mode: str = "errorifexists") -> LoadReport:
     """Check ``lines``, write ``clean`` and ``quarantine`` under ``folder``.
 
     The checked rows are persisted (memory, then disk) so that both writes
@@ -132,8 +133,8 @@ def write_checked(lines: DataFrame, files: DataFrame, folder: str, *,
         clean = clean_rows(marked).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
         quarantine = quarantine_rows(marked).observe(
             quarantine_obs, F.count(F.lit(1)).alias("rows"))
-        clean.write.mode("overwrite").parquet(f"{folder}/clean")
-        quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+        clean.write.mode(mode).parquet(f"{folder}/clean")
+        quarantine.write.mode(mode).parquet(f"{folder}/quarantine")
         return LoadReport(read=int(read_obs.get["rows"]),
                           accepted=int(clean_obs.get["rows"]),
                           quarantined=int(quarantine_obs.get["rows"]))

@@ -120,14 +120,16 @@ def consume_each(outs: Mapping[str, DataFrame], log: Column,
 
 
 def write_by_tag(tagged: DataFrame, declared: Sequence[str], path: str,
-                 tag: str = "tag", fmt: str = "parquet") -> dict[str, str]:
+                 tag: str = "tag", fmt: str = "parquet", *,
+                 mode: str = "errorifexists") -> dict[str, str]:
     """Write each declared tag's rows to ``<path>/<tag>=<name>`` in one pass.
 
     One partitioned write reads the input once for all outputs.  Declared
     tags that received no row get an empty folder that still carries the
-    schema, so every output stays readable.  Returns tag -> folder.
+    schema, so every output stays readable.  An existing ``path`` is
+    refused unless ``mode`` is ``"overwrite"``.  Returns tag -> folder.
     """
-    tagged.write.mode("overwrite").partitionBy(tag).format(fmt).save(path)
+    tagged.write.mode(mode).partitionBy(tag).format(fmt).save(path)
     spark = tagged.sparkSession
     folders = {name: f"{path}/{tag}={name}" for name in declared}
     body = tagged.drop(tag)

@@ -54,23 +54,29 @@ class Layout:
         return [], []
 
 
-def write_counts(counts: DataFrame, output: str, layout: Layout) -> None:
-    """Write the ``line`` column of ``counts`` under ``output`` in ``layout``."""
+def write_counts(counts: DataFrame, output: str, layout: Layout, *,
+                 mode: str = "errorifexists") -> None:
+    """Write the ``line`` column of ``counts`` under ``output`` in ``layout``.
+
+    An existing output (and sidecar) is refused unless ``mode`` is
+    ``"overwrite"``.
+    """
     spark = counts.sparkSession
     if layout.kind in (PLAIN, SIDECAR):
-        write_text_shards(counts, output, column="line")
+        write_text_shards(counts, output, column="line", mode=mode)
     elif layout.kind in (FOOTER, HEADER_FOOTER):
         header, footer = layout.frame()
-        write_text_framed(counts, output, header=header, footer=footer, column="line")
+        write_text_framed(counts, output, header=header, footer=footer, column="line", mode=mode)
     else:
         raise ValueError(f"unknown layout {layout.kind!r}")
     if layout.kind == SIDECAR:
         write_worker_sidecar(spark, output, layout.header, layout.signature,
-                             shipped_file=layout.shipped_file)
+                             shipped_file=layout.shipped_file, mode=mode)
 
 
 def write_worker_sidecar(spark: SparkSession, output: str, header: str, signature: str,
-                         *, shipped_file: str | None = None) -> str:
+                         *, shipped_file: str | None = None,
+                         mode: str = "errorifexists") -> str:
     """Write ``<output>.meta`` from one seed element inside a task.
 
     With ``shipped_file`` the file is shipped to the workers and the task
@@ -103,26 +109,27 @@ def write_worker_sidecar(spark: SparkSession, output: str, header: str, signatur
 
     seed = spark.range(0, 1, 1, 1)
     lines = seed.mapInPandas(make_message, "value STRING")
-    lines.coalesce(1).write.mode("overwrite").text(target)
+    lines.coalesce(1).write.mode(mode).text(target)
     return target
 
 
 def wordcount(spark: SparkSession, input_pattern: str, output: str, *, fold: bool = True,
               layout: Layout = Layout(), root: str | None = None,
-              recursive: bool = False) -> DataFrame:
+              recursive: bool = False, overwrite: bool = False) -> DataFrame:
     """Run a word count from text files to text shards; returns the counts plan.
 
     ``fold`` lower-cases tokens after tokenizing; without it, case is kept
     and 'Tigol', 'tigol' and 'TIGOL' are three words.  ``output`` is
     required.  With ``recursive``, ``input_pattern`` is a folder whose
-    whole tree is read.  The returned DataFrame is the (lazy) ``word, n, line`` plan
-    that was written.
+    whole tree is read.  An existing output is refused unless
+    ``overwrite`` is set, which replaces it.  The returned DataFrame is the
+    (lazy) ``word, n, line`` plan that was written.
     """
     if not output:
         raise ValueError("an output prefix is required")
     lines = read_text_lines(spark, input_pattern, root=root, recursive=recursive)
     counts = word_count_lines(lines, "value", fold=fold)
-    write_counts(counts, output, layout)
+    write_counts(counts, output, layout, mode="overwrite" if overwrite else "errorifexists")
     return counts
 
 
@@ -156,11 +163,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--header", default="")
     parser.add_argument("--signature", default="")
     parser.add_argument("--shipped-file", default=None)
+    parser.add_argument("--overwrite", action="store_true",
+                        help="replace an existing output instead of failing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("linewise-wordcount").getOrCreate()
     layout = Layout(args.layout, args.header, args.signature, args.shipped_file)
     wordcount(spark, args.input, args.output, fold=not args.cased, layout=layout,
-              recursive=args.recursive)
+              recursive=args.recursive, overwrite=args.overwrite)
 
 
 if __name__ == "__main__":

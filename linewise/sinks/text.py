@@ -1,8 +1,9 @@
 """Text sinks.
 
 Spark writes a folder of part files (shards) under an output prefix rather
-than files named after the prefix.  Every sink replaces earlier output at
-the same prefix, so a rerun leaves no stale shard behind.
+than files named after the prefix.  A sink refuses an output prefix that
+already exists unless the caller passes ``mode="overwrite"``, which
+replaces the earlier output so that a rerun leaves no stale shard behind.
 
 Framed shards start with a header line and end with footer lines.  The frame
 is added inside each task as the last step before the writer, so it lands in
@@ -42,13 +43,13 @@ def _has_content(spark: SparkSession, folder: str) -> bool:
 
 
 def write_text_shards(df: DataFrame, path: str, column: str = "value",
-                      max_lines: int | None = None) -> None:
+                      max_lines: int | None = None, *, mode: str = "errorifexists") -> None:
     """Write ``column`` as LF-ended lines in shards under ``path``, no order.
 
     An empty input still leaves a readable, empty output folder.  With
     ``max_lines`` no shard holds more lines, whatever the partition sizes.
     """
-    writer = df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite")
+    writer = df.select(F.col(column).cast("string").alias("value")).write.mode(mode)
     if max_lines:
         writer = writer.option("maxRecordsPerFile", max_lines)
     writer.text(path)
@@ -83,7 +84,8 @@ def _frame(header: Sequence[str], footer: Sequence[str]):
 
 
 def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
-                      footer: Sequence[str] = (), column: str = "value") -> None:
+                      footer: Sequence[str] = (), column: str = "value",
+                      mode: str = "errorifexists") -> None:
     """Write lines in shards that each start with ``header`` and end with ``footer``.
 
     Every shard is framed, empty ones included, and an empty input yields
@@ -92,9 +94,9 @@ def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
     spark = df.sparkSession
     body = df.select(F.col(column).cast("string").alias("value"))
     framed = body.mapInArrow(_frame(header, footer), "value STRING")
-    framed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
-    # An input Spark proves empty is written as one zero-byte shard; it is
-    # replaced by a single frame-only shard.
+    framed.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+    # An input Spark proves empty is written as one zero-byte shard; that
+    # output, written just now, is replaced by a single frame-only shard.
     if not _has_content(spark, path):
         frame = [(line,) for line in [*header, *footer]]
         only_frame = spark.createDataFrame(frame, "value STRING").coalesce(1)
@@ -177,7 +179,8 @@ def _listed_partition_values(spark: SparkSession, path: str, column: str) -> lis
 
 def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[str] = (),
                          footer: Sequence[str] = (), column: str = "value",
-                         declared: DataFrame | None = None) -> None:
+                         declared: DataFrame | None = None,
+                         mode: str = "errorifexists") -> None:
     """Write lines into one folder per value of ``by``, every shard framed.
 
     Rows stay in their partitions: each task sorts its rows by ``by`` and
@@ -197,7 +200,7 @@ def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[
     (
         framed.sortWithinPartitions("key", "ord")
         .select(F.col("key").alias(by), "value")
-        .write.mode("overwrite").option("maxRecordsPerFile", 0)
+        .write.mode(mode).option("maxRecordsPerFile", 0)
         .partitionBy(by).text(path)
     )
     if declared is None:
@@ -240,7 +243,8 @@ def read_framed(spark: SparkSession, path: str, *, header: Sequence[str],
     return parts.select(*keep, F.explode(body).alias("value"), ok.alias("framed"))
 
 
-def write_sidecar(spark: SparkSession, output: str, header: str, signature: str) -> str:
+def write_sidecar(spark: SparkSession, output: str, header: str, signature: str, *,
+                  mode: str = "errorifexists") -> str:
     """Write the three-line closing message to ``<output>.meta``; returns that path.
 
     The message is made inside a task from one seed element and does not
@@ -251,7 +255,7 @@ def write_sidecar(spark: SparkSession, output: str, header: str, signature: str)
     target = output.rstrip("/") + ".meta"
     msg = seed_message(spark, header, signature)
     lines = msg.select(F.explode(F.split("message", "\n")).alias("value"))
-    lines.coalesce(1).write.mode("overwrite").text(target)
+    lines.coalesce(1).write.mode(mode).text(target)
     return target
 
 

@@ -105,8 +105,12 @@ def stream_checked_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_bounded(df: DataFrame, path: str, max_rows: int) -> str:
-    """Write ``df`` as files of at most ``max_rows`` rows each, for bounded micro-batches."""
-    df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path)
+    """Write ``df`` to a new folder as files of at most ``max_rows`` rows each.
+
+    The files feed a file stream in bounded micro-batches; an existing
+    ``path`` is refused.
+    """
+    df.write.mode("errorifexists").option("maxRecordsPerFile", max_rows).parquet(path)
     return path
 
 

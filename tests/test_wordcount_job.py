@@ -65,7 +65,11 @@ def test_plain_cased_and_folded(spark, inputs):
     out = _local(fresh_dir(spark, "job-out"))
     job.main(["--input", f"{inputs}/*.txt", "--output", out])
     assert _counts(spark, out) == dict(_brute(["a.txt", "b.txt"]))
-    job.main(["--input", f"{inputs}/*.txt", "--output", out, "--cased"])
+    # An existing output is refused, and left as it was, unless --overwrite is given.
+    with pytest.raises(Exception, match="already exists"):
+        job.main(["--input", f"{inputs}/*.txt", "--output", out, "--cased"])
+    assert _counts(spark, out) == dict(_brute(["a.txt", "b.txt"]))
+    job.main(["--input", f"{inputs}/*.txt", "--output", out, "--cased", "--overwrite"])
     assert _counts(spark, out) == dict(_brute(["a.txt", "b.txt"], fold=False))
 
 
@@ -75,7 +79,7 @@ def test_rerun_replaces_output(spark, inputs):
     everything = _brute(["a.txt", "b.txt", "sub/c.txt"])
     everything += Counter(w.lower() for w in WORD.findall(FILES["skip.log"]))
     assert _counts(spark, out) == dict(everything)
-    job.wordcount(spark, f"{inputs}/sub/*.txt", out)
+    job.wordcount(spark, f"{inputs}/sub/*.txt", out, overwrite=True)
     assert _counts(spark, out) == dict(_brute(["sub/c.txt"]))
 
 
@@ -93,7 +97,7 @@ def test_framed_layouts(spark, inputs, kind):
     empty = _local(fresh_dir(spark, "job-empty"))
     os.makedirs(empty)
     _write(empty, {"blank.txt": "\n\n"})
-    job.wordcount(spark, f"{empty}/*.txt", out, layout=layout)
+    job.wordcount(spark, f"{empty}/*.txt", out, layout=layout, overwrite=True)
     assert [r[0] for r in spark.read.text(out, wholetext=True).collect()] == \
         ["".join(line + "\n" for line in [*head, *foot])]
 
