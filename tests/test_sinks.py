@@ -144,3 +144,19 @@ def test_framed_by_date_key_adds_only_missing_declared_days(spark):
         shards = _part_bytes(os.path.join(out, folder))
         assert shards and all(s.startswith(head) and s.endswith(tail) and s != head + tail
                               for s in shards)
+
+
+def test_framed_by_key_on_empty_input_frames_each_declared_value(spark):
+    import os
+
+    header, footer = ["head"], sink.footer_lines("sig")
+    df = spark.createDataFrame([("a", "x")], "k STRING, value STRING").limit(0)
+    declared = spark.createDataFrame([("a",), ("b",)], "k STRING")
+    out = fresh_dir(spark, "test-framed-by-empty")
+    sink.write_text_framed_by(df, out, "k", header=header, footer=footer, declared=declared)
+
+    local = out[len("file:"):] if out.startswith("file:") else out
+    assert not [n for n in os.listdir(local) if n.startswith("part-")]
+    for folder in ("k=a", "k=b"):
+        assert _part_bytes(os.path.join(out, folder)) == [b"head\n\nthanks for reading,\nsig\n"]
+    assert sink.read_framed(spark, out, header=header, footer=footer, keep=("k",)).count() == 0
