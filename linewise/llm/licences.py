@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.spans import matches, places
+from linewise.llm.storage import computed
 
 #: Phrases that are labelled wherever their words stand one after another.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -137,10 +138,11 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     base = F.array_sort(F.array_distinct(F.transform("found", lambda m: label[plain(m)])))
     last = F.element_at("found", -1), F.element_at("between", -1)
     some = F.size("found") > 0
-    return rows.select(
-        "row.*", "n_words", F.size("found").cast("bigint").alias("n_base"),
+    return computed(rows.select(
+        "row", "n_words", F.size("found").cast("bigint").alias("n_base"),
         F.when(some, count_words(F.col("between")[0])).cast("bigint").alias("first_word"),
         F.when(some, F.col("n_words") - count_words(last[0]) - count_words(last[1])).cast("bigint").alias("last_word"),
         F.array_join(base, ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, F.coalesce(F.col("signed.labels"), none))), ",").alias("labels"),
-        F.greatest(F.when(some, 0.6).otherwise(0.0), F.coalesce("signed.score", F.lit(0.0))).alias("score"))
+        F.greatest(F.when(some, 0.6).otherwise(0.0), F.coalesce("signed.score", F.lit(0.0))).alias("score"))).select(
+        "row.*", *new)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.spans import matches, places
+from linewise.llm.storage import computed
 
 
 class Kind(NamedTuple):
@@ -106,7 +107,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
     text = F.coalesce(docs[text_col], F.lit(""))
     found = docs.select(row, text.alias("text"), *[matches(text, F.lit(k.pattern)).alias(k.name) for k in KINDS])
     spans = [_scored(rank, kind, min_score) for rank, kind in enumerate(KINDS)]
-    return found.select("row", F.array_sort(F.concat(*spans)).alias("spans")).select("row.*", "spans")
+    return computed(found.select("row", F.array_sort(F.concat(*spans)).alias("spans"))).select("row.*", "spans")
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float = 0.6) -> DataFrame:

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.llm.storage import computed
+
 WORD = r"[^\x20\x09-\x0D]++"
 #: Statistics that rules may test, as shares so that length alone decides nothing.
 MEASURES = {
@@ -85,7 +87,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
                           lambda s, x: F.struct(x.alias("last"), (s["sum"] + F.least(F.lit(3), x - s["last"])).alias("sum")),
                           lambda s: s["sum"])
     rows = rows.withColumn("n_repeat_words", covered).select("row.*", *[F.col(c).cast("bigint").alias(c) for c in counts])
-    return rows.select("*", *[F.coalesce(F.try_divide(*[F.col(x) for x in m.split(" / ")]), F.lit(0.0)).alias(name)
+    return computed(rows).select("*", *[F.coalesce(F.try_divide(*[F.col(x) for x in m.split(" / ")]), F.lit(0.0)).alias(name)
                               for name, m in MEASURES.items()])
 
 

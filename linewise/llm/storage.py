@@ -18,6 +18,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` as it is, with its columns worked out once a row.
+
+    Spark otherwise moves later filters on a column below the steps that make
+    it and repeats them inside the filter, even once per array element.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def text_keys(text: str | Column) -> list[Column]:
     """Two hashes, ``key1`` and ``key2``, that stand for a whole text; null counts as ''."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
