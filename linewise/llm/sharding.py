@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from linewise.session import fresh_dir
 
+#: Up to so many buckets their offsets are sent to every task, about 20 MB.
+BROADCAST_BUCKETS = 1_000_000
+
 
 def shard_of(key: Column, shards: int) -> Column:
     """The shard of a key among ``shards``; a null key has one too."""
@@ -55,5 +58,7 @@ def shuffle_into_shards(docs: DataFrame, key_col: str = "doc_id", size: Column |
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    if buckets * shards <= BROADCAST_BUCKETS:  # a row each; beyond it Spark shuffles both sides
+        offsets = F.broadcast(offsets)
     return written.join(offsets, ["shard", "bucket"]).select(
         "row", "shard", (F.col("first") + F.col("place")).alias("slot"))
