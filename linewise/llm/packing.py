@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linewise.llm.bpe import slices
 
-#: Remembered words per worker; the memory is emptied when it is full.
+#: Words a worker remembers before it starts anew; the last lot stays at hand.
 CACHE_WORDS = 400_000
 Piece = tuple[int, int, int]  # document's number in the buffer, first token, tokens
 
@@ -49,6 +49,7 @@ class WordTokenizer:
         self.ends_word = np.zeros(tokens[-1][1] + 1, bool)
         self.ends_word[[i for t, i in tokens if t.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -65,8 +66,11 @@ class WordTokenizer:
             else:  # a letter whose lower case holds a mark makes two words of one
                 self.known.update(zip(ws, self._encode(ws)))
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember words not seen before; marks after a last letter are words of their own."""
+    def _learn(self, words: set[str]) -> None:
+        """Remember words not seen lately; marks after a last letter are words of their own."""
+        seen = {w: self.older[w] for w in words if w in self.older}
+        self.known.update(seen)
+        words = [w for w in words if w not in seen]
         marks = {w: m for w in words if (m := w.rstrip(".,;:!?")) != w and m[-1:].isalpha()}
         parts = dict.fromkeys([*marks.values(), *(w[len(m):] for w, m in marks.items()),
                                *(w for w in words if w not in marks)])
@@ -79,12 +83,16 @@ class WordTokenizer:
     def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit arrays."""
         if len(self.known) > CACHE_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         words = [None if any(s in t for s in self.whole) else t.split() for t in texts]
-        self._learn(list({w for ws in words if ws for w in ws if w not in self.known}))
-        for text, ws in zip(texts, words):
-            data = self._encode([text])[0] if ws is None else b"".join(map(self.known.__getitem__, ws))
-            yield np.frombuffer(data, "<u4")
+        found = [ws and list(map(self.known.get, ws)) for ws in words]
+        missing = [(i, k) for i, ids in enumerate(found) if ids and None in ids
+                   for k, x in enumerate(ids) if x is None]
+        self._learn({words[i][k] for i, k in missing})
+        for i, k in missing:
+            found[i][k] = self.known[words[i][k]]
+        for text, ids in zip(texts, found):
+            yield np.frombuffer(self._encode([text])[0] if ids is None else b"".join(ids), "<u4")
 
 
 def fill_sequences(pieces: list[Piece], length: int, last: bool,
