@@ -36,7 +36,7 @@ TEXTS = [
     "1.2.3.4.5.6.7.8 256.1.1.1 0001.002.03.255 1.2.3 99999999999.1.1.1",
     "card 4111 1111 1111 1111, 4111-1111-1111-1112 3782 822463 10005 0000000000000000",
     "+1 (555) 010-9999 x +49 30 1234567890123 +44.20.7946.0958) ++33 1 23 45 67 89 +1-2", "é😀 +1 555 010 9999 😀 x@é.com x@y.zé",
-    "a" * 50_000 + "@" + "1" * 50_000 + " " + "a.b@c" + ".d" * 20_000, "8" * 30_000 + "." * 5 + "+1" * 3_000,
+    "a" * 2_000 + "@" + "1" * 2_000 + " " + "a.b@c" + ".d" * 900, "8" * 3_000 + "." * 5 + "+1" * 900,
     "bank account DE89 3704 0044 0532 0130 00 and GB82WEST12345698765432 not DE88370400440532013000",
     "my social security number is 123-45-6789", "part 123-45-6789 of a list", " ".join(["a@b.cc 10.0.0.1"] * 300),
 ]
@@ -65,3 +65,9 @@ def test_masking_replaces_each_place_once(spark):
         (1, "mail é <EMAIL> or <PHONE>.", "x"), (2, None, "y"), (3, "plain", None), (3, "plain", None),
         (4, "<CARD>", "z")], key=str)
     assert mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_very_long_runs(spark):
+    text = "a" * 300_000 + "@" + "1" * 300_000 + " a@b" + ".d" * 100_000
+    found = find_personal_data(spark.createDataFrame([(text,)], "text string").repartition(1)).first().spans
+    assert [(s.kind, s.start, s.end) for s in found] == [("email", 600_002, 800_005)]
