@@ -30,10 +30,19 @@ log = logging.getLogger("linewise.batching")
 Hook = Callable[..., Any]
 
 
+#: Values in one log entry; a longer buffer fills several.
+LOGGED_VALUES = 10_000
+
+
 def _log_buffer(kind: str) -> Hook:
     def finish(buffer: list, context: dict) -> None:
-        log.info("%s partition=%s batch=%s size=%d", kind, context.get("partition"),
-                 context.get("batch"), len(buffer))
+        # A Python worker has no logging set up and would drop entries below warnings.
+        log.setLevel(logging.INFO)
+        if not log.hasHandlers():
+            log.addHandler(logging.StreamHandler())
+        for start in range(0, len(buffer), LOGGED_VALUES):
+            log.info("%s partition=%s batch=%s values=%s", kind, context.get("partition"),
+                     context.get("batch"), buffer[start : start + LOGGED_VALUES])
     return finish
 
 
@@ -48,7 +57,7 @@ def process_bundles(
 
     For every Arrow batch a fresh buffer opens (``start_bundle(context)``),
     collects the batch's values and is handed to ``finish_bundle(buffer,
-    context)`` when the batch ends; the default logs its size.  The buffer
+    context)`` when the batch ends; the default logs its values.  The buffer
     is never emitted.  ``context`` holds the partition id and batch number.
     """
     finish = finish_bundle or _log_buffer("bundle")
@@ -82,7 +91,7 @@ def process_with_lifecycle(
     ``setup(context)`` runs once before the instance's first row and
     ``teardown(buffer, context)`` once after its last, also when processing
     fails; the buffer holds every ``value`` the instance saw and is never
-    emitted.  The default teardown logs the buffer size.  A lost executor
+    emitted.  The default teardown logs the buffer.  A lost executor
     skips teardown, and a retried task runs both hooks again.
     """
     end = teardown or _log_buffer("instance")
@@ -150,7 +159,6 @@ def number_within(
     *,
     partitions: int | None = None,
     name: str = "rn",
-    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``name``: 0-based consecutive row numbers within ``keys`` in ``order``.
 
@@ -158,10 +166,9 @@ def number_within(
     which would put a hot key into one task, the rows are range-partitioned
     on ``keys + order`` (a hot key spans many partitions), numbered inside
     each partition, and shifted by the row counts of the same key in earlier
-    partitions.  Those counts form a small table of at most
-    ``partitions + distinct keys`` rows, broadcast when it has at most
-    ``broadcast_rows`` rows.  The numbered rows and the counts are
-    checkpointed to the shared folder (pass only the columns needed).
+    partitions.  Those counts have at most ``partitions + distinct keys``
+    rows.  Rows with a null key are numbered like any other.  The numbered
+    rows are checkpointed to the shared folder (pass only the columns needed).
     """
     spark = df.sparkSession
     shared_root(spark)
@@ -184,15 +191,16 @@ def number_within(
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
         "_pid", *keys, "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset")
-    ).checkpoint(eager=True)
-    # The offsets are broadcast only under a counted bound; beyond it the
-    # join shuffles both sides by (partition, key).
-    if blocks.count() <= broadcast_rows:
-        blocks = F.broadcast(blocks)
+    )
+    at = blocks.select(F.col("_pid").alias("_at"), *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                       "_first", "_offset")
+    same = F.col("_pid") == F.col("_at")
+    for i, k in enumerate(keys):
+        same = same & ranged[k].eqNullSafe(F.col(f"_key{i}"))
     return (
-        ranged.join(blocks, ["_pid", *keys])
+        ranged.join(at, same)
         .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first"))
-        .drop("_pid", "_idx", "_first", "_offset")
+        .select(*df.columns, name)
     )
 
 

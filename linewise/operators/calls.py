@@ -13,6 +13,7 @@ instead of calling the service again for each action.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -20,13 +21,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK = "ok"
 HTTP_ERROR = "http_error"
 TIMEOUT = "timeout"
+CLIENT_ERROR = "client_error"
 
 
 class CallTimeout(Exception):
@@ -85,6 +87,8 @@ def call_with_retries(client: Client, request: Any, policy: RetryPolicy) -> Call
             status, body = reply.status, reply.body
         except CallTimeout:
             status, body = None, None
+        except Exception as err:  # such as a malformed address: trying again wouldn't help
+            return CallResult(attempt, None, f"{type(err).__name__}: {err}", CLIENT_ERROR)
         if not policy.retryable(status):
             break
     return CallResult(attempt, status, body, outcome_of(status))
@@ -103,14 +107,25 @@ class HttpClient:
     def get(self, request: Any, timeout_s: float, attempt: int) -> Reply:
         req = urllib.request.Request(str(request), headers=self.headers, method="GET")
         try:
-            with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-                return Reply(resp.status, resp.read().decode("utf-8", "replace"))
-        except urllib.error.HTTPError as err:
-            return Reply(err.code, err.read().decode("utf-8", "replace"))
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
+            try:
+                answer = urllib.request.urlopen(req, timeout=timeout_s)
+            except urllib.error.HTTPError as err:
+                answer = err
+            with answer:
+                return Reply(answer.status, answer.read().decode("utf-8", "replace"))
+        except http.client.InvalidURL:
+            raise
+        except (http.client.HTTPException, OSError) as err:  # no answer, or one cut short
             raise CallTimeout(str(err)) from err
 
 
+def with_parameters(address: str, **parameters: str | Column) -> Column:
+    """A request URL per row: ``address`` with each column, encoded, as a query parameter."""
+    pairs = [F.concat(F.lit(name + "="), F.url_encode(F.col(c) if isinstance(c, str) else c))
+             for name, c in parameters.items()]
+    return F.concat_ws("?", F.lit(address), F.concat_ws("&", *pairs))
+
+
 RESULT_DDL = "attempts INT, status INT, body STRING, outcome STRING"
 
 
@@ -129,7 +144,8 @@ def call_per_row(
     struct that arrives as a dict).  ``outcome`` is 'ok' for a final 2xx,
     'http_error' for another final status and 'timeout' when the last
     attempt got no answer; ``status`` and ``body`` are those of the last
-    attempt, null after a timeout.
+    attempt, null after a timeout.  A request that the client can't make is
+    'client_error', with the reason as ``body``.
     """
     if concurrency < 1:
         raise ValueError("concurrency must be positive")
@@ -137,35 +153,19 @@ def call_per_row(
     keep_fields = [f.simpleString() for f in staged.schema.fields if f.name in keep]
     schema = ", ".join(keep_fields + [RESULT_DDL])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for pdf in batches:
-                reqs = [_plain(r) for r in pdf["_request"]]
-                results = list(pool.map(lambda r: call_with_retries(client, r, policy), reqs))
-                out = pdf[list(keep)].copy()
-                out["attempts"] = pd.array([r.attempts for r in results], dtype="Int32")
-                out["status"] = pd.array([r.status for r in results], dtype="Int32")
-                out["body"] = [r.body for r in results]
-                out["outcome"] = [r.outcome for r in results]
-                yield out
-
-    return staged.mapInPandas(run, schema)
-
-
-def _plain(value: Any) -> Any:
-    """Plain Python values: struct values arrive as dicts or Rows, arrays as numpy arrays."""
-    if hasattr(value, "asDict"):
-        value = value.asDict(recursive=True)
-    if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return [_plain(v) for v in value.tolist()] if getattr(value, "ndim", 0) else value.tolist()
-    if isinstance(value, (list, tuple)):
-        return [_plain(v) for v in value]
-    if isinstance(value, float) and value != value:
-        return None
-    return value
+            for batch in batches:
+                requests = batch.column("_request").to_pylist()
+                results = list(pool.map(lambda r: call_with_retries(client, r, policy), requests))
+                columns = {name: batch.column(name) for name in keep}
+                for name, kind in (("attempts", pa.int32()), ("status", pa.int32()), ("body", pa.string()),
+                                   ("outcome", pa.string())):
+                    columns[name] = pa.array([getattr(r, name) for r in results], kind)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return staged.mapInArrow(run, schema)
 
 
 def outcome_counts(results: DataFrame) -> DataFrame:

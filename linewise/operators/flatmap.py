@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 RowFn = Callable[..., Iterable[Sequence[Any]] | None]
 
@@ -26,26 +27,24 @@ def flat_map_rows(df: DataFrame, fn: RowFn, schema: str, *, inputs: Sequence[str
     ``schema`` is the DDL of the whole output, kept columns first.
     """
     cols = list(dict.fromkeys([*keep, *inputs]))
-    names = T.StructType.fromDDL(schema).names
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out: list[tuple] = []
-            kept = pdf[list(keep)].itertuples(index=False, name=None)
-            args = pdf[list(inputs)].itertuples(index=False, name=None)
-            for k, a in zip(kept, args):
-                produced = fn(*(None if _is_missing(v) else v for v in a))
-                if produced is None:
-                    continue
-                for item in produced:
-                    out.append((*k, *item))
-            yield pd.DataFrame(out, columns=names)
-
-    return df.select(*cols).mapInPandas(run, schema)
-
-
-def _is_missing(value: Any) -> bool:
-    return value is None or (isinstance(value, float) and value != value)
+    made = T.StructType.fromDDL(schema).fields
+    types = [to_arrow_type(f.dataType) for f in made[len(keep):]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[int] = []
+            out: list[Sequence[Any]] = []
+            args = zip(*[batch.column(c).to_pylist() for c in inputs]) if inputs else ((),) * len(batch)
+            for row, values in enumerate(args):
+                items = list(fn(*values) or ())
+                rows += [row] * len(items)
+                out += items
+            # Kept columns never leave Arrow, so a nullable integer stays one.
+            kept = [batch.column(c).take(pa.array(rows, pa.int64())) for c in keep]
+            new = [pa.array([item[i] for item in out], t) for i, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([*kept, *new], names=[f.name for f in made])
+
+    return df.select(*cols).mapInArrow(run, schema)
 
 
 def tab_fields(line: str | None) -> Iterator[tuple[int, str]]:

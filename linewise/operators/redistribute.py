@@ -18,21 +18,16 @@ def reshuffle(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions)
 
 
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows only when ``df`` has fewer partitions than cores.
-
-    A small input stored as one row group reads into one task, and so would
-    everything up to the first exchange (tokenizing, partial aggregation).
-    A large input read from many files or row groups already has at least
-    ``min_partitions`` (default: the cluster's default parallelism) and
-    passes through without an extra shuffle of the raw rows.  Meant for
-    scans: the partition count is read from the planned input splits.  A
-    streaming DataFrame passes through unchanged (its micro-batches are
-    split by the files they hold).
+#: Session setting: spread table scans over so many partitions before working on their rows.
+SCAN_PARTITIONS = "linewise.scan.partitions"
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the partitions that the session setting SCAN_PARTITIONS names.
+
+    Useful for a table stored as one row group, which otherwise reads into one
+    task.  Unset, the default, leaves the scan as Spark split it, since on a
+    well split table this would shuffle all raw rows for nothing.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return reshuffle(df, int(wanted)) if wanted else df

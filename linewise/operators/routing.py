@@ -119,6 +119,15 @@ def consume_each(outs: Mapping[str, DataFrame], log: Column,
     return result
 
 
+#: Characters that Spark writes as %XX in the folder names of a partitioned table.
+ESCAPED = frozenset("\"#%'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32))))
+
+
+def tag_folder(path: str, tag: str, name: str) -> str:
+    """The folder below ``path`` that holds the rows whose ``tag`` is ``name``."""
+    return f"{path}/{tag}=" + "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in name)
+
+
 def write_by_tag(tagged: DataFrame, declared: Sequence[str], path: str,
                  tag: str = "tag", fmt: str = "parquet", *,
                  mode: str = "errorifexists") -> dict[str, str]:
@@ -131,7 +140,7 @@ def write_by_tag(tagged: DataFrame, declared: Sequence[str], path: str,
     """
     tagged.write.mode(mode).partitionBy(tag).format(fmt).save(path)
     spark = tagged.sparkSession
-    folders = {name: f"{path}/{tag}={name}" for name in declared}
+    folders = {name: tag_folder(path, tag, name) for name in declared}
     body = tagged.drop(tag)
     for name, folder in folders.items():
         if not _has_data_files(spark, folder):

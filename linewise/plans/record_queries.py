@@ -16,7 +16,7 @@ from linewise.operators import batching, merge, records, routing
 from linewise.operators.flatmap import flat_map_rows as run_flat_map
 from linewise.operators.flatmap import tab_fields
 from linewise.operators.redistribute import reshuffle as spread
-from linewise.operators.redistribute import spread_if_narrow
+from linewise.operators.redistribute import spread_scan
 from linewise.plans import defaults
 from linewise.session import fresh_dir
 from linewise.sources.collections import create_range as make_range
@@ -68,7 +68,7 @@ def reshuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-blank TAB-separated field of every text line."""
-    lines = spread_if_narrow(read_table(spark, tables_dir, "text_lines"))
+    lines = spread_scan(read_table(spark, tables_dir, "text_lines"))
     return run_flat_map(
         lines, tab_fields, "file_id BIGINT, line_no BIGINT, idx INT, field STRING",
         inputs=["line"], keep=["file_id", "line_no"],
@@ -217,7 +217,8 @@ def bundle_buffer_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lifecycle_buffers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements passed through while each function instance buffers until teardown."""
     el = _elements(spark, tables_dir)
-    return batching.process_with_lifecycle(el, value="element_id")
+    return batching.process_with_lifecycle(el.withColumn("_v", F.coalesce(
+        F.col("value_int").cast("string"), F.col("value_str"))), value="_v").drop("_v")
 
 
 # Expected results as DuckDB SQL for the queries above, over views named after the

@@ -19,13 +19,13 @@ from linewise.session import fresh_dir
 from linewise.sinks import text as text_sink
 from linewise.sinks.text import footer_lines, read_framed
 from linewise.sources.collections import seed_message
-from linewise.operators.redistribute import spread_if_narrow
+from linewise.operators.redistribute import spread_scan
 from linewise.sources.tables import read_table
 from linewise.plans.wordcount import Layout, SIDECAR, read_counts, write_counts
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, tables_dir, "text_lines"))
+    return spread_scan(read_table(spark, tables_dir, "text_lines"))
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:

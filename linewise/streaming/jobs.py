@@ -75,7 +75,7 @@ def start_line_counts(lines: DataFrame, table: SnapshotTable, line: str = "line"
     """Running ``lines`` and ``tokens`` per file."""
     per_file = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.coalesce(F.size(tokens(line)), F.lit(0))).cast("bigint").alias("tokens"),
+        F.sum(F.size(F.coalesce(tokens(line), F.array().cast("array<string>")))).cast("bigint").alias("tokens"),
     )
     return _snapshot_writer(per_file, table)
 
@@ -154,7 +154,7 @@ def read_tag_folders(spark: SparkSession, path: str, declared: Sequence[str],
     jvm = spark.sparkContext._jvm
     parts = []
     for name in declared:
-        folder = f"{path}/{tag}={name}"
+        folder = routing.tag_folder(path, tag, name)
         p = jvm.org.apache.hadoop.fs.Path(folder)
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         df = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

@@ -75,7 +75,7 @@ def stream_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = _stream(spark, tables_dir, "element_feed")
     jobs.run_until_done(jobs.start_routed(feed, f"{work}/out", ["record_id", "value_int"]),
                         f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("tag", "record_id", "value_int")
+    return spark.read.schema("record_id BIGINT, value_int BIGINT, tag STRING").parquet(f"{work}/out").select("tag", "record_id", "value_int")
 
 
 def stream_route_write(spark: SparkSession, tables_dir: str) -> DataFrame:

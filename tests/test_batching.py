@@ -39,10 +39,10 @@ def test_number_within_hot_key(spark):
     assert got == _brute_numbers(rows)
 
 
-def test_number_within_without_broadcast(spark):
+def test_number_within_small_partitions(spark):
     rows, df = _elements(spark)
     numbered = batching.number_within(df, ["collection"], ["position", "element_id"],
-                                      partitions=7, broadcast_rows=0)
+                                      partitions=7)
     got = {r["element_id"]: (r["collection"], r["rn"], r["value_int"]) for r in numbered.collect()}
     assert got == _brute_numbers(rows)
 

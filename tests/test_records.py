@@ -150,17 +150,17 @@ def test_from_values_keeps_each_type(spark):
     raise AssertionError("a float was accepted")
 
 
-def test_spread_if_narrow(spark, small_dir):
-    import os
+def test_scans_are_spread_only_when_the_session_asks(spark):
+    from linewise.operators.redistribute import SCAN_PARTITIONS, spread_scan
 
-    from linewise.operators.redistribute import spread_if_narrow
-
-    narrow = spark.range(0, 100, 1, 1)
-    assert spread_if_narrow(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(0, 100, 1, 6)
-    assert spread_if_narrow(wide, 4) is wide
-    stream = spark.readStream.schema("element_id BIGINT").parquet(os.path.join(small_dir, "elements.parquet")[:-1] + "[t]")
-    assert spread_if_narrow(stream, 4) is stream
+    one = spark.range(0, 100, 1, 1)
+    assert spread_scan(one) is one
+    spark.conf.set(SCAN_PARTITIONS, "4")
+    try:
+        sizes = spread_scan(one).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset(SCAN_PARTITIONS)
+    assert sizes == [25] * 4
 
 
 def test_audited_pass_through_is_observed(spark):
