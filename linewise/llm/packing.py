@@ -14,6 +14,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ Piece = tuple[int, int, int]  # document's number in the buffer, first token, to
 class WordTokenizer:
     """A ``tokenizers`` vocabulary that drops white space, remembering each word's ids.
 
-    White space always ends a token there, so words are encoded one by one.
+    White space always ends a token there and case is ignored, so words are
+    encoded one by one, in lower case.
     Texts with a special token's string, or with control characters that not
     every library takes for white space, are encoded whole.
     """
@@ -71,11 +73,13 @@ class WordTokenizer:
         seen = {w: self.older[w] for w in words if w in self.older}
         self.known.update(seen)
         words = [w for w in words if w not in seen]
-        marks = {w: m for w in words if (m := w.rstrip(".,;:!?")) != w and m[-1:].isalpha()}
+        marks = {w: m for w in words if (m := w.rstrip(punctuation)) != w and m[-1:].isalpha()}
         parts = dict.fromkeys([*marks.values(), *(w[len(m):] for w, m in marks.items()),
                                *(w for w in words if w not in marks)])
         new = [p for p in parts if p not in self.known]
-        self._learn_letters([p for p in new if p.isalpha()])
+        letters = {p: p.lower() if p.isascii() else p for p in new if p.isalpha()}  # ids ignore case
+        self._learn_letters([p for p in dict.fromkeys(letters.values()) if p not in self.known])
+        self.known.update((p, self.known[low]) for p, low in letters.items())
         others = [p for p in new if not p.isalpha()]
         self.known.update(zip(others, self._encode(others)))
         self.known.update((w, self.known[m] + self.known[w[len(m):]]) for w, m in marks.items())
