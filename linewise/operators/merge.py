@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.values import BIGINT, STRING, audit_line, value_text, value_type
@@ -72,18 +72,14 @@ def audit(records: DataFrame, id_col: str = "element_id") -> DataFrame:
     return records.select(id_col, audit_line(value_text(), value_type()).alias("log"))
 
 
-def audited(records: DataFrame, id_col: str = "element_id",
-            observation: Observation | None = None) -> tuple[DataFrame, DataFrame]:
-    """Pass ``records`` through unchanged and return the audit rows beside them.
+def audited(records: DataFrame, path: str, id_col: str = "element_id") -> tuple[DataFrame, DataFrame]:
+    """Pass ``records`` on to a new table at ``path``, unchanged, and audit what was passed.
 
-    With an ``observation``, the pass-through side reports its row count as
-    ``rows`` once an action has run on it, without another pass; it equals
-    the number of audit rows.
+    Returns the passed records and their audit rows, one each.
     """
-    passed = records
-    if observation is not None:
-        passed = records.observe(observation, F.count(F.lit(1)).alias("rows"))
-    return passed, audit(records, id_col)
+    records.write.parquet(path)
+    passed = records.sparkSession.read.schema(records.schema).parquet(path)
+    return passed, audit(passed, id_col)
 
 
 def merge_logged(inputs: Sequence[DataFrame], id_col: str = "element_id",

@@ -8,14 +8,19 @@ grouping key.
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import is_blank, strip_final_cr, strip_leading_bom
 
+CLEAN, QUARANTINE = "clean", "quarantine"
+CHECKED_SCHEMAS = {
+    CLEAN: "file_id BIGINT, line_no BIGINT, value STRING, path STRING",
+    QUARANTINE: "file_id BIGINT, line_no BIGINT, line STRING, reason STRING",
+}
+
 
 def line_counts_per_file(lines: DataFrame, line: str = "line") -> DataFrame:
     """Per file: ``lines, null_lines, blank_lines, repeated_rows, max_chars``.
@@ -35,33 +40,25 @@ def line_counts_per_file(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-@dataclass
-class CheckedLoad:
-    """Distinct input rows, each with a null ``reason`` (accepted) or why not."""
-
-    marked: DataFrame
-
-    @property
-    def clean(self) -> DataFrame:
-        return clean_rows(self.marked)
-
-    @property
-    def quarantine(self) -> DataFrame:
-        return quarantine_rows(self.marked)
+def clean_value(line: str = "line", line_no: str = "line_no") -> Column:
+    """The stored value of an accepted line: one trailing CR and line 1's BOM removed."""
+    value = strip_final_cr(line)
+    return F.when(F.col(line_no) == 1, strip_leading_bom(value)).otherwise(value).cast("string")
 
 
 def check_text_lines(lines: DataFrame, files: DataFrame, *,
-                     always_known: tuple[int, ...] = ()) -> CheckedLoad:
-    """Validate raw lines into clean rows and quarantined rows with reasons.
+                     always_known: tuple[int, ...] = ()) -> DataFrame:
+    """Every distinct line with its ``status``, 'clean' or 'quarantine'.
 
-    A row passes when its file is known (listed in ``files`` or in
-    ``always_known``) and its line is not null; failing rows get reason
+    A line is clean when its file is known (listed in ``files`` or in
+    ``always_known``) and it is not null; others get the reason
     'unknown_file' or 'null_line'.  Copies of a row are dropped first, so
-    accepted plus quarantined rows equal the distinct input rows.
+    clean plus quarantined rows equal the distinct input rows.  Clean rows
+    carry ``value`` and ``path``, quarantined ones ``line`` and ``reason``;
+    the other columns are null.
     """
     distinct = lines.dropDuplicates(["file_id", "line_no"])
     known = files.select("file_id", "path", F.lit(True).alias("_known"))
-    joined = distinct.join(known, "file_id", "left")
     is_known = F.col("_known").isNotNull()
     if always_known:
         is_known = is_known | F.col("file_id").isin(list(always_known))
@@ -69,43 +66,22 @@ def check_text_lines(lines: DataFrame, files: DataFrame, *,
         F.when(~is_known, F.lit("unknown_file"))
         .when(F.col("line").isNull(), F.lit("null_line"))
     )
-    return CheckedLoad(marked=joined.withColumn("reason", reason).drop("_known"))
-
-
-def clean_rows(marked: DataFrame) -> DataFrame:
-    """Accepted rows in the clean schema ``file_id, line_no, value, path``.
-
-    The value loses one trailing CR and, on line 1, a leading U+FEFF; an
-    inner lone CR stays.
-    """
-    return marked.filter(F.col("reason").isNull()).select(
+    accepted = F.col("reason").isNull()
+    return distinct.join(known, "file_id", "left").withColumn("reason", reason).select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("bigint").alias("line_no"),
-        clean_value().alias("value"),
-        F.col("path").cast("string").alias("path"),
+        F.when(accepted, clean_value()).alias("value"),
+        F.when(accepted, F.col("path")).alias("path"),
+        F.when(~accepted, F.col("line")).alias("line"),
+        "reason",
+        F.when(accepted, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("status"),
     )
 
 
-def clean_value(line: str = "line", line_no: str = "line_no") -> Column:
-    """The stored value of an accepted line: one trailing CR and line 1's BOM removed."""
-    value = strip_final_cr(line)
-    return F.when(F.col(line_no) == 1, strip_leading_bom(value)).otherwise(value).cast("string")
-
-
-def quarantine_rows(marked: DataFrame) -> DataFrame:
-    """Rejected rows: ``file_id, line_no, line, reason``."""
-    return marked.filter(F.col("reason").isNotNull()).select(
-        "file_id", "line_no", "line", "reason"
-    )
-
-CLEAN_SCHEMA = "file_id BIGINT, line_no BIGINT, value STRING, path STRING"
-QUARANTINE_SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING, reason STRING"
-
-log = logging.getLogger("linewise.load")
-
-
 @dataclass(frozen=True)
 class LoadReport:
+    """Rows read, copies included, and distinct rows accepted and quarantined."""
+
     read: int
     accepted: int
     quarantined: int
@@ -114,34 +90,34 @@ class LoadReport:
 def write_checked(lines: DataFrame, files: DataFrame, folder: str, *,
                   always_known: tuple[int, ...] = (),
                   mode: str = "errorifexists") -> LoadReport:
-    """Check ``lines``, write ``clean`` and ``quarantine`` under ``folder``.
+    """Check ``lines`` and write them to ``<folder>/lines``, the counts to ``<folder>/report``.
 
-    The checked rows are persisted (memory, then disk) so that both writes
-    share one scan and one de-duplicating shuffle; lost cached blocks are
-    recomputed from the input.  Counts come from metrics observed during the
-    writes, without another pass.
+    One partitioned write holds the clean and the quarantined rows
+    (``read_checked`` reads either); the counts are observed during it.
     """
-    from pyspark import StorageLevel
-    from pyspark.sql import Observation
-
-    read_obs = Observation("read")
-    observed = lines.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    result = check_text_lines(observed, files, always_known=always_known)
-    marked = result.marked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean_obs, quarantine_obs = Observation("clean"), Observation("quarantine")
-        clean = clean_rows(marked).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-        quarantine = quarantine_rows(marked).observe(
-            quarantine_obs, F.count(F.lit(1)).alias("rows"))
-        clean.write.mode(mode).parquet(f"{folder}/clean")
-        quarantine.write.mode(mode).parquet(f"{folder}/quarantine")
-        return LoadReport(read=int(read_obs.get["rows"]),
-                          accepted=int(clean_obs.get["rows"]),
-                          quarantined=int(quarantine_obs.get["rows"]))
-    finally:
-        marked.unpersist()
-
-
-def log_report(report: LoadReport) -> None:
-    log.info("lines read (distinct) %d, accepted %d, quarantined %d",
-             report.read, report.accepted, report.quarantined)
+    read, checked = Observation("lines read"), Observation("lines checked")
+    rows = check_text_lines(lines.observe(read, F.count(F.lit(1)).alias("n")), files,
+                            always_known=always_known)
+    clean = F.col("status") == CLEAN
+    rows.observe(checked, F.count(F.when(clean, 1)).alias("accepted"),
+                 F.count(F.when(~clean, 1)).alias("quarantined")
+                 ).write.mode(mode).partitionBy("status").parquet(f"{folder}/lines")
+    report = LoadReport(read.get.get("n", 0), checked.get.get("accepted", 0),
+                        checked.get.get("quarantined", 0))
+    table = lines.sparkSession.createDataFrame(
+        [astuple(report)], "read BIGINT, accepted BIGINT, quarantined BIGINT")
+    table.coalesce(1).write.mode(mode).parquet(f"{folder}/report")
+    return report
+
+
+def read_checked(spark: SparkSession, path: str, part: str = CLEAN) -> DataFrame:
+    """The ``clean`` or ``quarantine`` rows that a checked load has written to ``path``."""
+    if part not in CHECKED_SCHEMAS:
+        raise ValueError(f"part must be 'clean' or 'quarantine', not {part!r}")
+    schema = CHECKED_SCHEMAS[part]
+    folder = f"{path}/status={part}"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

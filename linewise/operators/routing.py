@@ -8,8 +8,9 @@ once for all outputs.  A null predicate counts as no match.
 
 Each declared tag is an output even when nothing reaches it: ``outputs``
 returns one filtered view per declared tag, in declaration order, and
-``write_by_tag`` writes an empty, readable folder for a tag with no rows.
-``consume_each`` gives every output its own consumer of its log lines.
+``write_by_tag`` writes an empty, readable folder for a tag with no rows;
+``deliver`` reads all of them back.  ``consume_each`` hands every output's log
+lines to its consumer.
 Parity uses ``pmod``, so -3 is odd and -4 even, as in mathematics.
 """
 
@@ -87,36 +88,35 @@ def log_consumer(tag: str, lines: list, context: dict) -> None:
         log.debug("output %s: %s", tag, line)
 
 
-def consume_each(outs: Mapping[str, DataFrame], log: Column,
-                 consumer: Consumer | None = None, name: str = "log") -> dict[str, DataFrame]:
-    """Give every output its own consumer; rows pass through with ``name`` added.
+def consume_each(tagged: DataFrame, log: Column, consumer: Consumer | None = None,
+                 name: str = "log", tag: str = "tag") -> DataFrame:
+    """Hand each output's log lines to its consumer; rows pass through with ``name`` added.
 
-    For each output a pass-through step runs inside the tasks over Arrow
-    batches: it hands the batch's rendered ``log`` lines to
-    ``consumer(tag, lines, context)`` (default ``log_consumer``, on the
-    executor's logger) and yields the rows unchanged.  The step is opaque
-    to the optimizer, so the log lines are computed and consumed even when
-    a later projection drops ``name``.  A retried task consumes its rows
-    again.
+    One step inside the tasks serves all outputs: for every tag in a batch
+    of routed rows it calls ``consumer(tag, lines, context)`` (default
+    ``log_consumer``, on the executor's logger) with the rendered ``log``
+    lines of that tag.  The step is opaque to the optimizer, so the lines
+    are consumed even when a later projection drops ``name``.  A retried
+    task consumes its rows again.
     """
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     use = consumer or log_consumer
-    result: dict[str, DataFrame] = {}
-    for tag, df in outs.items():
-        rendered = df.withColumn(name, log)
+    rendered = tagged.withColumn(name, log)
 
-        def run(batches: Iterator[pa.RecordBatch], tag: str = tag) -> Iterator[pa.RecordBatch]:
-            from pyspark import TaskContext
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
 
-            ctx = TaskContext.get()
-            context = {"partition": ctx.partitionId() if ctx else -1}
-            for batch in batches:
-                use(tag, batch.column(name).to_pylist(), context)
-                yield batch
+        ctx = TaskContext.get()
+        context = {"partition": ctx.partitionId() if ctx else -1}
+        for batch in batches:
+            tags, lines = batch.column(tag), batch.column(name)
+            for own in pc.unique(tags.drop_null()).to_pylist():
+                use(own, lines.filter(pc.equal(tags, own)).to_pylist(), context)
+            yield batch
 
-        result[tag] = rendered.mapInArrow(run, rendered.schema)
-    return result
+    return rendered.mapInArrow(run, rendered.schema)
 
 
 #: Characters that Spark writes as %XX in the folder names of a partitioned table.
@@ -148,6 +148,19 @@ def write_by_tag(tagged: DataFrame, declared: Sequence[str], path: str,
     return folders
 
 
+def deliver(tagged: DataFrame, declared: Sequence[str], path: str,
+            tag: str = "tag") -> dict[str, DataFrame]:
+    """Every declared output as a table below ``path``, written in one pass over the input.
+
+    An output that no row reached is an empty table with the same columns.
+    """
+    spark, body = tagged.sparkSession, tagged.drop(tag)
+    return {
+        name: spark.read.schema(body.schema).parquet(folder).select(F.lit(name).alias(tag), *body.columns)
+        for name, folder in write_by_tag(tagged, declared, path, tag).items()
+    }
+
+
 def _has_data_files(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)

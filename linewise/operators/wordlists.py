@@ -6,9 +6,8 @@ repeats merged), written as one small parquet file to the shared folder and
 registered with ``SparkContext.addFile``.  Each Python worker loads the file
 once and keeps it in memory for all rows and tasks it runs.
 
-Shipping is for lists of bounded size: ``ship_word_list`` measures the list
-first and refuses one above ``max_entries``; ``flag_listed`` then falls back
-to a join with the list table.
+Shipping suits lists that fit in a worker's memory.  For larger ones use
+``join_listed``, which gives the same flags by a join with the list table.
 """
 
 from __future__ import annotations
@@ -24,8 +23,6 @@ from pyspark.sql import types as T
 from linewise.functions.text import fold_case, trim_white_space
 from linewise.session import fresh_dir
 
-MAX_SHIPPED_ENTRIES = 2_000_000
-
 _LOADED: dict[str, pd.Index] = {}
 
 
@@ -45,7 +42,6 @@ class ShippedList:
     """A word list registered with ``addFile``: its file name on the workers."""
 
     name: str
-    entries: int
 
 
 def _single_data_file(spark: SparkSession, folder: str) -> str:
@@ -59,22 +55,13 @@ def _single_data_file(spark: SparkSession, folder: str) -> str:
     return parts[0]
 
 
-def ship_word_list(spark: SparkSession, words: DataFrame,
-                   max_entries: int = MAX_SHIPPED_ENTRIES) -> ShippedList | None:
-    """Write ``words`` as one parquet file and ship it to every worker.
-
-    Returns None, shipping nothing, when the list has more than
-    ``max_entries`` entries.  The list goes from the executors to shared
-    storage and from there to the workers; it never passes the driver.
-    """
-    entries = words.count()
-    if entries > max_entries:
-        return None
+def ship_word_list(spark: SparkSession, words: DataFrame) -> ShippedList:
+    """Write ``words`` as one parquet file and ship it to every worker."""
     folder = fresh_dir(spark, "wordlist")
     words.select("word").coalesce(1).write.parquet(folder)
     path = _single_data_file(spark, folder)
     spark.sparkContext.addFile(path)
-    return ShippedList(name=path.rsplit("/", 1)[-1], entries=entries)
+    return ShippedList(name=path.rsplit("/", 1)[-1])
 
 
 def load_shipped(name: str) -> pd.Index:
@@ -107,16 +94,15 @@ def listed_flag(shipped: ShippedList):
     return listed
 
 
-def flag_listed(df: DataFrame, words: DataFrame, column: str = "token",
-                shipped: ShippedList | None = None, flag: str = "listed") -> DataFrame:
-    """Add ``flag``: whether ``column`` equals an entry of ``words`` by code points.
+def flag_listed(df: DataFrame, shipped: ShippedList, column: str = "token",
+                flag: str = "listed") -> DataFrame:
+    """Add ``flag``: whether ``column`` equals an entry of the shipped list by code points."""
+    return df.withColumn(flag, listed_flag(shipped)(F.col(column)))
 
-    With a shipped list the check runs in the tasks against the local file;
-    without one (the list was too large to ship) it is a left join on the
-    word, which Spark plans by the measured size of the list.
-    """
-    if shipped is not None:
-        return df.withColumn(flag, listed_flag(shipped)(F.col(column)))
+
+def join_listed(df: DataFrame, words: DataFrame, column: str = "token",
+                flag: str = "listed") -> DataFrame:
+    """The same flag for a list of any size: a left join with ``words``."""
     marks = words.select(F.col("word").alias("_w"), F.lit(True).alias("_hit"))
     return (
         df.join(marks, F.col(column) == F.col("_w"), "left")

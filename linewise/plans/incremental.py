@@ -19,6 +19,7 @@ Older versions are left in place.
 from __future__ import annotations
 
 import argparse
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -111,21 +112,31 @@ class CountStore:
         fs, folder = _fs(spark, self._version_dir(version))
         fs.create(folder.suffix(f"/{marker}"), True).close()
 
-    def merge(self, spark: SparkSession, lines: DataFrame, line: str = "line") -> bool:
-        """Merge the counts of ``lines`` (with the file key) from files not yet merged.
+    def unmerged(self, spark: SparkSession, files: DataFrame) -> DataFrame:
+        """The rows of ``files`` whose file was not merged yet; no file key is a key, too."""
+        done = self.merged_files(spark).withColumnRenamed(self.file_key, "_done")
+        key = F.col(self.file_key).cast(self.key_type)
+        return files.join(done, key.eqNullSafe(F.col("_done")), "left_anti")
 
-        Returns False, writing nothing, when every file was merged before.
+    def merge(self, spark: SparkSession, lines: DataFrame, line: str = "line",
+              files: DataFrame | None = None) -> bool:
+        """Merge the counts of ``lines`` from files not yet merged.
+
+        ``files`` lists the files to merge by their key; unless given, it is
+        taken from ``lines``.  Returns False, writing nothing, when every
+        file was merged before; with ``files`` no line is read for that.
         """
-        version = self.latest(spark)
-        done = self.merged_files(spark)
-        key = self.file_key
-        new_lines = lines.withColumn(key, F.col(key).cast(self.key_type)).join(done, key, "left_anti")
-        new_files = new_lines.select(key).distinct()
+        key = F.col(self.file_key).cast(self.key_type)
+        listed = (lines if files is None else files).select(key.alias(self.file_key)).distinct()
+        new_files = self.unmerged(spark, listed)
         if new_files.isEmpty():
             return False
+        version = self.latest(spark)
         target = self._version_dir(version + 1)
-        count_words(new_lines, line, fold=True).write.mode("overwrite").parquet(f"{target}/counts")
         new_files.write.mode("overwrite").parquet(f"{target}/files")
+        own = spark.read.schema(self.files_schema).parquet(f"{target}/files").toDF("_own")
+        new_lines = lines.join(own, key.eqNullSafe(F.col("_own")), "left_semi")
+        count_words(new_lines, line, fold=True).write.mode("overwrite").parquet(f"{target}/counts")
         self._commit(spark, version + 1, _DELTA)
         if len(self._live(spark)) > self.compact_after:
             self.compact(spark)
@@ -143,23 +154,29 @@ class CountStore:
         return version + 1
 
 
-def split_by_landing(lines: DataFrame, files: DataFrame, cutoff: datetime,
-                     always_first: tuple[int, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Lines of files landed before ``cutoff`` and lines of files landed at or after it.
+def landed_since(files: DataFrame, cutoff: datetime, never: tuple[int, ...] = ()) -> DataFrame:
+    """The ids of files landed at or after ``cutoff``, but for those in ``never``."""
+    late = (F.col("landed_at") >= F.lit(cutoff)) & ~F.col("file_id").isin(list(never))
+    return files.filter(late).select("file_id")
+
+
+def read_unmerged(spark: SparkSession, store: CountStore, pattern: str, *,
+                  recursive: bool = False) -> tuple[DataFrame, DataFrame] | None:
+    """Lines and paths of the files at ``pattern`` that ``store`` lacks; None without any.
 
-    Lines of files missing from ``files`` and of ``always_first`` files
-    belong to the first part.
+    The files are listed first, without their contents, and only new ones are read.
     """
-    landed = files.select("file_id", "landed_at")
-    tagged = lines.join(landed, "file_id", "left")
-    early = (
-        F.col("landed_at").isNull()
-        | (F.col("landed_at") < F.lit(cutoff))
-        | F.col("file_id").isin(list(always_first))
-    )
-    first = tagged.filter(early).drop("landed_at")
-    later = tagged.filter(~early).drop("landed_at")
-    return first, later
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    listed = reader.load(pattern).select(F.col("path").alias("place"),
+                                         F.col("_metadata.file_path").alias("path"))
+    new = store.unmerged(spark, listed).collect()
+    if not new:
+        return None
+    places = [re.sub(r"([\\{}\[\]*?])", r"\\\1", row["place"]) for row in new]
+    paths = spark.createDataFrame([(row["path"],) for row in new], "path STRING")
+    return read_text_lines(spark, places), paths
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -176,8 +193,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("linewise-incremental").getOrCreate()
     store = CountStore(args.store, file_key="path", file_key_type="STRING")
-    lines = read_text_lines(spark, args.input, recursive=args.recursive)
-    merged = store.merge(spark, lines, line="value")
+    new = read_unmerged(spark, store, args.input, recursive=args.recursive)
+    merged = new is not None and store.merge(spark, new[0], line="value", files=new[1])
     print(f"version {store.latest(spark)}" + ("" if merged else " (nothing new)"))
 
 

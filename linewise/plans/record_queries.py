@@ -95,8 +95,8 @@ def batch_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit rows ``Rx: <value> (<type>)`` of every element."""
-    _, audit_rows = merge.audited(_elements(spark, tables_dir))
+    """The audit rows ``Rx: <value> (<type>)`` of every element; the elements are passed on."""
+    _, audit_rows = merge.audited(_elements(spark, tables_dir), fresh_dir(spark, "audited"))
     return audit_rows
 
 
@@ -107,12 +107,18 @@ def merge_mixed_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_logged(parts)
 
 
+def _all_outputs(tagged: DataFrame, declared: list[str]) -> DataFrame:
+    """Deliver every declared output in one pass; returns the rows of all of them."""
+    outs = routing.deliver(tagged, declared, fresh_dir(tagged.sparkSession, "outputs"))
+    return merge.union_all(list(outs.values()))
+
+
 def route_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements to 'even', 'odd' and 'main' (odd values go to both), 'nothing' empty."""
     rules = {"even": routing.is_even(), "odd": routing.is_odd(),
              "main": routing.is_odd(), "nothing": None}
     el = _elements(spark, tables_dir).select("element_id", "value_int")
-    return routing.route_tagged(el, rules)
+    return _all_outputs(routing.route_tagged(el, rules), list(rules))
 
 
 def route_exclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,44 +132,36 @@ def route_exclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
         "none": v.isNull() & F.col("value_str").isNull(),
     }
     el = _elements(spark, tables_dir).select("element_id", "value_int", "value_str")
-    return routing.route_exclusive(el, rules).select("element_id", "tag")
+    tagged = routing.route_exclusive(el, rules).select("element_id", "tag")
+    return _all_outputs(tagged, list(rules)).select("element_id", "tag")
 
 
-def _consume_and_log(outs: dict[str, DataFrame]) -> DataFrame:
-    """Every output with its own consumer of 'Rx: <value_int> (bigint)' log lines."""
+def _logged_outputs(tagged: DataFrame, declared: list[str]) -> DataFrame:
+    """Every output delivered, its 'Rx: <value_int> (bigint)' lines given to its consumer."""
     log = F.concat(F.lit("Rx: "), F.col("value_int").cast("string"), F.lit(f" ({BIGINT})"))
-    consumed = routing.consume_each(outs, log)
-    return merge.union_all([df.select("tag", "element_id", "value_int", "log")
-                            for df in consumed.values()])
+    consumed = routing.consume_each(tagged, log)
+    return _all_outputs(consumed.drop("log"), declared)
 
 
 def route_overlapping_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parity routing with overlapping 'main' and 'odd', each output logged."""
     el = _elements(spark, tables_dir).select("element_id", "value_int")
-    tagged = routing.route_tagged(el, routing.parity_router())
-    outs = routing.outputs(tagged, ["main", "even", "odd"])
-    return _consume_and_log(outs).select("tag", "element_id", "value_int")
+    rules = routing.parity_router()
+    return _logged_outputs(routing.route_tagged(el, rules), list(rules))
 
 
 def route_exclusive_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parity routing to 'even' or 'odd' only; the declared 'main' stays empty."""
     el = _elements(spark, tables_dir).select("element_id", "value_int")
     rules = {"main": None, "even": routing.is_even(), "odd": routing.is_odd()}
-    tagged = routing.route_exclusive(el, rules)
-    outs = routing.outputs(tagged, list(rules))
-    return _consume_and_log(outs).select("tag", "element_id", "value_int")
+    return _logged_outputs(routing.route_exclusive(el, rules), list(rules))
 
 
 def route_write_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parity routing written to one folder per declared tag, read back."""
     el = _elements(spark, tables_dir).select("element_id", "value_int")
     rules = {**routing.parity_router(), "none": None}
-    tagged = routing.route_tagged(el, rules)
-    out = fresh_dir(spark, "by-tag")
-    folders = routing.write_by_tag(tagged, list(rules), out)
-    parts = [spark.read.parquet(path).select(F.lit(tag).alias("tag"), "element_id", "value_int")
-             for tag, path in folders.items()]
-    return merge.union_all(parts)
+    return _all_outputs(routing.route_tagged(el, rules), list(rules))
 
 
 def route_by_value_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,12 +177,7 @@ def route_write_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     el = _elements(spark, tables_dir).select("element_id", "value_int", "value_str")
     rules = routing.value_type_router()
-    tagged = routing.route_exclusive(el, rules)
-    folders = routing.write_by_tag(tagged, list(rules), fresh_dir(spark, "by-type"))
-    parts = [spark.read.parquet(path).select(F.lit(tag).alias("tag"), "element_id",
-                                             "value_int", "value_str")
-             for tag, path in folders.items()]
-    return merge.union_all(parts)
+    return _all_outputs(routing.route_exclusive(el, rules), list(rules))
 
 
 def routed_sums(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,10 +108,10 @@ def _stop_list(spark: SparkSession, tables_dir: str):
 
 def flag_listed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lower-cased token with ``listed``: is it on the shipped stop list."""
-    entries, shipped = _stop_list(spark, tables_dir)
+    _, shipped = _stop_list(spark, tables_dir)
     toks = words.tokenize_words(_lines(spark, tables_dir))
     toks = toks.withColumn("token", fold_case("token"))
-    return flag_listed(toks, entries, "token", shipped)
+    return flag_listed(toks, shipped, "token")
 
 
 def listed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def listed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     entries, shipped = _stop_list(spark, tables_dir)
     counts = words.count_words(_lines(spark, tables_dir), fold=True)
-    hits = flag_listed(counts, entries, "word", shipped).filter("listed").select("word", "n")
+    hits = flag_listed(counts, shipped, "word").filter("listed").select("word", "n")
     return entries.join(hits, "word", "left").select(
         "word", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
@@ -130,9 +130,9 @@ def listed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wordcount_without_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased word counts without stop-list words, written as text shards."""
-    entries, shipped = _stop_list(spark, tables_dir)
+    _, shipped = _stop_list(spark, tables_dir)
     counts = words.count_words(_lines(spark, tables_dir), fold=True)
-    kept = flag_listed(counts, entries, "word", shipped).filter(~F.col("listed")).drop("listed")
+    kept = flag_listed(counts, shipped, "word").filter(~F.col("listed")).drop("listed")
     kept = words.with_count_lines(kept)
     out = fresh_dir(spark, "without-listed")
     write_counts(kept, out, Layout())
@@ -161,14 +161,13 @@ def approx_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_text_lines_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checked load: writes the clean table and the quarantine, returns the clean rows."""
+    """Checked load: writes clean rows, quarantine and a report of counts; returns the clean rows."""
     out = fresh_dir(spark, "checked-lines")
-    report = profile.write_checked(
+    profile.write_checked(
         _lines(spark, tables_dir), read_table(spark, tables_dir, "text_files"), out,
         always_known=defaults.ALWAYS_KNOWN_FILES,
     )
-    profile.log_report(report)
-    return spark.read.schema(profile.CLEAN_SCHEMA).parquet(f"{out}/clean")
+    return profile.read_checked(spark, f"{out}/lines")
 
 
 def wordcount_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,12 +180,11 @@ def wordcount_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFr
 
     lines = _lines(spark, tables_dir)
     files = read_table(spark, tables_dir, "text_files")
-    first, later = incremental.split_by_landing(lines, files, defaults.UPSERT_CUTOFF,
-                                                always_first=defaults.ALWAYS_KNOWN_FILES)
+    later = incremental.landed_since(files, defaults.UPSERT_CUTOFF, defaults.ALWAYS_KNOWN_FILES)
+    first = lines.select("file_id").join(later, "file_id", "left_anti")
     store = incremental.CountStore(fresh_dir(spark, "count-store"))
-    store.merge(spark, first)
-    store.merge(spark, later)
-    store.merge(spark, later)
+    for listed in (first, later, later):
+        store.merge(spark, lines, files=listed)
     return store.read(spark)
 
 

@@ -11,8 +11,9 @@ are arguments bound when the job is launched:
 * ``sidecar``        -- plain shards plus ``<output>.meta`` holding the
   header, the thanks line and the signature, written after the data.
 
-Each run replaces the output at its prefix.  Words never contain ':' or a
-space, so a count line splits back at its last ': '.
+A run refuses a prefix that holds an earlier output unless it is told to
+overwrite it.  Words never contain ':' or a space, so a count line splits back
+at its last ': '.
 """
 
 from __future__ import annotations

@@ -6,10 +6,10 @@ already exists unless the caller passes ``mode="overwrite"``, which
 replaces the earlier output so that a rerun leaves no stale shard behind.
 
 Framed shards start with a header line and end with footer lines.  The frame
-is added inside each task as the last step before the writer, so it lands in
-the same file as its body: ``maxRecordsPerFile`` is forced to 0 so that a
-shard is never split, and an output that ends up with no shard at all (an
-input Spark proves empty) gets one frame-only shard.
+is added inside each task as the last step before the writer.  A task starts a
+new frame after ``max_lines`` body lines, which is where the writer starts a new
+file, so every file holds one whole frame and stays of a readable size.  Tasks
+without rows write nothing; an output without any row gets one frame-only shard.
 """
 
 from __future__ import annotations
@@ -25,29 +25,34 @@ from linewise.sources.collections import THANKS_LINE, closing_message, seed_mess
 
 FOOTER_THANKS = THANKS_LINE
 
+#: Lines in one shard, unless the caller says otherwise.
+MAX_SHARD_LINES = 1_000_000
+
 
 def footer_lines(signature: str) -> list[str]:
     """The footer: a blank line, the thanks line and the signature."""
     return ["", THANKS_LINE, signature]
 
 
-def _has_content(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a data file with at least one byte."""
+def _shard_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The data files directly in ``folder``, each with its length in bytes."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return False
-    return any(s.getLen() > 0 for s in fs.listStatus(p)
-               if not s.getPath().getName().startswith(("_", ".")))
+        return {}
+    return {s.getPath().getName(): s.getLen() for s in fs.listStatus(p)
+            if s.isFile() and not s.getPath().getName().startswith(("_", "."))}
 
 
 def write_text_shards(df: DataFrame, path: str, column: str = "value",
-                      max_lines: int | None = None, *, mode: str = "errorifexists") -> None:
+                      max_lines: int | None = MAX_SHARD_LINES, *,
+                      mode: str = "errorifexists") -> None:
     """Write ``column`` as LF-ended lines in shards under ``path``, no order.
 
-    An empty input still leaves a readable, empty output folder.  With
-    ``max_lines`` no shard holds more lines, whatever the partition sizes.
+    An empty input still leaves a readable, empty output folder.  No shard
+    holds more than ``max_lines`` lines, whatever the partition sizes; with
+    None each partition is one shard.
     """
     writer = df.select(F.col(column).cast("string").alias("value")).write.mode(mode)
     if max_lines:
@@ -60,7 +65,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
     Each shard is read whole and split at LF, so a line is returned as
     written; a line reader would drop a U+FEFF that happens to start a
-    shard.  A shard is as large as one partition of the written data.
+    shard.  The sinks bound the lines of a shard.
     """
     files = spark.read.text(path, wholetext=True)
     lines = F.split(F.col("value"), "\n", -1)
@@ -68,48 +73,64 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.explode(F.slice(lines, 1, F.size(lines) - 1)).alias("value"))
 
 
-def _frame(header: Sequence[str], footer: Sequence[str]):
+def _frame(header: Sequence[str], footer: Sequence[str], max_lines: int):
     schema = pa.schema([pa.field("value", pa.string(), nullable=True)])
     head = pa.RecordBatch.from_arrays([pa.array(list(header), pa.string())], schema=schema)
     tail = pa.RecordBatch.from_arrays([pa.array(list(footer), pa.string())], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield head
+        started, room = False, 0
         for batch in batches:
-            # One fixed schema for every batch, nullability included.
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.string())], schema=schema)
-        yield tail
+            values = batch.column(0).cast(pa.string())
+            while len(values):
+                if not room:
+                    if started:
+                        yield tail
+                    yield head
+                    started, room = True, max_lines
+                part, values = values.slice(0, room), values.slice(room)
+                room -= len(part)
+                # One fixed schema for every batch, nullability included.
+                yield pa.RecordBatch.from_arrays([part], schema=schema)
+        if started:
+            yield tail
 
     return run
 
 
 def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
                       footer: Sequence[str] = (), column: str = "value",
-                      mode: str = "errorifexists") -> None:
+                      max_lines: int = MAX_SHARD_LINES, mode: str = "errorifexists") -> None:
     """Write lines in shards that each start with ``header`` and end with ``footer``.
 
-    Every shard is framed, empty ones included, and an empty input yields
-    one shard that is only the frame.
+    Every shard holds 1 to ``max_lines`` lines between its header and footer;
+    an empty input yields one shard that is only the frame.
     """
     spark = df.sparkSession
     body = df.select(F.col(column).cast("string").alias("value"))
-    framed = body.mapInArrow(_frame(header, footer), "value STRING")
-    framed.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
-    # An input Spark proves empty is written as one zero-byte shard; that
-    # output, written just now, is replaced by a single frame-only shard.
-    if not _has_content(spark, path):
+    earlier = _shard_sizes(spark, path)
+    framed = body.mapInArrow(_frame(header, footer, max_lines), "value STRING")
+    framed.write.mode(mode).option(
+        "maxRecordsPerFile", len(header) + max_lines + len(footer)).text(path)
+    written = {name: size for name, size in _shard_sizes(spark, path).items() if name not in earlier}
+    if not any(written.values()):
         frame = [(line,) for line in [*header, *footer]]
         only_frame = spark.createDataFrame(frame, "value STRING").coalesce(1)
-        only_frame.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+        only_frame.write.mode("append").option("maxRecordsPerFile", 0).text(path)
+    # If the first partition is empty, Spark has just written a zero-byte file for it.
+    for name in (name for name, size in written.items() if not size):
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, name)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
 
 
-def _frame_runs(key_type: pa.DataType, header: Sequence[str], footer: Sequence[str]):
+def _frame_runs(key_type: pa.DataType, header: Sequence[str], footer: Sequence[str],
+                max_lines: int = MAX_SHARD_LINES):
     """Frame every run of equal keys in a partition sorted by key.
 
     Input batches are ``key, value``; output rows are ``key, value, ord``
     where ``ord`` numbers the rows of the partition in output order.  A run
     may span batches; its header comes before its first row and its footer
-    after its last.
+    after its last, and a new frame starts after every ``max_lines`` rows.
     """
     schema = pa.schema([pa.field("key", key_type), pa.field("value", pa.string()),
                         pa.field("ord", pa.int64())])
@@ -118,7 +139,7 @@ def _frame_runs(key_type: pa.DataType, header: Sequence[str], footer: Sequence[s
         import numpy as np
         import pyarrow.compute as pc
 
-        state = {"open": False, "key": None, "ord": 0}
+        state = {"open": False, "key": None, "ord": 0, "room": 0}
 
         def emit(keys: pa.Array, values: pa.Array) -> pa.RecordBatch:
             start = state["ord"]
@@ -143,15 +164,18 @@ def _frame_runs(key_type: pa.DataType, header: Sequence[str], footer: Sequence[s
             else:
                 starts = [0]
             bounds = [*starts, n]
-            for i, (s, e) in enumerate(zip(bounds[:-1], bounds[1:])):
+            for s, e in zip(bounds[:-1], bounds[1:]):
                 key = keys[s].as_py()
-                continues = i == 0 and state["open"] and state["key"] == key
-                if not continues:
-                    if state["open"]:
-                        yield frame(footer, state["key"])
-                    yield frame(header, key)
-                    state["open"], state["key"] = True, key
-                yield emit(keys.slice(s, e - s), values.slice(s, e - s))
+                while s < e:
+                    if not (state["open"] and state["key"] == key and state["room"]):
+                        if state["open"]:
+                            yield frame(footer, state["key"])
+                        yield frame(header, key)
+                        state.update(open=True, key=key, room=max_lines)
+                    n_rows = min(e - s, state["room"])
+                    yield emit(keys.slice(s, n_rows), values.slice(s, n_rows))
+                    state["room"] -= n_rows
+                    s += n_rows
         if state["open"]:
             yield frame(footer, state["key"])
 
@@ -179,7 +203,7 @@ def _listed_partition_values(spark: SparkSession, path: str, column: str) -> lis
 
 def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[str] = (),
                          footer: Sequence[str] = (), column: str = "value",
-                         declared: DataFrame | None = None,
+                         declared: DataFrame | None = None, max_lines: int = MAX_SHARD_LINES,
                          mode: str = "errorifexists") -> None:
     """Write lines into one folder per value of ``by``, every shard framed.
 
@@ -194,20 +218,19 @@ def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[
     key_type = df.schema[by].dataType
     body = df.select(F.col(by).alias("key"), F.col(column).cast("string").alias("value"))
     framed = body.sortWithinPartitions("key").mapInArrow(
-        _frame_runs(to_arrow_type(key_type), header, footer),
+        _frame_runs(to_arrow_type(key_type), header, footer, max_lines),
         f"key {key_type.simpleString()}, value STRING, ord BIGINT",
     )
     (
         framed.sortWithinPartitions("key", "ord")
         .select(F.col("key").alias(by), "value")
-        .write.mode(mode).option("maxRecordsPerFile", 0)
+        .write.mode(mode).option("maxRecordsPerFile", len(header) + max_lines + len(footer))
         .partitionBy(by).text(path)
     )
     if declared is None:
         return
-    # One row per folder just written: listed by the driver, so its size is known.
     present = _listed_partition_values(spark, path, by)
-    listed = F.broadcast(spark.createDataFrame([(v,) for v in present], "listed STRING"))
+    listed = spark.createDataFrame([(v,) for v in present], "listed STRING")
     missing = declared.select(F.col(by)).distinct().join(
         listed, F.col(by).cast("string").eqNullSafe(F.col("listed")), "left_anti")
     frame = F.array(*[F.lit(x) for x in [*header, *footer]]).cast("array<string>")
@@ -225,9 +248,9 @@ def read_framed(spark: SparkSession, path: str, *, header: Sequence[str],
     """Read framed shards back: one row per body line, ``*keep, value, framed``.
 
     Each shard is read whole; ``framed`` is true when the shard starts with
-    the header lines and ends with the footer lines.  A shard is as large as
-    one partition of the written data.  ``keep`` names partition columns of
-    a partitioned output (``<col>=<value>`` folders) to return with each line.
+    the header lines and ends with the footer lines.  ``keep`` names partition
+    columns of a partitioned output (``<col>=<value>`` folders) to return with
+    each line.
     """
     h, f = len(header), len(footer)
     files = spark.read.text(path, wholetext=True)

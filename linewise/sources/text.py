@@ -31,11 +31,12 @@ def _lines(df: DataFrame, prefix: str | None) -> DataFrame:
     return df.select(path.alias("path"), strip_final_cr("value").alias("value"))
 
 
-def read_text_lines(spark: SparkSession, pattern: str, root: str | None = None, *,
+def read_text_lines(spark: SparkSession, pattern: str | list[str], root: str | None = None, *,
                     recursive: bool = False) -> DataFrame:
     """One row per line of every file matching ``pattern``: ``path, value``.
 
-    Blank lines are rows with value ''.  When ``root`` is given, ``pattern``
+    ``pattern`` may be a list of patterns.  Blank lines are rows with value ''.
+    When ``root`` is given, ``pattern``
     is relative to it and ``path`` is reported relative to it as well.  With
     ``recursive``, ``pattern`` names a folder and every file below it is read.
     """

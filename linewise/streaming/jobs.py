@@ -184,30 +184,7 @@ def start_checked_load(lines: DataFrame, files: DataFrame, path: str, *,
     Clean rows keep only the stored value, quarantined rows only the raw
     line and the reason.
     """
-    marked = profile.check_text_lines(lines, files, always_known=always_known).marked
-    accepted = F.col("reason").isNull()
-    rows = marked.select(
-        "file_id", "line_no",
-        F.when(accepted, profile.clean_value()).alias("value"),
-        F.when(accepted, F.col("path")).alias("path"),
-        F.when(~accepted, F.col("line")).alias("line"),
-        "reason",
-        F.when(accepted, F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
-    )
+    rows = profile.check_text_lines(lines, files, always_known=always_known)
     return rows.writeStream.foreachBatch(
         lambda batch, batch_id: write_batch_folders(batch, path, batch_id, "status")
     )
-
-
-def read_checked(spark: SparkSession, path: str, part: str = "clean") -> DataFrame:
-    """The ``clean`` or ``quarantine`` rows written so far by the checked load."""
-    schemas = {"clean": profile.CLEAN_SCHEMA, "quarantine": profile.QUARANTINE_SCHEMA}
-    if part not in schemas:
-        raise ValueError(f"part must be 'clean' or 'quarantine', not {part!r}")
-    schema = schemas[part]
-    folder = f"{path}/status={part}"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

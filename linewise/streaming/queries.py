@@ -8,14 +8,13 @@ shared folder) and returns what the sink holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from linewise.operators.profile import read_checked
 from linewise.plans import defaults
 from linewise.session import fresh_dir
 from linewise.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from linewise.streaming import jobs
 
-_SOURCES = ("left", "right", "side")
 _ROUTE_TAGS = ("main", "even", "odd")
 
 
@@ -60,11 +59,12 @@ def stream_element_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed's three sources merged as streams, each record with its audit line."""
+    """All sources of the feed in one stream, each record with its audit line.
+
+    The sources share one table, so one streaming scan serves them all.
+    """
     work = fresh_dir(spark, "stream-union")
-    streams = [_stream(spark, tables_dir, "element_feed").filter(F.col("source") == s)
-               for s in _SOURCES]
-    merged = jobs.audited_union(streams)
+    merged = jobs.audited_union([_stream(spark, tables_dir, "element_feed")])
     jobs.run_until_done(jobs.start_append(merged, f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
@@ -101,7 +101,7 @@ def stream_checked_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         jobs.start_checked_load(lines, files, f"{work}/out",
                                 always_known=defaults.ALWAYS_KNOWN_FILES),
         f"{work}/checkpoint")
-    return jobs.read_checked(spark, f"{work}/out", "clean")
+    return read_checked(spark, f"{work}/out", "clean")
 
 
 def stage_bounded(df: DataFrame, path: str, max_rows: int) -> str:

@@ -37,30 +37,39 @@ def test_merges_and_reruns(spark):
     assert sorted(r[0] for r in store.merged_files(spark).collect()) == [1, 2, 3, 4]
 
 
-def test_command_line_merges_new_files_by_path(spark, capsys):
+def test_command_line_reads_and_merges_only_new_files(spark, capsys, monkeypatch):
     import os
 
     from linewise.plans import incremental
 
+    read, reader = [], incremental.read_text_lines
+
+    def noted(spark, places):
+        read.append(sorted(os.path.basename(p).replace("\\", "") for p in places))
+        return reader(spark, places)
+
+    monkeypatch.setattr(incremental, "read_text_lines", noted)
+
     root = fresh_dir(spark, "test-store-files")
     folder = (root[len("file:"):] if root.startswith("file:") else root) + "/in"
     os.makedirs(folder)
     store_path = root + "/store"
     # Made-up file contents for the test.
-    texts = {"a.txt": "Alpha beta\nbeta\n", "b.txt": "gamma ALPHA\r\n", "c.txt": "beta delta\n\n"}
+    texts = {"a.txt": "Alpha beta\nbeta\n", "b [1].txt": "gamma ALPHA\r\n", "c.txt": "beta delta\n\n"}
 
     def land(name):
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
             f.write(texts[name])
 
     land("a.txt")
-    land("b.txt")
+    land("b [1].txt")
     incremental.main(["--input", f"{folder}/*.txt", "--store", store_path])
     land("c.txt")
     incremental.main(["--input", f"{folder}/*.txt", "--store", store_path])
     incremental.main(["--input", f"{folder}/*.txt", "--store", store_path])
     out = capsys.readouterr().out.split("\n")
     assert out[:3] == ["version 1", "version 2", "version 2 (nothing new)"]
+    assert read == [["a.txt", "b [1].txt"], ["c.txt"]]
 
     store = CountStore(store_path, file_key="path", file_key_type="STRING")
     want = Counter(w.lower() for t in texts.values() for w in WORD.findall(t))

@@ -1,5 +1,8 @@
 """Routing, merging, typed values, flat map and redistribution on built rows."""
 
+import os
+import uuid
+
 from pyspark.sql import functions as F
 
 from linewise.operators import merge, routing
@@ -120,18 +123,25 @@ def test_reshuffle_spreads_evenly(spark):
 
 def test_consume_each_feeds_every_output(spark):
     rules = {"main": routing.is_odd(), "even": routing.is_even(), "odd": routing.is_odd(), "none": None}
-    outs = routing.outputs(routing.route_tagged(_el(spark).select("element_id", "value_int"), rules), list(rules))
+    tagged = routing.route_tagged(_el(spark).select("element_id", "value_int"), rules)
     log = F.concat(F.lit("Rx: "), F.col("value_int").cast("string"))
-    consumed = routing.consume_each(outs, log, consumer=lambda tag, lines, ctx: None)
-    assert list(consumed) == list(rules)
-    rows = {t: sorted(r["log"] for r in df.collect()) for t, df in consumed.items()}
-    assert rows["even"] == sorted(["Rx: 4", "Rx: 0", "Rx: 8"])
-    assert rows["main"] == rows["odd"] == sorted(["Rx: -3"] + ["Rx: 9223372036854775807"] * 2)
-    assert rows["none"] == []
-    # Dropping the log column later still runs each consumer.
-    narrowed = consumed["odd"].select("element_id")
-    assert "MapInArrow" in narrowed._jdf.queryExecution().executedPlan().toString()
-    assert narrowed.count() == 3
+    seen = fresh_dir(spark, "test-consumed").removeprefix("file:")
+    os.makedirs(seen)
+
+    def note(tag, lines, context):
+        with open(os.path.join(seen, f"{tag}-{uuid.uuid4().hex}"), "w") as out:
+            out.write("\n".join(lines))
+
+    # Dropping the log column later still runs each consumer, in one step for all.
+    narrowed = routing.consume_each(tagged, log, consumer=note).select("element_id")
+    assert len(narrowed.collect()) == 9
+    rows = {}
+    for name in os.listdir(seen):
+        with open(os.path.join(seen, name)) as part:
+            rows.setdefault(name.split("-")[0], []).extend(part.read().split("\n"))
+    assert set(rows) == {"main", "even", "odd"}
+    assert sorted(rows["even"]) == sorted(["Rx: 4", "Rx: 0", "Rx: 8"])
+    assert sorted(rows["main"]) == sorted(rows["odd"]) == sorted(["Rx: -3"] + ["Rx: 9223372036854775807"] * 2)
 
 
 def test_from_values_keeps_each_type(spark):
@@ -163,10 +173,15 @@ def test_scans_are_spread_only_when_the_session_asks(spark):
     assert sizes == [25] * 4
 
 
-def test_audited_pass_through_is_observed(spark):
-    from pyspark.sql import Observation
+def test_audited_elements_pass_through_unchanged(spark):
+    passed, audit_rows = merge.audited(_el(spark), fresh_dir(spark, "test-audited"))
+    assert sorted(passed.collect(), key=str) == sorted(_el(spark).collect(), key=str)
+    assert sorted(r["element_id"] for r in audit_rows.collect()) == [r[0] for r in ROWS]
+
 
-    obs = Observation("passed")
-    passed, audit_rows = merge.audited(_el(spark), observation=obs)
-    assert sorted(tuple(r) for r in passed.collect()) == sorted(ROWS)
-    assert obs.get["rows"] == audit_rows.count() == len(ROWS)
+def test_every_declared_output_is_delivered(spark):
+    rules = {"even": routing.is_even(), "nothing": None}
+    tagged = routing.route_tagged(_el(spark).select("element_id", "value_int"), rules)
+    outs = routing.deliver(tagged, list(rules), fresh_dir(spark, "test-delivered"))
+    assert {tag: df.count() for tag, df in outs.items()} == {"even": 3, "nothing": 0}
+    assert outs["nothing"].columns == ["tag", "element_id", "value_int"]

@@ -31,6 +31,26 @@ def test_framed_round_trip_and_empty_input(spark):
     assert raw == ["head\n\nthanks for reading,\nsig\n"]
 
 
+def test_framed_shards_hold_lines_and_stay_small(spark):
+    header, footer = ["head"], sink.footer_lines("sig")
+    head, tail = b"head\n", b"\nthanks for reading,\nsig\n"
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "CAST(id AS STRING) AS value")
+
+    # Only the last of four partitions has lines left.
+    out = fresh_dir(spark, "test-framed-small")
+    sink.write_text_framed(rows.where("id >= 30"), out, header=header, footer=footer, max_lines=4)
+    shards = _part_bytes(out)
+    assert all(s.startswith(head) and s.endswith(tail) for s in shards)
+    bodies = [s[len(head):-len(tail)].split(b"\n")[:-1] for s in shards]
+    assert sorted(map(len, bodies)) == [2, 4, 4]
+    assert sorted(sum(bodies, [])) == [str(i).encode() for i in range(30, 40)]
+
+    # A filter that Spark can't see through leaves nothing: one file, only the frame.
+    none = fresh_dir(spark, "test-framed-none")
+    sink.write_text_framed(rows.where("id % 7 > 7"), none, header=header, footer=footer)
+    assert _part_bytes(none) == [head + tail]
+
+
 def test_sidecar(spark):
     out = fresh_dir(spark, "test-sidecar")
     path = sink.write_sidecar(spark, out, "word counts", "sig")

@@ -211,6 +211,7 @@ def test_replayed_batch_is_applied_once(spark):
 
 def test_checked_load_stream_matches_batch_and_reruns_once(spark):
     from linewise.operators import profile
+    from linewise.operators.profile import read_checked
 
     work = fresh_dir(spark, "test-checked")
     landing, checkpoint, out = f"{work}/landing", f"{work}/checkpoint", f"{work}/out"
@@ -229,7 +230,7 @@ def test_checked_load_stream_matches_batch_and_reruns_once(spark):
         )
 
     def rows(part):
-        return Counter(tuple(r) for r in jobs.read_checked(spark, out, part).collect())
+        return Counter(tuple(r) for r in read_checked(spark, out, part).collect())
 
     _land(spark, first, landing)
     run()
@@ -240,8 +241,8 @@ def test_checked_load_stream_matches_batch_and_reruns_once(spark):
     batch = profile.check_text_lines(
         spark.createDataFrame(first + second, SCHEMA), files, always_known=(7,)
     )
-    assert rows("clean") == Counter(tuple(r) for r in batch.clean.collect())
-    assert rows("quarantine") == Counter(tuple(r) for r in batch.quarantine.collect())
+    assert rows("clean") == Counter(tuple(r) for r in batch.where("status = 'clean'").select("file_id", "line_no", "value", "path").collect())
+    assert rows("quarantine") == Counter(tuple(r) for r in batch.where("status = 'quarantine'").select("file_id", "line_no", "line", "reason").collect())
     assert rows("clean") == Counter({
         (1, 1, "Head line", "a.txt"): 1, (1, 2, "two", "a.txt"): 1,
         (2, 1, "b one", "b.txt"): 1, (2, 2, "", "b.txt"): 1, (7, 1, "kept by id", None): 1,

@@ -1,4 +1,4 @@
-"""Word lists: cleaning, shipping to workers, and the join beyond the size bound."""
+"""Word lists: cleaning, shipping to workers, and the join for lists of any size."""
 
 from linewise.operators import wordlists
 
@@ -22,11 +22,8 @@ def test_shipped_and_joined_flags_agree(spark):
     tokens = spark.createDataFrame([(i, t) for i, t in enumerate(TOKENS)], "i INT, token STRING").repartition(3)
 
     shipped = wordlists.ship_word_list(spark, words)
-    assert shipped is not None and shipped.entries == 3
-    via_file = {r["i"]: r["listed"] for r in wordlists.flag_listed(tokens, words, shipped=shipped).collect()}
-
-    assert wordlists.ship_word_list(spark, words, max_entries=2) is None
-    via_join = {r["i"]: r["listed"] for r in wordlists.flag_listed(tokens, words).collect()}
+    via_file = {r["i"]: r["listed"] for r in wordlists.flag_listed(tokens, shipped).collect()}
+    via_join = {r["i"]: r["listed"] for r in wordlists.join_listed(tokens, words).collect()}
 
     want = {i: t in ("the", "and", "of") for i, t in enumerate(TOKENS)}
     assert via_file == want
