@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.spans import matches, places
+from linewise.llm.spans import matches, places, running
 from linewise.llm.storage import computed
 
 
@@ -118,16 +118,17 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
     """
     plain = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"))
     found = find_personal_data(plain, "text", min_score)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    # How far the spans up to each one reach; one that starts before that lies in a place already masked.
+    reach = F.when(F.size("spans") > 0, running(F.transform("spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b)))
+    found = computed(found.select("row", "text", "spans", reach.alias("reach")))
 
-    def step(state: Column, span: Column) -> Column:
-        new = F.array(F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"]),
-                      F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= state["at"], F.concat(state["out"], new)).otherwise(state["out"]).alias("out"))
+    def piece(span: Column, i: Column) -> Column:
+        at = F.when(i > 0, F.col("reach")[F.greatest(i - 1, F.lit(0))]).otherwise(0)
+        return F.when(span["start"] >= at, F.concat(
+            F.substring("text", at + 1, span["start"] - at), F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
 
-    masked = F.aggregate("spans", start, step, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    masked = F.concat(F.array_join(F.transform("spans", piece), ""),
+                      F.substring("text", F.element_at("reach", -1) + 1, F.length("text")))
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
     return found.select("row", text.alias("masked")).select(
         *[F.col("masked").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -2,35 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK = 256  # elements of an array that are totalled together
+
 
 def matches(text: Column, pattern: Column) -> Column:
     """The strings that ``pattern`` matches in ``text``, leftmost first and without overlap."""
     return F.regexp_extract_all(text, pattern, F.lit(0))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers ``values``, all up to it combined, from 0.
+
+    Growing an array copies it, so totals grow in blocks: the first ones of
+    whole blocks, then those inside each block.
+    """
+    def grow(numbers: Column, first: Column) -> Column:
+        return F.aggregate(numbers, F.array(first), lambda out, n: F.concat(
+            out, F.array(combine(F.element_at(out, -1), n))))
+
+    def in_blocks(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.slice(numbers, i, BLOCK))
+
+    def joined(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), combine))
+        firsts = F.slice(grow(whole, F.lit(0)), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, firsts, lambda b, first: F.slice(grow(b, first), F.lit(2), F.size(b))))
+
+    return _bound(values, lambda numbers: _bound(in_blocks(numbers), joined))
+
+
 def places(text: Column, pattern: Column, found: Column) -> Column:
     """For each match in ``found``: ``start``, ``end``, ``match``, and the text ``before`` and ``after`` it.
 
     ``before`` and ``after`` reach to the neighbouring match or the text's end.
     """
-    between = F.split(text, pattern, -1)
-    pieces = F.zip_with(found, between, lambda m, b: F.struct(m.alias("match"), b.alias("before")))
+    def placed(between: Column) -> Column:
+        sizes = F.zip_with(found, between, lambda m, b: F.coalesce(F.length(m), F.lit(0)) + F.length(b))
+        return _bound(running(sizes, lambda a, b: a + b), lambda ends: F.transform(found, lambda m, i: F.struct(
+            (ends[i] - F.length(m)).alias("start"), ends[i].alias("end"), m.alias("match"),
+            between[i].alias("before"), between[i + 1].alias("after"))))
+
     none = F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
-
-    def step(state: Column, piece: Column) -> Column:
-        first = state["at"] + F.length(piece["before"])
-        last = first + F.coalesce(F.length(piece["match"]), F.lit(0))
-        one = F.struct(first.alias("start"), last.alias("end"), piece["match"].alias("match"),
-                       piece["before"].alias("before"), F.lit("").alias("after"))
-        return F.struct(last.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
-
-    # The last piece has no match; it is what follows the last one.
-    placed = F.aggregate(pieces, start, step, lambda state: state["out"])
-    following = F.slice(placed, F.lit(2), F.greatest(F.size(placed) - 1, F.lit(0)))
-    return F.when(F.size(found) > 0, F.zip_with(
-        F.slice(placed, F.lit(1), F.size(following)), following,
-        lambda a, b: a.withField("after", b["before"]))).otherwise(none)
+    return F.when(F.size(found) > 0, _bound(F.split(text, pattern, -1), placed)).otherwise(none)

@@ -67,6 +67,16 @@ def test_masking_replaces_each_place_once(spark):
     assert mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_very_many_places_in_one_text(spark):
+    n = 40_000
+    text = "x é a@b.cc, 10.0.0.1; " * n
+    docs = spark.createDataFrame([(text,)], "text string").repartition(1)
+    spans = find_personal_data(docs).first().spans
+    assert [(s.start, s.end) for s in spans] == [x for i in range(n) for x in ((22 * i + 4, 22 * i + 10), (22 * i + 12, 22 * i + 20))]
+    few = spark.createDataFrame([("x é a@b.cc, 10.0.0.1; " * 1_000,)], "text string").repartition(1)
+    assert mask_personal_data(few).first().text == "x é <EMAIL>, <IP>; " * 1_000
+
+
 def test_very_long_runs(spark):
     text = "a" * 300_000 + "@" + "1" * 300_000 + " a@b" + ".d" * 100_000
     found = find_personal_data(spark.createDataFrame([(text,)], "text string").repartition(1)).first().spans
