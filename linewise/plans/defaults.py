@@ -35,3 +35,10 @@ CALL_CONCURRENCY = 16
 
 # Rows per micro-batch when a stream must bound its batches.
 STREAM_MAX_ROWS = 10_000
+
+# Keywords reported per file, and how often a phrase must occur to be reported.
+KEYWORDS = 10
+PHRASE_MIN_N = 5
+
+# How long after its end an hour's records still count as on time.
+LATE_AFTER_HOURS = 1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import fold_case, format_count, tokens
-from linewise.operators import profile, sketches, words
+from linewise.operators import corpus_words, profile, sketches, words
 from linewise.operators.wordlists import clean_word_list, flag_listed, ship_word_list
 from linewise.plans import defaults
 from linewise.session import fresh_dir
@@ -73,6 +73,21 @@ def case_variant_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.case_variant_words(_lines(spark, tables_dir))
 
 
+def word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All words by frequency, with the share of the text that the words down to each cover."""
+    return corpus_words.rank_words(words.count_words(_lines(spark, tables_dir)))
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best tell each file from the others."""
+    return corpus_words.file_keywords(_lines(spark, tables_dir), defaults.KEYWORDS)
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring two-word phrases, and how much more often their words meet than by chance."""
+    return corpus_words.frequent_phrases(_lines(spark, tables_dir), defaults.PHRASE_MIN_N)
+
+
 def wordcount_per_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased word counts per UTC day on which the file landed."""
     return words.word_counts_per_landing_day(
@@ -289,6 +304,34 @@ SELECT file_id, {fold_sql('token')} AS word, CAST(count(*) AS BIGINT) AS n
 FROM ({TOKENS_SQL}) GROUP BY 1, 2
 """
 
+WORD_RANKS_SQL = f"""
+SELECT word, n, row_number() OVER w AS rank, CAST(sum(n) OVER w AS BIGINT) AS running_n,
+       sum(n) OVER w / (sum(n) OVER ())::DOUBLE AS covered
+FROM ({FOLDED_COUNTS_SQL})
+WINDOW w AS (ORDER BY n DESC, word ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({FOLDED_COUNTS_PER_FILE_SQL}),
+     d AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+     s AS (SELECT c.file_id, word, n, files,
+                  round(n * ln((SELECT count(*) FROM (SELECT DISTINCT file_id FROM c)) / files), 6) AS score
+           FROM c JOIN d USING (word))
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n, files, score
+FROM s QUALIFY rank <= {defaults.KEYWORDS}
+"""
+
+FREQUENT_PHRASES_SQL = f"""
+WITH l AS (SELECT regexp_extract_all(line, {WORD_PATTERN_SQL}) AS ws FROM text_lines WHERE line IS NOT NULL),
+     p AS (SELECT unnest(ws[1:len(ws) - 1]) AS a, unnest(ws[2:len(ws)]) AS b FROM l WHERE len(ws) > 1),
+     q AS (SELECT {fold_sql('a')} AS first, {fold_sql('b')} AS second, count(*) AS n FROM p GROUP BY 1, 2),
+     c AS ({FOLDED_COUNTS_SQL})
+SELECT first, second, q.n, x.n AS n_first, y.n AS n_second,
+       q.n::DOUBLE * (SELECT sum(n) FROM c) / (x.n::DOUBLE * y.n) AS lift
+FROM q JOIN c x ON x.word = first JOIN c y ON y.word = second WHERE q.n >= {defaults.PHRASE_MIN_N}
+"""
+
 LINE_PROFILE_PER_FILE_SQL = f"""
 SELECT file_id,
        CAST(count(*) AS BIGINT) AS lines,

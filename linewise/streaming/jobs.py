@@ -19,7 +19,7 @@ from linewise.functions.text import tokens
 from linewise.functions.values import audit_line, value_text, value_type
 from linewise.operators import batching, profile, routing
 from linewise.operators.merge import union_all
-from linewise.operators.words import count_words
+from linewise.operators.words import count_words, utc_day
 from linewise.streaming.sinks import AdditiveTable, SnapshotTable, write_batch_folders
 
 
@@ -95,6 +95,29 @@ def start_source_sums(feed: DataFrame, table: SnapshotTable) -> DataStreamWriter
     return _snapshot_writer(sums, table)
 
 
+HOURLY_TOTALS_SCHEMA = "hour TIMESTAMP, source STRING, n BIGINT, n_late BIGINT, total DECIMAL(38,0)"
+
+
+def hourly_totals_table(path: str) -> SnapshotTable:
+    return SnapshotTable(path, HOURLY_TOTALS_SCHEMA, ["hour", "source"])
+
+
+def start_hourly_totals(feed: DataFrame, table: SnapshotTable, late_after_hours: int) -> DataStreamWriter:
+    """Records, late records and the exact integer sum per UTC hour of the event and source.
+
+    Copies of a record count once.  A record always counts in its own hour; it
+    is late if it arrived ``late_after_hours`` or more after that hour's end.
+    No bound on lateness is assumed, so the state keeps every record id.
+    """
+    hour = F.floor(F.unix_micros("event_time") / 3_600_000_000)
+    late = F.unix_micros("arrival_time") >= (hour + 1 + late_after_hours) * 3_600_000_000
+    totals = feed.dropDuplicates(["record_id"]).groupBy(
+        F.timestamp_micros(hour * 3_600_000_000).alias("hour"), "source").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"),
+        F.coalesce(F.sum(F.col("value_int").cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("total"))
+    return _snapshot_writer(totals, table)
+
+
 # Per-batch upserts: the batch's own counts added to the stored table.
 
 def upsert_count_table(path: str) -> AdditiveTable:
@@ -130,6 +153,18 @@ def start_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return writer
 
 
+LANDED_FEED_SCHEMA = ("record_id BIGINT, source STRING, event_time TIMESTAMP, value STRING, "
+                      "value_type STRING, day DATE")
+
+
+def start_landing(feed: DataFrame, path: str) -> DataStreamWriter:
+    """Each record once, appended to the folder of its event's UTC day, however late it arrives."""
+    rows = feed.dropDuplicates(["record_id"]).select(
+        "record_id", "source", "event_time", value_text().alias("value"),
+        value_type().alias("value_type"), utc_day("event_time").alias("day"))
+    return start_append(rows, path, ["day"])
+
+
 def start_routed(feed: DataFrame, path: str, columns: Sequence[str]) -> DataStreamWriter:
     """Parity routing (odd values to 'odd' and 'main'), one folder per tag."""
     tagged = routing.route_tagged(feed.select(*columns), routing.parity_router())

@@ -58,6 +58,24 @@ def stream_element_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def stream_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and sums per event hour and source, corrected as late records arrive."""
+    work = fresh_dir(spark, "stream-hours")
+    table = jobs.hourly_totals_table(f"{work}/table")
+    feed = _stream(spark, tables_dir, "element_feed")
+    jobs.run_until_done(jobs.start_hourly_totals(feed, table, defaults.LATE_AFTER_HOURS), f"{work}/checkpoint")
+    return table.read(spark)
+
+
+def stream_land_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed as a table partitioned by event day, each record once."""
+    work = fresh_dir(spark, "stream-landing")
+    feed = _stream(spark, tables_dir, "element_feed")
+    jobs.run_until_done(jobs.start_landing(feed, f"{work}/table"), f"{work}/checkpoint")
+    landed = spark.read.schema(jobs.LANDED_FEED_SCHEMA).parquet(f"{work}/table")
+    return landed.select("day", "record_id", "source", "event_time", "value", "value_type")
+
+
 def stream_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All sources of the feed in one stream, each record with its audit line.
 
@@ -157,6 +175,21 @@ SELECT source, CAST(count(*) AS BIGINT) AS n, CAST(count(value_int) AS BIGINT) A
 FROM element_feed GROUP BY source
 """
 
+HOURLY_TOTALS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour, source, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE arrival_time >= date_trunc('hour', event_time)
+                             + INTERVAL {1 + defaults.LATE_AFTER_HOURS} HOUR) AS BIGINT) AS n_late,
+       CAST(coalesce(sum(CAST(value_int AS HUGEINT)), 0) AS DECIMAL(38,0)) AS total
+FROM (SELECT DISTINCT ON (record_id) * FROM element_feed) GROUP BY 1, 2
+"""
+
+LANDED_FEED_SQL = """
+SELECT CAST(event_time AS DATE) AS day, record_id, source, event_time,
+       coalesce(CAST(value_int AS VARCHAR), value_str) AS value,
+       CASE WHEN value_int IS NOT NULL THEN 'bigint' WHEN value_str IS NOT NULL THEN 'string' ELSE 'void' END AS value_type
+FROM (SELECT DISTINCT ON (record_id) * FROM element_feed)
+"""
+
 LINE_AND_TOKEN_COUNTS_SQL = r"""
 SELECT file_id, CAST(count(*) AS BIGINT) AS lines,
        CAST(coalesce(sum(len(regexp_extract_all(line, '[\p{L}\p{N}_'']+'))), 0) AS BIGINT) AS tokens

@@ -21,6 +21,9 @@ CASES = {
     "line_counts_per_file": (t.line_counts_per_file, t.LINE_PROFILE_PER_FILE_SQL),
     "token_totals_per_file": (t.token_totals_per_file, t.TOKEN_TOTALS_PER_FILE_SQL),
     "case_variant_words": (t.case_variant_words, t.CASE_VARIANTS_SQL),
+    "word_ranking": (t.word_ranking, t.WORD_RANKS_SQL),
+    "file_keywords": (t.file_keywords, t.FILE_KEYWORDS_SQL),
+    "frequent_phrases": (t.frequent_phrases, t.FREQUENT_PHRASES_SQL),
     "wordcount_per_landing_day": (t.wordcount_per_landing_day, t.FOLDED_COUNTS_PER_LANDING_DAY_SQL),
     "flag_listed_tokens": (t.flag_listed_tokens, t.FLAGGED_TOKENS_SQL),
     "listed_word_counts": (t.listed_word_counts, t.LISTED_WORD_COUNTS_SQL),
@@ -57,6 +60,8 @@ CASES = {
     "stream_wordcount": (s.stream_wordcount, t.FOLDED_COUNTS_SQL),
     "stream_word_counts_upsert": (s.stream_word_counts_upsert, t.FOLDED_COUNTS_SQL),
     "stream_line_counts_per_file": (s.stream_line_counts_per_file, s.LINE_AND_TOKEN_COUNTS_SQL),
+    "stream_hourly_totals": (s.stream_hourly_totals, s.HOURLY_TOTALS_SQL),
+    "stream_land_feed": (s.stream_land_feed, s.LANDED_FEED_SQL),
     "stream_element_sums": (s.stream_element_sums, s.SOURCE_SUMS_SQL),
     "stream_union": (s.stream_union, s.FEED_AUDIT_SQL),
     "stream_route": (s.stream_route, s.FEED_ROUTES_SQL),
