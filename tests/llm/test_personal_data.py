@@ -55,6 +55,16 @@ def test_main_kinds_equal_a_plain_scan(spark):
     assert others(13) == ["123-45-6789"] and others(14) == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
+               "DE89 3704 0044 0532 0130 00", "PL61109010140000071219812874", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    for after in ("BIC CAIXESBB", "EUR 20", "30", "2024 1000", numbers[0]):
+        text = f" {after}\n".join(numbers) + f" {after}"
+        spans = find_personal_data(spark.createDataFrame([(text,)], "text string")).first().spans
+        found = [s.match for s in spans if s.kind == "iban"]
+        assert found == [x for n in numbers for x in ([n, after] if after in numbers else [n])], after
+
+
 def test_masking_replaces_each_place_once(spark):
     rows = [(1, "mail é a@b.cc or +1 555 010 9999.", "x"), (2, None, "y"), (3, "plain", None), (3, "plain", None),
             (4, "4111 1111 1111 1111", "z")]
