@@ -7,12 +7,14 @@ letters or digits cost no more than others.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.spans import matches, places, running
+from linewise.llm.spans import around, bound, matches, pieces, places, running, shared
 from linewise.llm.storage import computed
 
 
@@ -54,7 +56,7 @@ KINDS = (
     Kind("iban", _iban(), r"iban|bank|account|konto|compte|cuenta", 0.6, False),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"ssn|social|security", 0.3, False),
 )
-NEARBY = 40  # characters on either side that may hold context words
+NEARBY = 40  # characters on either side that may hold context words, and between entries of a list that share them
 
 
 def _digits(match: Column) -> Column:
@@ -98,14 +100,18 @@ def confirmed(kind: str, match: Column) -> Column:
 
 def _scored(rank: int, kind: Kind, min_score: float) -> Column:
     """The confirmed spans of one kind; its matches are in a column of its name."""
-    def as_span(p: Column) -> Column:
-        near = F.concat_ws(" ", F.right(p["before"], F.lit(NEARBY)), F.left(p["after"], F.lit(NEARBY)))
-        score = F.lit(kind.score) + F.when(near.rlike("(?i)" + kind.context), 0.35).otherwise(0.0)
+    def as_span(p: Column, in_context: Column) -> Column:
+        score = F.lit(kind.score) + F.when(in_context, 0.35).otherwise(0.0)
         return F.struct(p["start"].alias("start"), F.lit(rank).alias("rank"), p["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), score.alias("score"), p["match"].alias("match"))
 
+    def with_scores(placed: Column) -> Column:
+        near = F.transform(placed, lambda p: around(F.col("pieces"), p, NEARBY).rlike("(?i)" + kind.context))
+        return bound(bound(near, lambda marks: shared(marks, placed, NEARBY)),
+                     lambda known: F.transform(placed, lambda p, i: as_span(p, known[i])))
+
     placed = places(F.col("text"), F.lit(kind.pattern), F.col(kind.name))
-    spans = F.transform(F.filter(placed, lambda p: confirmed(kind.name, p["match"])), as_span)
+    spans = bound(F.filter(placed, lambda p: confirmed(kind.name, p["match"])), with_scores)
     if not kind.always:
         spans = F.filter(spans, lambda s: s["score"] >= min_score)
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double,match:string>>")
@@ -125,6 +131,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
     row = F.struct(*[docs[c] for c in kept]).alias("row")
     text = F.coalesce(docs[text_col], F.lit(""))
     found = docs.select(row, text.alias("text"), *[matches(text, F.lit(k.pattern)).alias(k.name) for k in KINDS])
+    some = reduce(or_, [F.size(k.name) > 0 for k in KINDS])
+    found = found.select("*", F.when(some, pieces(F.col("text"))).alias("pieces"))
     spans = [_scored(rank, kind, min_score) for rank, kind in enumerate(KINDS)]
     return computed(found.select("row", F.array_sort(F.concat(*spans)).alias("spans"))).select("row.*", "spans")
 

@@ -58,11 +58,22 @@ def test_main_kinds_equal_a_plain_scan(spark):
 def test_account_numbers_end_where_their_country_says(spark):
     numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
                "DE89 3704 0044 0532 0130 00", "PL61109010140000071219812874", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
-    for after in ("BIC CAIXESBB", "EUR 20", "30", "2024 1000", numbers[0]):
-        text = f" {after}\n".join(numbers) + f" {after}"
-        spans = find_personal_data(spark.createDataFrame([(text,)], "text string")).first().spans
-        found = [s.match for s in spans if s.kind == "iban"]
-        assert found == [x for n in numbers for x in ([n, after] if after in numbers else [n])], after
+    afters = ["BIC CAIXESBB", "EUR 20", "30", "2024 1000", numbers[0]]
+    docs = spark.createDataFrame([(a, f" {a}\n".join(numbers) + f" {a}") for a in afters], "after string, text string")
+    for r in find_personal_data(docs).collect():
+        found = [s.match for s in r.spans if s.kind == "iban"]
+        assert found == [x for n in numbers for x in ([n, r.after] if r.after in numbers else [n])], r.after
+
+
+def test_entries_of_a_list_share_its_context(spark):
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    texts = ["SSN: 123-45-6789, 234-56-7891", "SSN: " + ", ".join(numbers), "\n".join(numbers) + " are social security numbers",
+             "name | ssn\n" + "\n".join(f"Ann é | {n}" for n in numbers), "parts " + ", ".join(numbers),
+             "é" * 1_020 + "SSN 123-45-6789" + " " * 41 + "234-56-7891", "é " * 1_018 + "123-45-6789 ssn"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(2)
+    found = {r.doc_id: [s.match for s in r.spans if s.kind == "ssn"] for r in find_personal_data(docs).collect()}
+    assert found == {0: ["123-45-6789", "234-56-7891"], 1: numbers, 2: numbers, 3: numbers, 4: [],
+                     5: ["123-45-6789"], 6: ["123-45-6789"]}
 
 
 def test_masking_replaces_each_place_once(spark):
