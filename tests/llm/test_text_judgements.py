@@ -37,6 +37,61 @@ def test_phrases_stand_where_a_word_count_finds_them(spark):
     assert [found[i].labels for i in (5, 6, 7, 8)] == ["apache-2.0", "mit", "", "cc-by,cc-by-sa"]
 
 
+BSD = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the "
+       "following conditions\n * are met:\n * 1. Redistributions of source code must retain the above copyright notice.\n * ")
+BSD_END = "\n *\n * THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS''"
+FSF = " as published by\n# the Free Software Foundation; either version "
+FREE = "Permission is hereby granted, free of charge"
+ISC = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+NOTICES = [
+    ("Licensed under the Apache License,\nVersion 2.0", "apache-2.0"),
+    (" * Licensed under the Apache    *\n * License, Version 2.0 (the", "apache-2.0"),
+    ("The ASF licenses this file\n// to you under the Apache License, Version 2.0", "apache-2.0"),
+    ("Apache License\n   Version 2.0, January 2004", "apache-2.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy", "mpl-2.0"),
+    ("Mozilla Public License Version 2.0\n=====\n\n1. Definitions", "mpl-2.0"),
+    ("are subject to the Mozilla Public License Version\n1.1 (the", "mpl-1.1"),
+    ("modify it under the terms of the GNU Lesser General Public License", "gpl,lgpl"),
+    ("modify it under the\ndnl terms of the GNU Lesser\ndnl General Public License" + FSF + "2.1 of", "gpl,lgpl-2.1"),
+    ("under the terms of the GNU Lesser General Public License" + FSF + "3 of", "gpl,lgpl-3.0"),
+    ("under the terms of the GNU Library General Public License" + FSF + "2 of", "gpl,lgpl-2.0"),
+    ("under the terms of the GNU General Public License" + FSF + "2 of", "gpl,gpl-2.0"),
+    ("under the terms of the GNU General Public License" + FSF + "3 of", "gpl,gpl-3.0"),
+    ("under the terms of version 2 of the GNU General Public License", "gpl,gpl-2.0"),
+    ("under the terms of version 3 of the GNU General Public License", "gpl,gpl-3.0"),
+    ("under the terms of the GNU Affero General Public License" + FSF + "3 of", "agpl-3.0,gpl"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", "gpl,gpl-2.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "gpl,gpl-3.0"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999", "gpl,lgpl-2.1"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "gpl,lgpl-3.0"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007", "agpl-3.0,gpl"),
+    ("modify this document under the terms of the GNU Free\nDocumentation License", "gfdl"),
+    (FREE, "mit"), (FREE + ", to any person obtaining a copy\nof this software and", "mit"),
+    (FREE + ", to any person obtaining a copy of the Font Software", "ofl-1.1"),
+    (FREE + ", to any person or organization\nobtaining a copy of the software", "boost"),
+    (FREE + ", to any person obtaining a copy of the Unicode data files", "unicode"),
+    ("Redistribution and use in source and binary forms", "bsd"), (BSD + BSD_END, "bsd-2-clause"),
+    (BSD + "3. Neither the name of the owner" + BSD_END, "bsd-3-clause"),
+    (BSD + "3. The name of the author may not be used to endorse products" + BSD_END, "bsd-3-clause"),
+    (BSD + "3. All advertising materials mentioning this\n * 4. Neither the name of the owner" + BSD_END, "bsd-4-clause"),
+    (BSD + "3. The end-user documentation included with the redistribution," + BSD_END, "apache-1.1"),
+    (ISC + ", provided that", "isc"), (ISC + ".", "0bsd"),
+    ("This software is provided 'as-is', without any express or implied\nwarranty.", "zlib"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE", "wtfpl"),
+    ("has waived all copyright and related or neighboring rights", "cc0"),
+    ("modify it under the same terms as Perl itself", "artistic"),
+    ("PSF is making Python available to Licensee", "python"), ("placed in the\npublic domain", "public-domain"),
+    ("permission is granted to redistribute the general terms", ""),
+]
+
+
+def test_standard_headers_and_licence_texts_have_their_labels(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(NOTICES)], "doc_id int, text string").repartition(4)
+    found = {r.doc_id: r.labels for r in scan_licences(docs).collect()}
+    assert [(text, found[i], labels) for i, (text, labels) in enumerate(NOTICES) if found[i] != labels] == []
+
+
 def test_statistics_equal_plain_counts(spark):
     found = {r.doc_id: r for r in quality.with_statistics(rows(spark)).collect()}
     for i, text in enumerate(TEXTS):
