@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import bpe, language, licences, packing, personal, quality, sharding, simhash, substrings
+from linewise.llm import bpe, language, licences, packing, personal, quality, sharding, simhash, substrings, token_files
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,3 +98,10 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Every document's tokens packed into sequences of 4096, with a digest of each piece's ids."""
     model = vocabulary("word_bpe_49k.json", tokenizer_dir)
     return packing.pack_documents(documents(spark, sf_dir), model, length=4096, end_id=2, with_ids=False)
+
+
+def token_files_read_back(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in the token files written for the corpus, and a checksum of its ids read back."""
+    model = vocabulary("byte_bpe_50k.json", tokenizer_dir)
+    path = token_files.write_tokens(documents(spark, sf_dir), model, end_id=2)
+    return token_files.read_tokens(spark, path, with_ids=False).withColumnRenamed("id", "doc_id")
