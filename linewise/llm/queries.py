@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import bpe, language, licences, packing, personal, quality, sharding, simhash, substrings, token_files
+from linewise.llm import bpe, language, licences, packing, personal, quality, search, sharding, simhash, substrings, token_files
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,3 +105,8 @@ def token_files_read_back(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     model = vocabulary("byte_bpe_50k.json", tokenizer_dir)
     path = token_files.write_tokens(documents(spark, sf_dir), model, end_id=2)
     return token_files.read_tokens(spark, path, with_ids=False).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where the benchmark leaked into the corpus."""
+    return search.rank_documents(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), top=10)
