@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.session import fresh_dir
+
 OK = "ok"
 HTTP_ERROR = "http_error"
 TIMEOUT = "timeout"
@@ -119,8 +121,17 @@ class HttpClient:
             raise CallTimeout(str(err)) from err
 
 
+def percent_encoded(value: str | Column) -> Column:
+    """Text for use inside a URL: each UTF-8 byte but ASCII letters, digits and ``-._~`` as ``%XX``.
+
+    ``url_encode`` follows the rules of web forms instead, which write a space as ``+``.
+    """
+    form = F.url_encode(F.col(value) if isinstance(value, str) else value)
+    return F.replace(F.replace(F.replace(form, F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+
 def with_parameters(address: str, **parameters: str | Column) -> Column:
-    """A request URL per row: ``address`` with each column, encoded, as a query parameter."""
+    """A request URL per row: ``address`` with each column, encoded as in web forms, as a query parameter."""
     pairs = [F.concat(F.lit(name + "="), F.url_encode(F.col(c) if isinstance(c, str) else c))
              for name, c in parameters.items()]
     return F.concat_ws("?", F.lit(address), F.concat_ws("&", *pairs))
@@ -168,6 +179,26 @@ def call_per_row(
     return staged.mapInArrow(run, schema)
 
 
+def call_once_per_target(df: DataFrame, *, target: Column, caller: str, call: Callable[[DataFrame], DataFrame],
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """Call once for each distinct ``target`` and give the answer to every row that shares it.
+
+    ``call`` gets a row per target, with the columns ``target`` and
+    ``caller_id``, the lowest value of ``caller`` among its rows, and returns
+    them with the answer's columns (see ``call_per_row``).  Its result is
+    written to the shared folder before it is joined to the rows, so later
+    actions call nothing.  Returns ``keep``, ``target``, ``caller_id`` and the
+    answer.  Rows with a null target share one call.
+    """
+    asked = df.select(*keep, F.col(caller).alias("_caller"), target.alias("target"))
+    answers = call(asked.groupBy("target").agg(F.min("_caller").alias("caller_id")))
+    path = fresh_dir(df.sparkSession, "answers")
+    answers.write.parquet(path)
+    answers = df.sparkSession.read.schema(answers.schema).parquet(path).withColumnRenamed("target", "_target")
+    joined = asked.join(answers, F.col("target").eqNullSafe(F.col("_target")))
+    return joined.select(*keep, "target", *[c for c in answers.columns if c != "_target"])
+
+
 def outcome_counts(results: DataFrame) -> DataFrame:
     """Per (outcome, status): ``elements`` and their total ``attempts``."""
     return results.groupBy("outcome", "status").agg(

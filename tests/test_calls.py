@@ -1,6 +1,14 @@
 """Per-row calls with retries against a fake service built in the test."""
 
+import os
+import urllib.parse
+from datetime import date
+
+import pytest
+
 from linewise.operators import calls
+from linewise.plans.backlog import Backlog
+from linewise.session import fresh_dir
 
 import pyspark.sql.functions as F
 
@@ -52,7 +60,6 @@ def test_call_per_row_and_outcome_counts(spark):
 
 
 def test_calls_on_a_stream_restart_exactly_once(spark):
-    from linewise.session import fresh_dir
     from linewise.streaming import jobs
 
     work = fresh_dir(spark, "test-stream-calls")
@@ -75,3 +82,71 @@ def test_calls_on_a_stream_restart_exactly_once(spark):
     assert spark.read.parquet(f"{work}/out").count() == 10
     assert out == {0: "ok", 1: "ok", 2: "http_error", 3: "timeout", 4: "http_error",
                    10: "http_error", 11: "timeout", 12: "http_error", 13: "ok", 14: "ok"}
+
+
+def test_percent_encoding_is_that_of_urls(spark):
+    texts = [" 8", "a+b*c~d", "%7E+%20", "é日\n", "-._~", "", "&=?/#"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select("t", calls.percent_encoded("t")).collect()
+    assert {t: e for t, e in rows} == {t: urllib.parse.quote(t, safe="-._~") for t in texts}
+
+
+class CountingClient(ScriptedClient):
+    """Notes each request as a new file of ``folder``."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def get(self, request, timeout_s, attempt):
+        name = f"{str(request).rsplit('/', 1)[-1]}-{attempt}-{os.urandom(6).hex()}"
+        with open(os.path.join(self.folder, name), "w"):
+            return super().get(request, timeout_s, attempt)
+
+
+def _made(folder):
+    return sorted(name.rsplit("-", 1)[0] for name in os.listdir(folder))
+
+
+def test_rows_that_share_a_target_share_one_call(spark, tmp_path):
+    folder = str(tmp_path)
+    rows = [(i, "abca"[i % 4]) for i in range(40)] + [(50, "d"), (41, None), (42, None)]
+    df = spark.createDataFrame(rows, "id BIGINT, k STRING").repartition(6)
+
+    def call(targets):
+        return calls.call_per_row(targets, request=F.coalesce("target", F.lit("none")), policy=calls.RetryPolicy(3, 100),
+                                  client_factory=lambda: CountingClient(folder), keep=("target", "caller_id"))
+
+    out = calls.call_once_per_target(df, target=F.col("k"), caller="id", call=call, keep=("id",))
+    found = {r.id: r for r in out.collect()}
+    out.count()  # a further action calls nothing
+    assert _made(folder) == ["a-1", "b-1", "b-2", "b-3", "c-1", "d-1", "d-2", "d-3", "none-1"]
+    assert {i: r.target for i, r in found.items()} == dict(rows)
+    assert {r.target: r.caller_id for r in found.values()} == {"a": 0, "b": 1, "c": 2, "d": 50, None: 41}
+    assert {r.target: (r.attempts, r.status, r.outcome) for r in found.values()} == {
+        "a": (1, 200, "ok"), "b": (3, 200, "ok"), "c": (1, 404, "http_error"), "d": (3, None, "timeout"), None: (1, 200, "ok")}
+
+
+def test_backlog_calls_only_new_and_pending_items(spark, tmp_path):
+    folder, backlog = str(tmp_path), Backlog(fresh_dir(spark, "test-backlog"), "STRING")
+    due = {date(2026, 1, 5): "ab", date(2026, 1, 6): "cd", date(2026, 1, 7): "", date(2026, 1, 9): "e"}
+    expected = {date(2026, 1, 5): ["a-1", "b-1"], date(2026, 1, 6): ["b-2", "c-1", "d-1"],
+                date(2026, 1, 7): ["b-3", "d-2"], date(2026, 1, 9): ["d-3", "e-1"]}
+
+    def run(day, items):
+        before = _made(folder)
+        new = spark.createDataFrame([(i, f"http://service.invalid/{i}") for i in items], "id STRING, request STRING")
+        done = backlog.run(new, day, lambda: CountingClient(folder), timeout_ms=100)
+        after = _made(folder)
+        for name in before:
+            after.remove(name)
+        return done, after
+
+    assert backlog.read(spark).count() == 0
+    for day, items in due.items():
+        assert run(day, items) == (True, expected[day])
+        assert run(day, items) == (False, [])
+    state = {r.id: (r.attempts, r.last_run.day, r.status, r.outcome) for r in backlog.read(spark).collect()}
+    assert state == {"a": (1, 5, 200, "ok"), "b": (3, 7, 200, "ok"), "c": (1, 6, 404, "http_error"),
+                     "d": (3, 9, None, "pending"), "e": (1, 9, 429, "pending")}
+    assert run(date(2026, 1, 5), "x") == (False, [])
+    with pytest.raises(ValueError):
+        run(date(2026, 1, 8), "x")
