@@ -42,3 +42,6 @@ PHRASE_MIN_N = 5
 
 # How long after its end an hour's records still count as on time.
 LATE_AFTER_HOURS = 1
+
+# Where the records of the feed come from.
+FEED_SOURCES = ("left", "right", "side")

@@ -1,116 +1,58 @@
-"""An incrementally maintained word-count table on plain parquet files.
-
-The store is a folder of versions, ``v-000001``, ``v-000002``, ...  A merge
-writes a *delta* version: the counts of the newly merged files only, and
-their file keys.  Every few merges the deltas are compacted into a *base*
-version holding the complete counts and every merged file.  A reader sums
-the newest base and the deltas after it (one partially aggregated shuffle,
-or none when the newest version is a base).  So a merge writes in
-proportion to what it adds, not to the size of the table, and a read
-never sums more than ``compact_after`` deltas.
-
-A version becomes visible only when its marker is written, after its data:
-``_COMMITTED`` for a delta, ``_COMMITTED_BASE`` for a base.  A rerun for
-the same files finds nothing new and writes nothing; a crash before the
-marker leaves an uncommitted folder that the next merge overwrites.
-Older versions are left in place.
+"""A word-count table that grows with the files that land.
+
+It is one Parquet table partitioned by load.  A merge counts the words of the
+files that no load has yet and writes them, together with the list of those
+files, as a partition of its own, in one job: a merge that fails leaves
+nothing behind, and a rerun finds nothing new.  Readers sum the loads.
 """
 
 from __future__ import annotations
 
 import argparse
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.operators.merge import union_all
 from linewise.operators.words import count_words
 from linewise.sources.text import read_text_lines
 
-COUNTS_SCHEMA = "word STRING, n BIGINT"
-_DELTA = "_COMMITTED"
-_BASE = "_COMMITTED_BASE"
-COMPACT_AFTER = 8
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+FILES_AT_ONCE = 10_000
 
 
 class CountStore:
-    """Versioned word counts under ``root`` with a ledger of merged files.
+    """Word counts at ``root`` and the files they come from.
 
     Files are identified by the column ``file_key`` of the lines merged in
-    (``file_id BIGINT`` for line tables, ``path STRING`` for files read
-    from storage).  After ``compact_after`` deltas on top of a base, a
-    merge also writes a new base.
+    (``file_id BIGINT`` for line tables, ``path STRING`` for files read from
+    storage).  A row of the table is a word with its count or, without a word,
+    a merged file.
     """
 
-    def __init__(self, root: str, file_key: str = "file_id", file_key_type: str = "BIGINT",
-                 compact_after: int = COMPACT_AFTER) -> None:
+    def __init__(self, root: str, file_key: str = "file_id", file_key_type: str = "BIGINT") -> None:
         self.root = root.rstrip("/")
         self.file_key = file_key
-        self.files_schema = f"{file_key} {file_key_type}"
         self.key_type = file_key_type
-        self.compact_after = max(1, compact_after)
-
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/v-{version:06d}"
-
-    def _committed(self, spark: SparkSession) -> dict[int, bool]:
-        """Committed versions, each mapped to True when it is a base."""
-        fs, root = _fs(spark, self.root)
-        if not fs.exists(root):
-            return {}
-        found: dict[int, bool] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith("v-")):
-                continue
-            if fs.exists(status.getPath().suffix(f"/{_BASE}")):
-                found[int(name[2:])] = True
-            elif fs.exists(status.getPath().suffix(f"/{_DELTA}")):
-                found[int(name[2:])] = False
-        return found
-
-    def _live(self, spark: SparkSession) -> list[int]:
-        """The newest base (if any) and every committed delta after it."""
-        committed = self._committed(spark)
-        bases = [v for v, is_base in committed.items() if is_base]
-        first = max(bases) if bases else 1
-        return sorted(v for v in committed if v >= first)
+        self.schema = f"{file_key} {file_key_type}, word STRING, n BIGINT, load BIGINT"
 
-    def latest(self, spark: SparkSession) -> int:
-        """The newest committed version, 0 when the store is empty."""
-        return max(self._committed(spark), default=0)
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("load").parquet(self.root)
+        return spark.read.schema(self.schema).parquet(self.root)
 
-    def _read_part(self, spark: SparkSession, versions: list[int], part: str,
-                   schema: str) -> DataFrame:
-        if not versions:
-            return spark.createDataFrame([], schema)
-        return union_all([spark.read.schema(schema).parquet(f"{self._version_dir(v)}/{part}")
-                          for v in versions])
+    def latest(self, spark: SparkSession) -> int:
+        """The number of the last load, 0 when there is none."""
+        return self._rows(spark).agg(F.max("load")).first()[0] or 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored counts: ``word, n``."""
-        live = self._live(spark)
-        counts = self._read_part(spark, live, "counts", COUNTS_SCHEMA)
-        if len(live) <= 1:
-            return counts
+        counts = self._rows(spark).where(F.col("word").isNotNull())
         return counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
     def merged_files(self, spark: SparkSession) -> DataFrame:
-        """The keys of every file merged so far (each once: merges add only new files)."""
-        return self._read_part(spark, self._live(spark), "files", self.files_schema)
-
-    def _commit(self, spark: SparkSession, version: int, marker: str) -> None:
-        fs, folder = _fs(spark, self._version_dir(version))
-        fs.create(folder.suffix(f"/{marker}"), True).close()
+        """The keys of every file merged so far, each once."""
+        return self._rows(spark).where(F.col("word").isNull()).select(self.file_key)
 
     def unmerged(self, spark: SparkSession, files: DataFrame) -> DataFrame:
         """The rows of ``files`` whose file was not merged yet; no file key is a key, too."""
@@ -125,34 +67,20 @@ class CountStore:
         ``files`` lists the files to merge by their key; unless given, it is
         taken from ``lines``.  Returns False, writing nothing, when every
         file was merged before; with ``files`` no line is read for that.
+        Merges into one table run one after another.
         """
         key = F.col(self.file_key).cast(self.key_type)
         listed = (lines if files is None else files).select(key.alias(self.file_key)).distinct()
         new_files = self.unmerged(spark, listed)
         if new_files.isEmpty():
             return False
-        version = self.latest(spark)
-        target = self._version_dir(version + 1)
-        new_files.write.mode("overwrite").parquet(f"{target}/files")
-        own = spark.read.schema(self.files_schema).parquet(f"{target}/files").toDF("_own")
-        new_lines = lines.join(own, key.eqNullSafe(F.col("_own")), "left_semi")
-        count_words(new_lines, line, fold=True).write.mode("overwrite").parquet(f"{target}/counts")
-        self._commit(spark, version + 1, _DELTA)
-        if len(self._live(spark)) > self.compact_after:
-            self.compact(spark)
+        own = new_files.toDF("_own")
+        counts = count_words(lines.join(own, key.eqNullSafe(F.col("_own")), "left_semi"), line, fold=True)
+        load = new_files.unionByName(counts, allowMissingColumns=True)
+        (load.withColumn("load", F.lit(self.latest(spark) + 1).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(self.root))
         return True
 
-    def compact(self, spark: SparkSession) -> int:
-        """Write the current counts and files as a new base version; returns it."""
-        version = self.latest(spark)
-        if version == 0 or self._committed(spark)[version]:
-            return version
-        target = self._version_dir(version + 1)
-        self.read(spark).write.mode("overwrite").parquet(f"{target}/counts")
-        self.merged_files(spark).write.mode("overwrite").parquet(f"{target}/files")
-        self._commit(spark, version + 1, _BASE)
-        return version + 1
-
 
 def landed_since(files: DataFrame, cutoff: datetime, never: tuple[int, ...] = ()) -> DataFrame:
     """The ids of files landed at or after ``cutoff``, but for those in ``never``."""
@@ -160,23 +88,22 @@ def landed_since(files: DataFrame, cutoff: datetime, never: tuple[int, ...] = ()
     return files.filter(late).select("file_id")
 
 
-def read_unmerged(spark: SparkSession, store: CountStore, pattern: str, *,
-                  recursive: bool = False) -> tuple[DataFrame, DataFrame] | None:
-    """Lines and paths of the files at ``pattern`` that ``store`` lacks; None without any.
+def read_unmerged(spark: SparkSession, store: CountStore, pattern: str, *, recursive: bool = False,
+                  at_once: int = FILES_AT_ONCE) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Lines and paths of the files at ``pattern`` that ``store`` lacks, up to ``at_once`` files at a time.
 
-    The files are listed first, without their contents, and only new ones are read.
+    The files are listed first, without their contents, and only new ones are
+    read.  Each lot must be merged before the next one is asked for.
     """
     reader = spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     listed = reader.load(pattern).select(F.col("path").alias("place"),
                                          F.col("_metadata.file_path").alias("path"))
-    new = store.unmerged(spark, listed).collect()
-    if not new:
-        return None
-    places = [re.sub(r"([\\{}\[\]*?])", r"\\\1", row["place"]) for row in new]
-    paths = spark.createDataFrame([(row["path"],) for row in new], "path STRING")
-    return read_text_lines(spark, places), paths
+    while new := store.unmerged(spark, listed).limit(at_once).collect():
+        places = [re.sub(r"([\\{}\[\]*?])", r"\\\1", row["place"]) for row in new]
+        paths = spark.createDataFrame([(row["path"],) for row in new], "path STRING")
+        yield read_text_lines(spark, places), paths
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -193,8 +120,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("linewise-incremental").getOrCreate()
     store = CountStore(args.store, file_key="path", file_key_type="STRING")
-    new = read_unmerged(spark, store, args.input, recursive=args.recursive)
-    merged = new is not None and store.merge(spark, new[0], line="value", files=new[1])
+    merged = False
+    for lines, paths in read_unmerged(spark, store, args.input, recursive=args.recursive):
+        merged = store.merge(spark, lines, line="value", files=paths)
     print(f"version {store.latest(spark)}" + ("" if merged else " (nothing new)"))
 
 

@@ -20,7 +20,7 @@ from linewise.functions.values import audit_line, value_text, value_type
 from linewise.operators import batching, profile, routing
 from linewise.operators.merge import union_all
 from linewise.operators.words import count_words, utc_day
-from linewise.streaming.sinks import AdditiveTable, SnapshotTable, write_batch_folders
+from linewise.streaming.sinks import AdditiveTable, SnapshotTable, unseen, write_batch_folders
 
 
 def run_until_done(writer: DataStreamWriter, checkpoint: str, *, name: str | None = None) -> None:
@@ -98,30 +98,39 @@ def start_source_sums(feed: DataFrame, table: SnapshotTable) -> DataStreamWriter
 HOURLY_TOTALS_SCHEMA = "hour TIMESTAMP, source STRING, n BIGINT, n_late BIGINT, total DECIMAL(38,0)"
 
 
-def hourly_totals_table(path: str) -> SnapshotTable:
-    return SnapshotTable(path, HOURLY_TOTALS_SCHEMA, ["hour", "source"])
+def hourly_totals_table(path: str) -> AdditiveTable:
+    return AdditiveTable(path, HOURLY_TOTALS_SCHEMA, ["hour", "source"])
 
 
-def start_hourly_totals(feed: DataFrame, table: SnapshotTable, late_after_hours: int) -> DataStreamWriter:
+def start_hourly_totals(feed: DataFrame, table: AdditiveTable, counted: str, late_after_hours: int) -> DataStreamWriter:
     """Records, late records and the exact integer sum per UTC hour of the event and source.
 
-    Copies of a record count once.  A record always counts in its own hour; it
-    is late if it arrived ``late_after_hours`` or more after that hour's end.
-    No bound on lateness is assumed, so the state keeps every record id.
+    Copies of a record count once: the ids of counted records are kept in the
+    folder ``counted`` by event day.  A record always counts in its own hour,
+    however late; it is late if it arrived ``late_after_hours`` or more after
+    that hour's end.
     """
     hour = F.floor(F.unix_micros("event_time") / 3_600_000_000)
     late = F.unix_micros("arrival_time") >= (hour + 1 + late_after_hours) * 3_600_000_000
-    totals = feed.dropDuplicates(["record_id"]).groupBy(
-        F.timestamp_micros(hour * 3_600_000_000).alias("hour"), "source").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"),
-        F.coalesce(F.sum(F.col("value_int").cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("total"))
-    return _snapshot_writer(totals, table)
+    rows = feed.select("record_id", utc_day("event_time").alias("day"), F.timestamp_micros(hour * 3_600_000_000).alias("hour"),
+                       "source", late.alias("late"), F.col("value_int").cast("decimal(38,0)").alias("value"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = unseen(batch.persist(), counted, batch_id, "record_id").persist()
+        table.apply(new.groupBy("hour", "source").agg(
+            F.count("*").alias("n"), F.count_if("late").alias("n_late"),
+            F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,0)").alias("total")), batch_id)
+        write_batch_folders(new.select("record_id", "day"), counted, batch_id, "day")
+        new.unpersist()
+        batch.unpersist()
+
+    return rows.writeStream.foreachBatch(add)
 
 
 # Per-batch upserts: the batch's own counts added to the stored table.
 
 def upsert_count_table(path: str) -> AdditiveTable:
-    return AdditiveTable(path, WORD_COUNTS_SCHEMA, ["word"], "n")
+    return AdditiveTable(path, WORD_COUNTS_SCHEMA, ["word"])
 
 
 def start_word_count_upserts(lines: DataFrame, table: AdditiveTable,
@@ -154,15 +163,20 @@ def start_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 LANDED_FEED_SCHEMA = ("record_id BIGINT, source STRING, event_time TIMESTAMP, value STRING, "
-                      "value_type STRING, day DATE")
+                      "value_type STRING, day DATE, batch BIGINT")
 
 
 def start_landing(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Each record once, appended to the folder of its event's UTC day, however late it arrives."""
-    rows = feed.dropDuplicates(["record_id"]).select(
+    """Each record once, added to the folder of its event's UTC day, however late it arrives."""
+    rows = feed.select(
         "record_id", "source", "event_time", value_text().alias("value"),
         value_type().alias("value_type"), utc_day("event_time").alias("day"))
-    return start_append(rows, path, ["day"])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folders(unseen(batch.persist(), path, batch_id, "record_id"), path, batch_id, "day")
+        batch.unpersist()
+
+    return rows.writeStream.foreachBatch(land)
 
 
 def start_routed(feed: DataFrame, path: str, columns: Sequence[str]) -> DataStreamWriter:

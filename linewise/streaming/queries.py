@@ -8,8 +8,10 @@ shared folder) and returns what the sink holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewise.operators.profile import read_checked
+from linewise.operators.routing import write_by_tag
 from linewise.plans import defaults
 from linewise.session import fresh_dir
 from linewise.sources.tables import SCHEMAS, read_table, stream_table, table_path
@@ -63,7 +65,7 @@ def stream_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream-hours")
     table = jobs.hourly_totals_table(f"{work}/table")
     feed = _stream(spark, tables_dir, "element_feed")
-    jobs.run_until_done(jobs.start_hourly_totals(feed, table, defaults.LATE_AFTER_HOURS), f"{work}/checkpoint")
+    jobs.run_until_done(jobs.start_hourly_totals(feed, table, f"{work}/counted", defaults.LATE_AFTER_HOURS), f"{work}/checkpoint")
     return table.read(spark)
 
 
@@ -77,13 +79,16 @@ def stream_land_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All sources of the feed in one stream, each record with its audit line.
+    """The feed's sources, each a stream of its own, merged into one with an audit line for each record.
 
-    The sources share one table, so one streaming scan serves them all.
+    The feed is first dealt out to a folder per source, so that no stream
+    reads the records of another.
     """
     work = fresh_dir(spark, "stream-union")
-    merged = jobs.audited_union([_stream(spark, tables_dir, "element_feed")])
-    jobs.run_until_done(jobs.start_append(merged, f"{work}/out"), f"{work}/checkpoint")
+    folders = write_by_tag(read_table(spark, tables_dir, "element_feed"), defaults.FEED_SOURCES, f"{work}/sources", "source")
+    streams = [stream_table(spark, folder, "element_feed").withColumn("source", F.lit(source))
+               for source, folder in folders.items()]
+    jobs.run_until_done(jobs.start_append(jobs.audited_union(streams), f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 

@@ -8,14 +8,10 @@ with the batch rather than with the table.
 * ``SnapshotTable`` keeps the latest running value per key from an
   aggregation in update mode (the running values live in the query's state
   store); reading takes, per key, the row of the highest batch id.
-* ``AdditiveTable`` stores each batch's own counts; reading sums per key.
+* ``AdditiveTable`` stores each batch's own counts and sums; reading adds them up per key.
 * ``write_batch_folders`` writes a micro-batch to ``<path>/<tag>=<t>/batch=<id>``,
   replacing exactly those folders when the batch is replayed.
-
-``compact`` folds the batches written so far into a committed base folder,
-``<root>/base/upto=<id>``; reads then merge that base with the later batches
-only (the batch folders are pruned by their partition value), so reading
-cost follows the table, not the number of micro-batches ever run.
+* ``unseen`` leaves out the records that earlier micro-batches have landed.
 """
 
 from __future__ import annotations
@@ -26,86 +22,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-_MARKER = "_COMMITTED"
-
-
 class _BatchTable:
     def __init__(self, root: str, schema: str, keys: Sequence[str]) -> None:
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch_id}")
-
-    def _batches(self, spark: SparkSession) -> DataFrame:
-        path = f"{self.root}/batches"
-        if not _exists(spark, path):
-            return spark.createDataFrame([], f"{self.schema}, batch BIGINT")
-        return spark.read.schema(f"{self.schema}, batch BIGINT").parquet(path)
-
-    def base_batch(self, spark: SparkSession) -> int | None:
-        """The last batch folded into the newest committed base, if any."""
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/base")
-        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return None
-        done = [int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(folder)
-                if st.getPath().getName().startswith("upto=")
-                and fs.exists(st.getPath().suffix(f"/{_MARKER}"))]
-        return max(done) if done else None
-
-    def _rows(self, spark: SparkSession) -> DataFrame:
-        rows = self._batches(spark)
-        base = self.base_batch(spark)
-        if base is None:
-            return rows
-        folded = spark.read.schema(self.schema).parquet(f"{self.root}/base/upto={base}")
-        return folded.withColumn("batch", F.lit(base).cast("bigint")).unionByName(
-            rows.filter(F.col("batch") > base)
-        )
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch; the same one again takes its own place."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._merge(self._rows(spark))
-
-    def compact(self, spark: SparkSession, upto: int | None = None) -> int | None:
-        """Fold batches up to ``upto`` (default: all written) into a new base.
-
-        Returns the last folded batch id, None when there is nothing.  Run it
-        while the stream is stopped, or pass an ``upto`` no later than the
-        last batch the query has committed, so that a replayed batch is never
-        folded twice.  The base becomes visible only with its marker.
-        """
-        rows = self._rows(spark)
-        if upto is not None:
-            rows = rows.filter(F.col("batch") <= upto)
-        last = rows.agg(F.max("batch")).first()[0]
-        if last is None or last == self.base_batch(spark):
-            return last
-        target = f"{self.root}/base/upto={last}"
-        self._merge(rows).write.mode("overwrite").parquet(target)
-        jvm = spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{target}/{_MARKER}")
-        marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
-        return int(last)
+        return self._merge(_table(spark, self.root, f"{self.schema}, batch BIGINT", ["batch"]))
+
+
+def _table(spark: SparkSession, path: str, schema: str, partitions: Sequence[str]) -> DataFrame:
+    """The partitioned table at ``path``, which is empty before the first write."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partitions).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class SnapshotTable(_BatchTable):
     """Latest running values per key, fed by an aggregation in update mode."""
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.write_batch(changed, batch_id)
-
     def _merge(self, rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in self.keys and c != "batch"]
         latest = rows.groupBy(*self.keys).agg(
@@ -115,17 +57,11 @@ class SnapshotTable(_BatchTable):
 
 
 class AdditiveTable(_BatchTable):
-    """Counts summed over micro-batches; a replayed batch replaces its own rows."""
-
-    def __init__(self, root: str, schema: str, keys: Sequence[str], value: str) -> None:
-        super().__init__(root, schema, keys)
-        self.value = value
-
-    def apply(self, counts: DataFrame, batch_id: int) -> None:
-        self.write_batch(counts, batch_id)
+    """Numbers summed over micro-batches, each in its column's type; a replayed batch replaces its own rows."""
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+        sums = [F.sum(c).cast(kind).alias(c) for c, kind in rows.dtypes if c not in self.keys and c != "batch"]
+        return rows.groupBy(*self.keys).agg(*sums)
 
 
 def write_batch_folders(df: DataFrame, path: str, batch_id: int, tag: str) -> None:
@@ -141,3 +77,18 @@ def write_batch_folders(df: DataFrame, path: str, batch_id: int, tag: str) -> No
         .partitionBy(tag, "batch")
         .parquet(path)
     )
+
+
+def unseen(batch: DataFrame, path: str, batch_id: int, key: str, day: str = "day") -> DataFrame:
+    """The rows of a micro-batch, one per ``key``, that no earlier one has written to the table at ``path``.
+
+    Copies of a record must share their ``day``, so only the days of the batch
+    are looked up, and only their keys are read.  The table is written by
+    ``write_batch_folders`` and is its own memory: no state grows with the
+    stream, and a replayed batch doesn't see its own rows.
+    """
+    schema = f"{key} {dict(batch.dtypes)[key]}, {day} DATE, batch BIGINT"
+    days = [row[0] for row in batch.select(day).distinct().collect()]  # calendar days
+    landed = _table(batch.sparkSession, path, schema, [day, "batch"]).where(
+        F.col(day).isin(days) & (F.col("batch") < batch_id)).select(day, key)
+    return batch.dropDuplicates([key]).join(landed, [day, key], "left_anti")

@@ -1,13 +1,12 @@
 """Command line: running lower-cased word counts over text files landing in a folder.
 
 ``--watch FOLDER --table PATH --checkpoint PATH [--glob '*.txt']
-[--max-files N] [--every '1 minute' | --once] [--compact]``
+[--max-files N] [--every '1 minute' | --once]``
 
 Each file is read once (the checkpoint records it), counts are kept in the
 state store and every micro-batch writes the words it changed to the
 table; a restart with the same checkpoint resumes without loss or double
-counting.  ``--once`` processes what has landed and stops; ``--compact``
-then folds the table's batches into a base.
+counting.  ``--once`` processes what has landed and stops.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--max-files", type=int, default=1000, help="files per micro-batch")
     parser.add_argument("--every", default="1 minute", help="micro-batch interval")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
-    parser.add_argument("--compact", action="store_true", help="with --once: compact the table")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("linewise-stream-wordcount").getOrCreate()
@@ -39,8 +37,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     writer = jobs.start_word_counts(lines, table, line="value")
     if args.once:
         jobs.run_until_done(writer, args.checkpoint)
-        if args.compact:
-            table.compact(spark)
         return
     jobs.start_every(writer, args.checkpoint, args.every).awaitTermination()
 

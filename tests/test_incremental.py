@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyspark.sql.functions as F
+import pytest
 import regex
 
 from linewise.plans.incremental import CountStore
@@ -77,33 +79,34 @@ def test_command_line_reads_and_merges_only_new_files(spark, capsys, monkeypatch
     assert store.merged_files(spark).count() == 3
 
 
-def test_deltas_compact_into_a_base_and_crashes_leave_no_trace(spark):
-    store = CountStore(fresh_dir(spark, "test-store-compact"), compact_after=2)
+def test_many_loads_add_up_and_a_failed_one_leaves_no_trace(spark):
+    store = CountStore(fresh_dir(spark, "test-store-loads"))
     # Made-up lines for the test: one new file per round, word 'shared' in all.
-    rounds = [[(f, 1, f"shared w{f} W{f}"), (f, 2, "Shared")] for f in range(1, 7)]
+    rounds = [[(f, 1, f"shared w{f} W{f}"), (f, 2, "Shared")] for f in range(1, 5)]
     seen = []
     for i, rows in enumerate(rounds, start=1):
         seen += rows
         assert store.merge(spark, spark.createDataFrame(seen, SCHEMA))
         assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen))
         assert sorted(r[0] for r in store.merged_files(spark).collect()) == list(range(1, i + 1))
-    committed = store._committed(spark)
-    assert any(committed.values()), committed
-    assert len(store._live(spark)) <= 3
-
-    # A merge that dies before its marker leaves an uncommitted folder.
-    before = store.latest(spark)
-    dead = store._version_dir(before + 1)
-    spark.createDataFrame([("ghost", 1000)], "word STRING, n BIGINT").write.parquet(f"{dead}/counts")
-    assert store.latest(spark) == before
+
+    broken = spark.createDataFrame([(9, 1, "ghost")], SCHEMA).withColumn(
+        "line", F.when(F.col("line_no") == 1, F.raise_error(F.lit("lost"))).otherwise(F.col("line")))
+    with pytest.raises(Exception, match="lost"):
+        store.merge(spark, broken, files=broken.select("file_id"))
+    assert store.latest(spark) == 4
     assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen))
 
-    # The next merge takes that version number and replaces its contents.
-    extra = [(99, 1, "late word")]
-    assert store.merge(spark, spark.createDataFrame(seen + extra, SCHEMA))
-    assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen + extra))
 
-    # An explicit compaction keeps the answer and makes the newest version a base.
-    base = store.compact(spark)
-    assert store._committed(spark)[base] and store._live(spark) == [base]
-    assert {r["word"]: r["n"] for r in store.read(spark).collect()} == dict(_brute(seen + extra))
+def test_files_are_merged_a_few_at_a_time(spark, tmp_path):
+    from linewise.plans.incremental import read_unmerged
+
+    for i in range(5):
+        (tmp_path / f"{i}.txt").write_text(f"shared w{i}\n")
+    store = CountStore(fresh_dir(spark, "test-store-lots"), file_key="path", file_key_type="STRING")
+    sizes = []
+    for lines, paths in read_unmerged(spark, store, f"{tmp_path}/*.txt", at_once=2):
+        sizes.append(paths.count())
+        assert store.merge(spark, lines, line="value", files=paths)
+    assert sizes == [2, 2, 1]
+    assert {r["word"]: r["n"] for r in store.read(spark).collect()} == {"shared": 5} | {f"w{i}": 1 for i in range(5)}

@@ -58,40 +58,6 @@ def test_upserts_restart(spark):
     assert {r["word"]: r["n"] for r in table.read(spark).collect()} == dict(_brute(ROUND_1 + ROUND_2))
 
 
-def test_compaction_keeps_answers(spark):
-    work = fresh_dir(spark, "test-compact")
-    landing, checkpoint = f"{work}/landing", f"{work}/checkpoint"
-    snapshot = jobs.word_count_table(f"{work}/snapshot")
-    additive = jobs.upsert_count_table(f"{work}/additive")
-    assert snapshot.compact(spark) is None and snapshot.base_batch(spark) is None
-
-    def run():
-        lines = stream_table(spark, landing, "text_lines", max_files_per_trigger=1)
-        jobs.run_until_done(jobs.start_word_counts(lines, snapshot), checkpoint + "-s")
-        lines = stream_table(spark, landing, "text_lines", max_files_per_trigger=1)
-        jobs.run_until_done(jobs.start_word_count_upserts(lines, additive), checkpoint + "-a")
-
-    _land(spark, ROUND_1, landing)
-    _land(spark, ROUND_1[:10], landing)
-    run()
-    first = {id(t): t.compact(spark) for t in (snapshot, additive)}
-    assert first[id(snapshot)] is not None and snapshot.base_batch(spark) == first[id(snapshot)]
-    assert first[id(additive)] is not None
-    want = dict(_brute(ROUND_1 + ROUND_1[:10]))
-    assert {r["word"]: r["n"] for r in snapshot.read(spark).collect()} == want
-    assert {r["word"]: r["n"] for r in additive.read(spark).collect()} == want
-
-    # Later batches merge with the base; compacting again changes nothing read.
-    _land(spark, ROUND_2, landing)
-    run()
-    want = dict(_brute(ROUND_1 + ROUND_1[:10] + ROUND_2))
-    for table in (snapshot, additive):
-        assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
-        assert table.compact(spark) > first[id(table)]
-        assert table.compact(spark) == table.base_batch(spark)
-        assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
-
-
 FEED_SCHEMA = ("record_id BIGINT, source STRING, value_int BIGINT, value_str STRING, "
                "event_time TIMESTAMP, arrival_time TIMESTAMP")
 
@@ -173,10 +139,9 @@ def test_stream_wordcount_command_line(spark):
     for name, text in texts[1:]:
         with open(os.path.join(watch, name), "w", encoding="utf-8", newline="") as f:
             f.write(text)
-    stream_job.main(args + ["--compact"])
+    stream_job.main(args)
     table = jobs.word_count_table(f"{work}/table")
     assert {r["word"]: r["n"] for r in table.read(spark).collect()} == {"red": 2, "blue": 2, "green": 1}
-    assert table.base_batch(spark) is not None
 
 
 def test_start_every_runs_and_stops(spark):
@@ -197,7 +162,7 @@ def test_replayed_batch_is_applied_once(spark):
     from linewise.streaming.sinks import AdditiveTable, SnapshotTable
 
     work = fresh_dir(spark, "test-replay")
-    additive = AdditiveTable(f"{work}/additive", "word STRING, n BIGINT", ["word"], "n")
+    additive = AdditiveTable(f"{work}/additive", "word STRING, n BIGINT", ["word"])
     snapshot = SnapshotTable(f"{work}/snapshot", "word STRING, n BIGINT", ["word"])
     first = spark.createDataFrame([("a", 2), ("b", 1)], "word STRING, n BIGINT")
     second = spark.createDataFrame([("a", 3)], "word STRING, n BIGINT")
@@ -250,3 +215,61 @@ def test_checked_load_stream_matches_batch_and_reruns_once(spark):
     assert rows("quarantine") == Counter({
         (1, 3, None, "null_line"): 1, (9, 1, "lost", "unknown_file"): 1,
     })
+
+
+def test_several_streams_merge_and_restart_without_duplicates(spark):
+    work = fresh_dir(spark, "test-merge")
+    places = {source: f"{work}/{source}" for source in ("left", "right", "side")}
+    seen = []
+    for start, sources in ((0, places), (40, ["left"]), (80, ["right", "side"]), (120, [])):
+        rows = [r for r in _feed_rows(start, 40) if r[1] in sources]
+        for source in sources:
+            _land_feed(spark, [r for r in rows if r[1] == source], places[source])
+        seen += [r[0] for r in rows]
+        streams = [stream_table(spark, folder, "element_feed", max_files_per_trigger=1) for folder in places.values()]
+        jobs.run_until_done(jobs.start_append(jobs.audited_union(streams), f"{work}/out"), f"{work}/ck")
+    merged = spark.read.parquet(f"{work}/out").collect()
+    assert sorted(r.record_id for r in merged) == sorted(seen)
+    assert {r.source for r in merged} == set(places) and all(r.log.startswith("Rx: ") for r in merged)
+
+
+def _late_feed(rounds):
+    """Records made up for the test: copies within and across rounds, some of them days late."""
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 5, 10, 30)
+    rows = [(i, ("left", "side")[i % 2], i, None, t + dt.timedelta(hours=7 * i), t + dt.timedelta(hours=7 * i + i % 4))
+            for i in range(24)]
+    return [[rows[i] for i in ids] for ids in rounds]
+
+
+def test_feed_lands_once_and_totals_are_corrected_across_restarts(spark):
+    work = fresh_dir(spark, "test-landing")
+    landing, table = f"{work}/landing", jobs.hourly_totals_table(f"{work}/totals")
+    rounds = _late_feed([[*range(10), 3, 3], [2, 9, *range(12, 20)], [10, 11, 5, *range(20, 24)], [0, 23]])
+    for rows in [*rounds, []]:
+        if rows:
+            _land_feed(spark, rows, landing)
+        feed = lambda: stream_table(spark, landing, "element_feed")
+        jobs.run_until_done(jobs.start_landing(feed(), f"{work}/table"), f"{work}/ck-l")
+        jobs.run_until_done(jobs.start_hourly_totals(feed(), table, f"{work}/counted", 1), f"{work}/ck-h")
+    landed = spark.read.schema(jobs.LANDED_FEED_SCHEMA).parquet(f"{work}/table").collect()
+    want = {r[0]: r for rows in rounds for r in rows}
+    assert sorted(r.record_id for r in landed) == sorted(want)
+    assert all(r.day == want[r.record_id][4].date() and r.value == str(r.record_id) for r in landed)
+    totals = {(r.hour, r.source): (r.n, r.n_late, int(r.total)) for r in table.read(spark).collect()}
+    hour = lambda r: r[4].replace(minute=0)
+    assert totals == {(hour(r), r[1]): (1, int((r[5] - hour(r)).total_seconds() >= 7200), r[2]) for r in want.values()}
+
+
+def test_a_replayed_batch_finds_its_records_unseen(spark):
+    import datetime as dt
+
+    from linewise.streaming.sinks import unseen, write_batch_folders
+
+    path, day = f"{fresh_dir(spark, 'test-unseen')}/t", dt.date(2026, 1, 5)
+    batches = [[(1, day), (2, day), (2, day)], [(2, day), (3, day)]]
+    for batch_id in (0, 1, 1):
+        batch = spark.createDataFrame(batches[batch_id], "id BIGINT, day DATE")
+        write_batch_folders(unseen(batch, path, batch_id, "id"), path, batch_id, "day")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
