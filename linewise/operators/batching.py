@@ -15,7 +15,10 @@ key holding a third of all rows is still spread over many tasks.
 from __future__ import annotations
 
 import logging
+import pickle
+import tempfile
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -34,15 +37,54 @@ Hook = Callable[..., Any]
 LOGGED_VALUES = 10_000
 
 
+def shown(logger: logging.Logger) -> logging.Logger:
+    """``logger``, ready for entries from a task.
+
+    A Python worker has no logging set up and would drop entries below warnings.
+    """
+    logger.setLevel(logging.INFO)
+    if not logger.hasHandlers():
+        logger.addHandler(logging.StreamHandler())
+    return logger
+
+
+class Buffer:
+    """Values in the order they came; all but the last LOGGED_VALUES or so wait in a temporary file of the task."""
+
+    def __init__(self) -> None:
+        self.recent: list = []
+        self.lots = 0
+        self.size = 0
+        self.file = None
+
+    def extend(self, values: list) -> None:
+        self.recent += values
+        self.size += len(values)
+        if len(self.recent) >= LOGGED_VALUES:
+            self.file = self.file or tempfile.TemporaryFile()
+            pickle.dump(self.recent, self.file, pickle.HIGHEST_PROTOCOL)
+            self.recent, self.lots = [], self.lots + 1
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __iter__(self) -> Iterator[Any]:
+        if self.file:
+            self.file.seek(0)
+            for _ in range(self.lots):
+                yield from pickle.load(self.file)
+        yield from self.recent
+
+    def close(self) -> None:
+        if self.file:
+            self.file.close()
+
+
 def _log_buffer(kind: str) -> Hook:
-    def finish(buffer: list, context: dict) -> None:
-        # A Python worker has no logging set up and would drop entries below warnings.
-        log.setLevel(logging.INFO)
-        if not log.hasHandlers():
-            log.addHandler(logging.StreamHandler())
-        for start in range(0, len(buffer), LOGGED_VALUES):
-            log.info("%s partition=%s batch=%s values=%s", kind, context.get("partition"),
-                     context.get("batch"), buffer[start : start + LOGGED_VALUES])
+    def finish(buffer: list | Buffer, context: dict) -> None:
+        values = iter(buffer)
+        while some := list(islice(values, LOGGED_VALUES)):
+            shown(log).info("%s partition=%s batch=%s values=%s", kind, context.get("partition"), context.get("batch"), some)
     return finish
 
 
@@ -84,14 +126,15 @@ def process_with_lifecycle(
     *,
     value: str,
     setup: Callable[[dict], None] | None = None,
-    teardown: Callable[[list, dict], None] | None = None,
+    teardown: Callable[[Buffer, dict], None] | None = None,
 ) -> DataFrame:
     """Pass rows through unchanged; one function instance per partition.
 
     ``setup(context)`` runs once before the instance's first row and
     ``teardown(buffer, context)`` once after its last, also when processing
-    fails; the buffer holds every ``value`` the instance saw and is never
-    emitted.  The default teardown logs the buffer.  A lost executor
+    fails; the buffer gives every ``value`` the instance saw, in order, and is
+    never emitted.  It keeps a bounded number of them in memory and the rest
+    in a temporary file.  The default teardown logs the buffer.  A lost executor
     skips teardown, and a retried task runs both hooks again.
     """
     end = teardown or _log_buffer("instance")
@@ -103,7 +146,7 @@ def process_with_lifecycle(
         ctx = TaskContext.get()
         context = {"partition": ctx.partitionId() if ctx else -1,
                    "attempt": ctx.attemptNumber() if ctx else 0}
-        buffer: list = []
+        buffer = Buffer()
         if setup:
             setup(context)
         try:
@@ -111,7 +154,10 @@ def process_with_lifecycle(
                 buffer.extend(batch.column(value).to_pylist())
                 yield batch
         finally:
-            end(buffer, context)
+            try:
+                end(buffer, context)
+            finally:
+                buffer.close()
 
     return df.mapInArrow(run, schema)
 

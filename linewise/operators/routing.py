@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.values import BIGINT, STRING, VOID, value_text, value_type
+from linewise.operators.batching import LOGGED_VALUES, shown
 
 Consumer = Callable[[str, list, dict], None]
 
@@ -81,11 +82,11 @@ def outputs(tagged: DataFrame, declared: Sequence[str], tag: str = "tag") -> dic
 
 
 def log_consumer(tag: str, lines: list, context: dict) -> None:
-    """The default consumer: a count per batch at INFO, each line at DEBUG."""
-    log = logging.getLogger("linewise.routing")
-    log.info("output %s partition %s: %d rows", tag, context.get("partition"), len(lines))
-    for line in lines:
-        log.debug("output %s: %s", tag, line)
+    """The default consumer: writes an output's lines to the worker's log, many to an entry."""
+    log = shown(logging.getLogger("linewise.routing"))
+    for start in range(0, len(lines), LOGGED_VALUES):
+        some = lines[start : start + LOGGED_VALUES]
+        log.info("output %s partition %s: %d rows\n%s", tag, context.get("partition"), len(some), "\n".join(map(str, some)))
 
 
 def consume_each(tagged: DataFrame, log: Column, consumer: Consumer | None = None,

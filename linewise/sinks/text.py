@@ -5,18 +5,21 @@ than files named after the prefix.  A sink refuses an output prefix that
 already exists unless the caller passes ``mode="overwrite"``, which
 replaces the earlier output so that a rerun leaves no stale shard behind.
 
-Framed shards start with a header line and end with footer lines.  The frame
-is added inside each task as the last step before the writer.  A task starts a
-new frame after ``max_lines`` body lines, which is where the writer starts a new
-file, so every file holds one whole frame and stays of a readable size.  Tasks
-without rows write nothing; an output without any row gets one frame-only shard.
+Framed shards start with a header line and end with footer lines.  Each task
+joins its lines to whole shards of at most ``max_lines`` lines and about
+``max_bytes`` bytes and hands them to the writer one by one, so every file
+holds one whole frame and can be read back as one string, however long the
+lines are.  Tasks without rows write nothing; an output without any row gets
+one frame-only shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -27,6 +30,8 @@ FOOTER_THANKS = THANKS_LINE
 
 #: Lines in one shard, unless the caller says otherwise.
 MAX_SHARD_LINES = 1_000_000
+#: Bytes of the lines in one shard, unless a single line is longer.
+MAX_SHARD_BYTES = 64 << 20
 
 
 def footer_lines(signature: str) -> list[str]:
@@ -45,19 +50,75 @@ def _shard_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
             if s.isFile() and not s.getPath().getName().startswith(("_", "."))}
 
 
+def _shards(header: Sequence[str] = (), footer: Sequence[str] = (), max_lines: int | None = None,
+            max_bytes: int = MAX_SHARD_BYTES, key_type: pa.DataType | None = None):
+    """Join lines to shards, a row each; with ``key_type`` the rows come sorted by a key before the line."""
+    head, tail = (pa.array(list(lines), pa.string()) for lines in (header, footer))
+
+    def joined(parts: list[pa.Array]) -> pa.Array:
+        lines = pa.concat_arrays([head, *parts, tail])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.Array] = []  # of the shard that is being filled
+        lines = size = 0
+        key = None
+
+        def shard() -> pa.RecordBatch:
+            columns = [joined(parts)] if key_type is None else [key, joined(parts)]
+            return pa.RecordBatch.from_arrays(columns, ["key", "value"][-len(columns) :])
+
+        for batch in batches:
+            values = pc.fill_null(batch.column(batch.num_columns - 1).cast(pa.string()), "")
+            ends = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+            keys = batch.column(0).cast(key_type) if key_type else None
+            at = 0
+            while at < len(values):
+                if keys is not None:
+                    own = keys.slice(at, 1)
+                    if parts and not own.equals(key):
+                        yield shard()
+                        parts, lines, size = [], 0, 0
+                    key = own
+                before = int(ends[at - 1]) if at else 0
+                stop = int(np.searchsorted(ends, before + max_bytes - size, "right"))
+                if max_lines:
+                    stop = min(stop, at + max_lines - lines)
+                if keys is not None:
+                    stop = min(stop, at + _run_length(keys.slice(at)))
+                if stop <= at and parts:  # this shard is full
+                    yield shard()
+                    parts, lines, size = [], 0, 0
+                    continue
+                stop = max(stop, at + 1)
+                parts.append(values.slice(at, stop - at))
+                lines, size, at = lines + stop - at, size + int(ends[stop - 1]) - before, stop
+        if parts:
+            yield shard()
+
+    return run
+
+
+def _run_length(keys: pa.Array) -> int:
+    """How many values at the start of ``keys`` are equal; nulls are equal to each other."""
+    first = keys[0]
+    same = pc.is_null(keys) if not first.is_valid else pc.fill_null(pc.equal(keys, first), False)
+    differ = pc.index(same, False).as_py()
+    return len(keys) if differ < 0 else differ
+
+
 def write_text_shards(df: DataFrame, path: str, column: str = "value",
-                      max_lines: int | None = MAX_SHARD_LINES, *,
+                      max_lines: int | None = MAX_SHARD_LINES, *, max_bytes: int = MAX_SHARD_BYTES,
                       mode: str = "errorifexists") -> None:
     """Write ``column`` as LF-ended lines in shards under ``path``, no order.
 
     An empty input still leaves a readable, empty output folder.  No shard
-    holds more than ``max_lines`` lines, whatever the partition sizes; with
-    None each partition is one shard.
+    holds more than ``max_lines`` lines (None: any number) or, but for a single
+    longer line, ``max_bytes`` bytes, whatever the partition sizes.
     """
-    writer = df.select(F.col(column).cast("string").alias("value")).write.mode(mode)
-    if max_lines:
-        writer = writer.option("maxRecordsPerFile", max_lines)
-    writer.text(path)
+    lines = df.select(F.col(column).cast("string").alias("value"))
+    shards = lines.mapInArrow(_shards(max_lines=max_lines, max_bytes=max_bytes), "value STRING")
+    shards.write.mode(mode).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -65,7 +126,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
     Each shard is read whole and split at LF, so a line is returned as
     written; a line reader would drop a U+FEFF that happens to start a
-    shard.  The sinks bound the lines of a shard.
+    shard.  The sinks bound the bytes of a shard.
     """
     files = spark.read.text(path, wholetext=True)
     lines = F.split(F.col("value"), "\n", -1)
@@ -73,45 +134,21 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.explode(F.slice(lines, 1, F.size(lines) - 1)).alias("value"))
 
 
-def _frame(header: Sequence[str], footer: Sequence[str], max_lines: int):
-    schema = pa.schema([pa.field("value", pa.string(), nullable=True)])
-    head = pa.RecordBatch.from_arrays([pa.array(list(header), pa.string())], schema=schema)
-    tail = pa.RecordBatch.from_arrays([pa.array(list(footer), pa.string())], schema=schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        started, room = False, 0
-        for batch in batches:
-            values = batch.column(0).cast(pa.string())
-            while len(values):
-                if not room:
-                    if started:
-                        yield tail
-                    yield head
-                    started, room = True, max_lines
-                part, values = values.slice(0, room), values.slice(room)
-                room -= len(part)
-                # One fixed schema for every batch, nullability included.
-                yield pa.RecordBatch.from_arrays([part], schema=schema)
-        if started:
-            yield tail
-
-    return run
-
-
 def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
                       footer: Sequence[str] = (), column: str = "value",
-                      max_lines: int = MAX_SHARD_LINES, mode: str = "errorifexists") -> None:
+                      max_lines: int = MAX_SHARD_LINES, max_bytes: int = MAX_SHARD_BYTES,
+                      mode: str = "errorifexists") -> None:
     """Write lines in shards that each start with ``header`` and end with ``footer``.
 
-    Every shard holds 1 to ``max_lines`` lines between its header and footer;
-    an empty input yields one shard that is only the frame.
+    Every shard holds 1 to ``max_lines`` lines between its header and footer,
+    and more than ``max_bytes`` bytes only if a single line does; an empty
+    input yields one shard that is only the frame.
     """
     spark = df.sparkSession
     body = df.select(F.col(column).cast("string").alias("value"))
     earlier = _shard_sizes(spark, path)
-    framed = body.mapInArrow(_frame(header, footer, max_lines), "value STRING")
-    framed.write.mode(mode).option(
-        "maxRecordsPerFile", len(header) + max_lines + len(footer)).text(path)
+    framed = body.mapInArrow(_shards(header, footer, max_lines, max_bytes), "value STRING")
+    framed.write.mode(mode).option("maxRecordsPerFile", 1).text(path)
     written = {name: size for name, size in _shard_sizes(spark, path).items() if name not in earlier}
     if not any(written.values()):
         frame = [(line,) for line in [*header, *footer]]
@@ -123,65 +160,6 @@ def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
         p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
 
 
-def _frame_runs(key_type: pa.DataType, header: Sequence[str], footer: Sequence[str],
-                max_lines: int = MAX_SHARD_LINES):
-    """Frame every run of equal keys in a partition sorted by key.
-
-    Input batches are ``key, value``; output rows are ``key, value, ord``
-    where ``ord`` numbers the rows of the partition in output order.  A run
-    may span batches; its header comes before its first row and its footer
-    after its last, and a new frame starts after every ``max_lines`` rows.
-    """
-    schema = pa.schema([pa.field("key", key_type), pa.field("value", pa.string()),
-                        pa.field("ord", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-        import pyarrow.compute as pc
-
-        state = {"open": False, "key": None, "ord": 0, "room": 0}
-
-        def emit(keys: pa.Array, values: pa.Array) -> pa.RecordBatch:
-            start = state["ord"]
-            state["ord"] += len(values)
-            ords = pa.array(np.arange(start, state["ord"], dtype=np.int64))
-            return pa.RecordBatch.from_arrays([keys, values, ords], schema=schema)
-
-        def frame(lines: Sequence[str], key) -> pa.RecordBatch:
-            return emit(pa.array([key] * len(lines), key_type), pa.array(list(lines), pa.string()))
-
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            keys = batch.column(0).cast(key_type)
-            values = batch.column(1).cast(pa.string())
-            if n > 1:
-                a, b = keys.slice(1), keys.slice(0, n - 1)
-                differ = pc.or_(pc.fill_null(pc.not_equal(a, b), False),
-                                pc.not_equal(pc.is_null(a), pc.is_null(b)))
-                starts = [0, *(np.flatnonzero(differ.to_numpy(zero_copy_only=False)) + 1)]
-            else:
-                starts = [0]
-            bounds = [*starts, n]
-            for s, e in zip(bounds[:-1], bounds[1:]):
-                key = keys[s].as_py()
-                while s < e:
-                    if not (state["open"] and state["key"] == key and state["room"]):
-                        if state["open"]:
-                            yield frame(footer, state["key"])
-                        yield frame(header, key)
-                        state.update(open=True, key=key, room=max_lines)
-                    n_rows = min(e - s, state["room"])
-                    yield emit(keys.slice(s, n_rows), values.slice(s, n_rows))
-                    state["room"] -= n_rows
-                    s += n_rows
-        if state["open"]:
-            yield frame(footer, state["key"])
-
-    return run
-
-
 def _listed_partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
     """The values of ``column`` that have a ``<column>=<value>`` folder under ``path``."""
     from urllib.parse import unquote
@@ -204,13 +182,12 @@ def _listed_partition_values(spark: SparkSession, path: str, column: str) -> lis
 def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[str] = (),
                          footer: Sequence[str] = (), column: str = "value",
                          declared: DataFrame | None = None, max_lines: int = MAX_SHARD_LINES,
-                         mode: str = "errorifexists") -> None:
+                         max_bytes: int = MAX_SHARD_BYTES, mode: str = "errorifexists") -> None:
     """Write lines into one folder per value of ``by``, every shard framed.
 
     Rows stay in their partitions: each task sorts its rows by ``by`` and
     frames each run of one value, so a value held by many tasks gets one
-    framed shard per task and no task has to hold a whole value.  A running
-    order column keeps every frame in place through the writer's ordering.
+    framed shard per task and no task has to hold a whole value.
     ``declared`` (one column ``by``) lists values that must get a folder
     even without rows; each of those gets one frame-only shard.
     """
@@ -218,15 +195,10 @@ def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[
     key_type = df.schema[by].dataType
     body = df.select(F.col(by).alias("key"), F.col(column).cast("string").alias("value"))
     framed = body.sortWithinPartitions("key").mapInArrow(
-        _frame_runs(to_arrow_type(key_type), header, footer, max_lines),
-        f"key {key_type.simpleString()}, value STRING, ord BIGINT",
-    )
-    (
-        framed.sortWithinPartitions("key", "ord")
-        .select(F.col("key").alias(by), "value")
-        .write.mode(mode).option("maxRecordsPerFile", len(header) + max_lines + len(footer))
-        .partitionBy(by).text(path)
+        _shards(header, footer, max_lines, max_bytes, to_arrow_type(key_type)),
+        f"key {key_type.simpleString()}, value STRING",
     )
+    framed.withColumnRenamed("key", by).write.mode(mode).option("maxRecordsPerFile", 1).partitionBy(by).text(path)
     if declared is None:
         return
     present = _listed_partition_values(spark, path, by)

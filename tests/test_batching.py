@@ -175,3 +175,24 @@ def test_bundles_are_capped_by_the_batch_size(spark, tmp_path):
     assert len(starts) == len(finishes) >= 4
     assert all(0 < s <= 97 for _, _, s in finishes)
     assert sum(s for _, _, s in finishes) == df.count()
+
+
+def test_buffer_keeps_few_values_in_memory():
+    buffer, seen = batching.Buffer(), []
+    for start in range(0, 95_000, 950):
+        values = [*range(start, start + 949), None]
+        buffer.extend(values)
+        seen += values
+        assert len(buffer.recent) < batching.LOGGED_VALUES
+    assert len(buffer) == len(seen) and list(buffer) == seen == list(buffer)
+    buffer.close()
+
+
+def test_a_large_partition_is_torn_down_once_with_all_its_values(spark, tmp_path):
+    def teardown(buffer, context):
+        with open(f"{tmp_path}/{context['partition']}", "x") as f:
+            f.write(f"{len(buffer)} {sum(buffer)} {len(buffer.recent) < 20_000}")
+
+    df = spark.range(300_000).coalesce(1)
+    assert batching.process_with_lifecycle(df, value="id", teardown=teardown).count() == 300_000
+    assert [p.read_text() for p in tmp_path.iterdir()] == [f"300000 {sum(range(300_000))} True"]

@@ -111,7 +111,7 @@ def test_frame_runs_match_a_brute_force_framing(rows, sizes):
 
     import pyarrow as pa
 
-    from linewise.sinks.text import _frame_runs
+    from linewise.sinks.text import _shards
 
     # Rows as a task sees them after a local sort by key (nulls first),
     # cut into batches of the drawn sizes, empty batches included.
@@ -126,10 +126,10 @@ def test_frame_runs_match_a_brute_force_framing(rows, sizes):
             [pa.array([k for k, _ in chunk], pa.string()), pa.array([v for _, v in chunk], pa.string())],
             names=["key", "value"]))
 
-    out = list(_frame_runs(pa.string(), ["H"], ["", "F"])(iter(batches)))
-    got = [(k, v) for b in out for k, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+    out = list(_shards(["H"], ["", "F"], key_type=pa.string())(iter(batches)))
+    got = [(k, line) for b in out for k, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist())
+           for line in v.split("\n")]
     expected = []
     for key, group in itertools.groupby(rows, key=lambda r: r[0]):
         expected += [(key, "H"), *group, (key, ""), (key, "F")]
     assert got == expected
-    assert [o for b in out for o in b.column(2).to_pylist()] == list(range(len(got)))

@@ -185,3 +185,31 @@ def test_every_declared_output_is_delivered(spark):
     outs = routing.deliver(tagged, list(rules), fresh_dir(spark, "test-delivered"))
     assert {tag: df.count() for tag, df in outs.items()} == {"even": 3, "nothing": 0}
     assert outs["nothing"].columns == ["tag", "element_id", "value_int"]
+
+
+def test_every_routed_line_is_in_the_workers_log(tmp_path):
+    """A session of its own, since workers write to the log of the process that starts them."""
+    import os
+    import subprocess
+    import sys
+
+    script = """
+from pyspark.sql import SparkSession, functions as F
+from linewise.operators import routing
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rows = spark.range(12).select((F.col("id") - 4).alias("value_int"))
+tagged = routing.route_tagged(rows, routing.parity_router())
+line = F.concat(F.lit("Rx: "), F.col("value_int"), F.lit(" (bigint)"))
+assert routing.consume_each(tagged, line).count() == 18
+"""
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}, cwd=tmp_path)
+    assert done.returncode == 0, done.stderr[-2000:]
+    found, tag = [], None
+    for text in done.stderr.splitlines():
+        if "output " in text and " rows" in text:
+            tag = text.split("output ")[1].split()[0]
+        elif "Rx: " in text:
+            found.append((tag, int(text.split("Rx: ")[1].split()[0])))
+    odd = [v for v in range(-4, 8) if v % 2]
+    assert sorted(found) == sorted([("odd", v) for v in odd] + [("main", v) for v in odd] + [("even", v) for v in range(-4, 8, 2)])

@@ -180,3 +180,27 @@ def test_framed_by_key_on_empty_input_frames_each_declared_value(spark):
     for folder in ("k=a", "k=b"):
         assert _part_bytes(os.path.join(out, folder)) == [b"head\n\nthanks for reading,\nsig\n"]
     assert sink.read_framed(spark, out, header=header, footer=footer, keep=("k",)).count() == 0
+
+
+def test_shards_of_very_long_lines_stay_small(spark):
+    import os
+
+    # Made-up lines: most of a few bytes, some longer than a whole shard may be.
+    values = [("x" * (5_000 if i % 50 == 7 else i % 40)) for i in range(400)]
+    df = spark.createDataFrame([(v, i // 150) for i, v in enumerate(values)], "value STRING, day INT").coalesce(1)
+    header, footer = ["head"], sink.footer_lines("me")
+    root = fresh_dir(spark, "test-bytes")
+    sink.write_text_shards(df, f"{root}/plain", max_bytes=1_000)
+    sink.write_text_framed(df, f"{root}/framed", header=header, footer=footer, max_bytes=1_000)
+    sink.write_text_framed_by(df, f"{root}/by", "day", header=header, footer=footer, max_bytes=1_000)
+    for name in ("plain", "framed", "by"):
+        folder = f"{root}/{name}".removeprefix("file:")
+        texts = [open(os.path.join(d, f), encoding="utf-8").read() for d, _, fs in os.walk(folder) for f in fs if f.startswith("part-")]
+        assert len(texts) > 15
+        assert all(len(t) <= 1_050 or len(t) < 5_100 and t.count("x" * 5_000) == 1 for t in texts)
+    assert sorted(r.value for r in sink.read_shards(spark, f"{root}/plain").collect()) == sorted(values)
+    framed = sink.read_framed(spark, f"{root}/framed", header=header, footer=footer).collect()
+    assert all(r.framed for r in framed) and sorted(r.value for r in framed) == sorted(values)
+    by = sink.read_framed(spark, f"{root}/by", header=header, footer=footer, keep=["day"]).collect()
+    assert all(r.framed for r in by)
+    assert sorted((r.value, r.day) for r in by) == sorted((v, i // 150) for i, v in enumerate(values))
