@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import and_, or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,10 @@ FORMS = (
     ("licen", r"licen[cs]e ?[:=] ?(?:the )?{}", 0.8),
     ("licen", r"{} licen[cs]e[ds]?", 0.7),
 )
+#: Licences named by an everyday word or a short name that much else has.  After "under" or "the terms of" such a
+#: name counts only before "license" or at the end of its clause.
+EVERYDAY = {"mit", "bsd", "isc", "artistic", "proprietary"}
+_CLAUSE_END = r"(?: licen[cs]e|(?= ?(?:[.,;:)]|$)))"
 _FSF = " as published by the free software foundation[,;:]? (?:either )?version "
 _BSD = "redistribution and use in source and binary forms"
 _BSD_END = "(?:.{0,999}?this software is provided)?+"
@@ -131,9 +136,20 @@ def rules() -> list[tuple[str, str, str, str, float]]:
     A text must have each of the first, between spaces, and one of the second, between bars.
     """
     whole = lambda pattern: f"(?<![a-z0-9])(?:{pattern})(?![a-z0-9])"
+
+    def notice(label: str, pattern: str, names: str) -> str:
+        full = label in EVERYDAY and (" under " in pattern or "terms of " in pattern)
+        return whole(pattern.format(f"(?:{names})") + _CLAUSE_END * full)
+
     return [(label, words, "", whole(pattern), 0.95) for label, words, pattern in SIGNATURES] + [
-        (label, form, key, whole(pattern.format(f"(?:{names})")), score)
-        for form, pattern, score in FORMS for label, key, names in LICENCES]
+        (label, form, key, notice(label, pattern, names), score)
+        for form, pattern, score in FORMS for label, key, names in LICENCES
+        if not (label == "artistic" and pattern.startswith("{}"))]  # artistic license is also a figure of speech
+
+
+def _lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case, whatever the locale."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def count_words(text: Column) -> Column:
@@ -178,7 +194,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(docs[text_col], F.lit(""))
     t, low = F.col("text"), F.col("low")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in new]).alias("row"), text.alias("text"),
-                       F.lower(text).alias("low"))
+                       _lower(text).alias("low"))
     none = F.array().cast("array<string>")
     has = lambda words: reduce(or_, [reduce(and_, [F.contains(low, F.lit(w)) for w in ws.split(" ")]) for ws in words])
     rows = rows.select("row", "text", "low", count_words(t).cast("bigint").alias("n_words"),
@@ -191,7 +207,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = rows.select("row", "n_words", "found", "between",
                        F.when(F.col("flat").isNotNull(), _signatures(F.col("flat"))).alias("signed"))
     label = F.create_map(*[F.lit(x) for p in PHRASES.items() for x in p])
-    plain = lambda m: F.lower(F.regexp_replace(m, _GAP, " "))
+    plain = lambda m: _lower(F.regexp_replace(m, _GAP, " "))
     base = F.array_sort(F.array_distinct(F.transform("found", lambda m: label[plain(m)])))
     last = F.element_at("found", -1), F.element_at("between", -1)
     some = F.size("found") > 0
