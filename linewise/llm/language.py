@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.llm.bpe import slices
@@ -73,30 +73,44 @@ def _fit_pairs(x: np.ndarray, labels: np.ndarray) -> list[Machine]:
     return machines
 
 
+def hash_limit(wanted: int, distinct: int) -> int | None:
+    """Below which of all 64-bit hashes about twice as many as ``wanted`` of ``distinct`` ones lie; None if all are needed."""
+    return None if distinct <= 2 * wanted else (2 * wanted << 64) // distinct - (1 << 63)
+
+
+def draw_texts(rows: DataFrame, per_language: int, seed: int = 1) -> DataFrame:
+    """``lang, text``: of each language the ``per_language`` different texts with the smallest hashes."""
+    hashed = rows.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("hash"))
+    limits = {r.lang: hash_limit(per_language, r.n) for r in hashed.groupBy("lang").agg(
+        F.approx_count_distinct("hash", 0.02).alias("n")).collect()}  # a row per language
+    few = F.lit(True)
+    for lang, limit in limits.items():
+        if limit is not None:
+            few = few & ((F.col("lang") != lang) | (F.col("hash") < limit))
+    different = hashed.where(few).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    return different.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("lang", "text")
+
+
 def fit(examples: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 800,
         seed: int = 1) -> Model:
     """Learn from labelled texts.
 
-    About ``per_language`` texts of each language are drawn by a hash of the
-    text, so the driver receives a bounded set of feature rows.  Null and
-    empty texts and null labels are left out.
+    At most ``per_language`` different texts of each language are drawn by a
+    hash of the text, so the driver receives a bounded set of feature rows,
+    and no language is too large or too full of copies to be learned.  Null
+    and empty texts and null labels are left out.
     """
     rows = examples.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text rlike '\\\\p{L}'")
-    counts = {r.lang: r["count"] for r in examples.select(F.col(lang_col).alias("lang")).where(
-        "lang is not null").groupBy("lang").count().collect()}  # a row per language
-    if not counts:
-        return Model({}, [], {})
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000))
-    limit = F.coalesce(*[F.when(F.col("lang") == k, F.lit(int(min(1.0, per_language / n) * 1_000_000)))
-                         for k, n in counts.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({
                 "lang": batch.column(1), "x": pa.array([features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())})
 
-    sample = sorted((r.lang, bytes(r.x)) for r in rows.where(draw < limit).mapInArrow(run, "lang string, x binary").collect())
+    sample = sorted((r.lang, bytes(r.x)) for r in draw_texts(rows, per_language, seed).select("text", "lang").mapInArrow(
+        run, "lang string, x binary").collect())
     if not sample:
         return Model({}, [], {})
     x = np.array([np.frombuffer(v, np.float32) for _, v in sample])

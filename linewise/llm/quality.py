@@ -152,12 +152,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         max_examples: int = 4_000, **options) -> list[Rule]:
     """Learn rules from documents whose ``quality`` is 0 (low) or 1 in ``labels``.
 
-    At most about ``max_examples`` labels are drawn, by a hash of the id; only
-    those documents' measures reach the driver.  Rows with nulls are left out.
+    At most ``max_examples`` labels are drawn, those whose ids have the
+    smallest hashes; only those documents' measures reach the driver.  Rows
+    with nulls are left out.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(quality_col).alias("quality")).dropna().dropDuplicates(["id"])
-    share = min(1.0, max_examples / max(1, labels.count()))
-    drawn = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = labels.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     # The draw is small by construction, so the documents' texts stay where they are.
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
     rows = with_statistics(known).select("id", "quality", *MEASURES).collect()

@@ -139,3 +139,30 @@ def test_fingerprints_follow_the_text_and_near_ones_are_found(spark):
     near = fingerprints.find_near(prints, prints.where("doc_id = 3"), radius=9).collect()
     assert {(tuple(r.fingerprint), r.distance) for r in near} == {
         (tuple(x), apart(p[3], x)) for x in p.values() if apart(p[3], x) <= 9}
+
+
+def test_everyday_phrases_are_no_licence_notices(spark):
+    plain = ["She took artistic license with the plot.", "The film was released under the artistic direction of a friend.",
+             "The book was published under the MIT Press imprint.", "It is available under commercial pressure."]
+    notices = {"Released under the Artistic License 2.0.": "artistic-2.0", "Distributed under the MIT License.": "mit",
+               "This code is released under MIT.": "mit", "Licensed under the BSD license": "bsd",
+               "MİT: AVAILABLE UNDER THE MIT LICENSE": "mit"}
+    docs = spark.createDataFrame([(t,) for t in [*plain, *notices]], "text string")
+    assert {r.text: r.labels for r in scan_licences(docs).collect()} == dict.fromkeys(plain, "") | notices
+
+
+def test_large_languages_still_give_examples(spark):
+    for texts in (900_000_000, 50_000_000_000, 1601):
+        share = (language.hash_limit(800, texts) + 2**63) / 2**64
+        assert 1_500 < share * texts <= 1_600
+    assert language.hash_limit(800, 1_600) is None
+
+
+def test_examples_are_the_smallest_hashes_of_different_texts(spark):
+    import pyspark.sql.functions as F
+
+    rows = [("en", f"text {i % 3_000}") for i in range(9_000)] + [("en", "text 1")] * 5_000 + [("is", "einn"), ("is", "einn")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    drawn = {(r.lang, r.text) for r in language.draw_texts(docs, 500, seed=1).collect()}
+    hashes = docs.distinct().select("lang", "text", F.xxhash64(F.lit(1), "text").alias("hash")).orderBy("hash").collect()
+    assert drawn == {("is", "einn")} | {(r.lang, r.text) for r in [r for r in hashes if r.lang == "en"][:500]}
