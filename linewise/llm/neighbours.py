@@ -111,6 +111,14 @@ def _link_shards(radius: int):
     return run
 
 
+def blocks_for(prints: int, radius: int = 4, shard: int = 32) -> int:
+    """The fewest blocks with which a shard of so many random fingerprints holds about ``shard`` at most."""
+    blocks = radius + 2
+    while blocks < 64 and prints >> (64 * (blocks - radius) // blocks) > shard:
+        blocks += 1
+    return blocks
+
+
 def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame:
     """Links between 64-bit fingerprints that join all within ``radius`` bits.
 

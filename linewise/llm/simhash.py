@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.llm.bpe import slices
 from linewise.llm.components import connected_components
-from linewise.llm.neighbours import near_links
+from linewise.llm.neighbours import blocks_for, near_links
 from linewise.llm.storage import saved
 
 
@@ -73,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                    .mapInArrow(_fingerprints(shingle), f"doc_id {kind}, key1 bigint, key2 int, print bigint"),
                    "prints")
     distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("least")), "distinct-prints")
-    nodes = connected_components(near_links(distinct.select("print"), radius))
+    nodes = connected_components(near_links(distinct.select("print"), radius, blocks_for(distinct.count(), radius)))
     groups = distinct.join(nodes.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "least", F.coalesce("component", "print").alias("component"))
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -87,3 +87,9 @@ def test_groups_and_keepers_with_odd_rows(spark):
     assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == [
         (-1, "no id but text of its own"), (2, "other words entirely here now"), (3, long + " more"), (4, "four"), (7, " \n ")]
     assert keep_one_of_each_group(docs.where("doc_id < 0")).count() == 0
+
+
+def test_more_fingerprints_are_cut_into_more_blocks():
+    from linewise.llm.neighbours import blocks_for
+
+    assert [blocks_for(n) for n in (0, 1_000_000, 1_000_000_000, 50_000_000_000)] == [6, 6, 7, 8]
