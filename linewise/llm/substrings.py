@@ -128,33 +128,49 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "count": pa.array(np.diff(np.r_[at, len(found)]).astype(np.int32))})
 
 
-def _cut(window: int, text_col: str):
+def _without(data: bytes, begin: int, end: int, starts: np.ndarray, ends: np.ndarray, stay: np.ndarray) -> str:
+    """The text ``data[begin:end]`` without its words that don't ``stay``, each with the white space after it."""
+    nexts = np.r_[starts[1:], end]
+    first = np.flatnonzero(~stay & np.r_[True, stay[:-1]])  # of each stretch of removed words
+    last = np.flatnonzero(~stay & np.r_[stay[1:], True])
+    kept = zip([begin, *nexts[last].tolist()], [*starts[first].tolist(), end])
+    return b"".join([data[a:b] for a, b in kept]).decode()
+
+
+def _cut(window: int, text_col: str, whole: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, ranges = batch.column(0), batch.column(1)
             for first, texts in slices(rows.field(text_col)):
                 words = find_words(texts)
-                total, removed, kept = np.diff(words.first), [], []
+                total, removed, kept, rest = np.diff(words.first), [], [], []
+                begin = 1
                 for i, (low, high) in enumerate(zip(words.first, words.first[1:])):
                     starts, ends = words.starts[low:high], words.ends[low:high]
-                    places = ranges[first + i].values
+                    places, end = ranges[first + i].values, begin + len(texts[i].encode()) if whole else 0
                     if places is not None:
                         start, count = (places.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
                         depth = np.zeros(high - low + 1, np.int64)
                         np.add.at(depth, start, 1)
                         np.add.at(depth, start + count + window - 1, -1)
                         stay = np.cumsum(depth[:-1]) == 0
+                        if whole:
+                            rest.append(_without(words.data, begin, end, starts, ends, stay))
                         starts, ends = starts[stay], ends[stay]
+                    elif whole:
+                        rest.append(texts[i])
+                    begin = end + 1
                     removed.append(high - low - len(starts))
                     kept.append(b" ".join(
                         [words.data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]).decode())
-                yield pa.RecordBatch.from_pydict({
-                    "row": rows.slice(first, len(texts)), "n_words": pa.array(total, pa.int64()),
-                    "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
+                columns = {"row": rows.slice(first, len(texts)), "n_words": pa.array(total, pa.int64()),
+                           "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())}
+                yield pa.RecordBatch.from_pydict(columns | ({"rest": pa.array(rest, pa.string())} if whole else {}))
     return run
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = 35, phrase: int = 6) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = 35, phrase: int = 6,
+                   with_rest: bool = False) -> DataFrame:
     """Find the words of each whole text that lie under a repeated window.
 
     Returns the columns of ``docs`` with ``n_words``, ``n_removed`` and
@@ -162,6 +178,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = 35, ph
     of the same name).  A null text has no words; a text shorter than
     ``window`` loses none; repeated rows lose all words under any window.
     ``phrase`` is the length of the phrases among which minimisers are chosen.
+    ``with_rest`` adds ``rest``, the text as it was but for the removed words
+    and the white space after each of them.
     """
     text = docs.select(*text_keys(text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     runs = text.mapInArrow(_travel(window, phrase),
@@ -173,7 +191,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = 35, ph
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *text_keys(text_col))
     joined = rows.join(ranges, ["key1", "key2"], "left").select("row", "ranges")
     kind = joined.schema["row"].dataType.simpleString()
-    cut = joined.mapInArrow(_cut(window, text_col),
-                            f"row {kind}, n_words bigint, n_removed bigint, kept string")
-    new = ("n_words", "n_removed", "kept")
+    new = ("n_words", "n_removed", "kept", *["rest"] * with_rest)
+    cut = joined.mapInArrow(_cut(window, text_col, with_rest),
+                            f"row {kind}, n_words bigint, n_removed bigint, kept string" + ", rest string" * with_rest)
     return cut.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], *new)

@@ -50,3 +50,12 @@ def test_small_batches_keep_a_bucket_together(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
     assert [(r.n_words, r.n_removed, r.kept) for r in found] == by_hand(texts, 8)
+
+
+def test_the_rest_of_a_text_stays_as_it_was(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    texts = {1: f"Title\n\n  first line\n{passage}\n\n\tlast  line\n", 2: f"{passage}\nÉnd  ", 3: f"Start\r\n {passage}",
+             4: " untouched \n text ", 5: None, 6: passage}
+    docs = spark.createDataFrame(list(texts.items()), "id int, text string")
+    rest = {r.id: r.rest for r in remove_repeats(docs, with_rest=True).collect()}
+    assert rest == {1: "Title\n\n  first line\nlast  line\n", 2: "Énd  ", 3: "Start\r\n ", 4: texts[4], 5: "", 6: ""}
