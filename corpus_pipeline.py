@@ -3,6 +3,11 @@
 Every stage takes the session, the documents that the one before kept, and the
 folder with the other tables.  Between stages the documents are written as
 Parquet, so a stage can be run again by itself.
+
+All stages take any documents with the columns ``doc_id`` and ``text``, in an
+empty table too, and return further columns as they came.  A null text counts
+as an empty one: the first stage drops it, and the others leave it null (a
+group of near-duplicates) or as it is.  Of repeated rows one stays.
 """
 
 from __future__ import annotations
@@ -29,10 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that repeat; ``n_chars`` follows the text."""
-    found = substrings.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """All documents, without the passages that repeat; line breaks stay, and ``n_chars`` follows the text."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = substrings.remove_repeats(rows, with_rest=True)
+    text = F.when(F.col("n_removed") > 0, F.col("rest")).otherwise(F.col("text"))
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return found.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
