@@ -43,9 +43,11 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     ``score`` is the word's count in the file times the logarithm of all files
     with words over those with this word, to 6 decimals; ties are in code
     point order.  Spark keeps each task's best ``k`` per file before it
-    shuffles them, so a very large file costs no more than others.
+    shuffles them, so a very large file costs no more than others.  The counts
+    are checkpointed, so the text is read once.
     """
-    counts = count_words(lines, keys=["file_id"])
+    shared_root(lines.sparkSession)
+    counts = count_words(lines, keys=["file_id"]).checkpoint()
     spread = counts.groupBy("word").agg(F.count("*").alias("files"))
     all_files = counts.select("file_id").distinct().agg(F.count("*")).scalar()
     scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.ln(all_files / F.col("files")), 6))
@@ -58,9 +60,12 @@ def frequent_phrases(lines: DataFrame, min_n: int = 5) -> DataFrame:
     """Pairs of neighbouring words of a line: ``first, second, n, n_first, n_second, lift``.
 
     Only pairs that occur at least ``min_n`` times; ``lift`` says how many
-    times more often the two meet than words in random order would.
+    times more often the two meet than words in random order would.  The
+    words' own counts are checkpointed, so the text is read once for them and
+    once for the pairs.
     """
-    words = count_words(lines)
+    shared_root(lines.sparkSession)
+    words = count_words(lines).checkpoint()
     all_n = words.agg(F.sum("n")).scalar()
     ws = F.col("ws")
     pairs = lines.select(tokens("line").alias("ws")).where(F.size(ws) > 1).select(F.explode(F.arrays_zip(
