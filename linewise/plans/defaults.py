@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 # Header and signature of framed outputs and sidecars.
 HEADER = "word counts"
@@ -45,3 +45,17 @@ LATE_AFTER_HOURS = 1
 
 # Where the records of the feed come from.
 FEED_SOURCES = ("left", "right", "side")
+
+# Silences reported per source of the feed, and how long a record waits for its answer.
+SILENCES = 10
+ANSWER_WITHIN_DAYS = 1
+
+# Words reported per landing day as rising.
+TRENDING = 20
+
+# Landing days before this one share a merged set of word counts.
+KEEP_FROM = date(2026, 1, 9)
+
+# A word may be a misspelling of one this many times as frequent; shorter words are left alone.
+SPELLING_RATIO = 10
+SPELLING_MIN_LENGTH = 4

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.values import BIGINT, STRING, VOID
-from linewise.operators import batching, merge, records, routing
+from linewise.operators import batching, merge, records, routing, timeline
 from linewise.operators.flatmap import flat_map_rows as run_flat_map
 from linewise.operators.flatmap import tab_fields
 from linewise.operators.redistribute import reshuffle as spread
@@ -214,6 +214,16 @@ def lifecycle_buffers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("value_int").cast("string"), F.col("value_str"))), value="_v").drop("_v")
 
 
+def feed_side_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record of the main feeds with the side value in force when it was produced."""
+    return timeline.with_side_values(read_table(spark, tables_dir, "element_feed"))
+
+
+def feed_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten longest silences of each feed source."""
+    return timeline.silences(read_table(spark, tables_dir, "element_feed"), defaults.SILENCES)
+
+
 # Expected results as DuckDB SQL for the queries above, over views named after the
 # tables.  Parity is taken as ((v % 2) + 2) % 2, since % keeps the sign.
 
@@ -338,3 +348,19 @@ SELECT collection, CAST(count(*) AS BIGINT) AS n, CAST(count(value_int) AS BIGIN
        CAST(coalesce(sum(CAST(value_int AS HUGEINT)), 0) AS DECIMAL(38,0)) AS total
 FROM elements GROUP BY collection
 """
+
+SIDE_VALUES_SQL = """
+WITH f AS (SELECT DISTINCT ON (record_id) * FROM element_feed),
+     s AS (SELECT DISTINCT ON (event_time) * FROM f WHERE source = 'side' ORDER BY event_time, record_id DESC)
+SELECT m.record_id, m.source, s.record_id AS side_id, s.value_int AS side_int, s.value_str AS side_str
+FROM (SELECT * FROM f WHERE source <> 'side') m ASOF LEFT JOIN s ON m.event_time >= s.event_time
+"""
+
+SILENCES_SQL = f"""
+WITH t AS (SELECT DISTINCT source, event_time FROM element_feed),
+     g AS (SELECT source, lag(event_time) OVER (PARTITION BY source ORDER BY event_time) AS silent_from,
+                  event_time AS silent_until FROM t)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY silent_until - silent_from DESC, silent_from) AS INTEGER) AS rank,
+       silent_from, silent_until, epoch_us(silent_until) - epoch_us(silent_from) AS length_us
+FROM g WHERE silent_from IS NOT NULL QUALIFY rank <= {defaults.SILENCES}
+"""

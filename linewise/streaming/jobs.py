@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linewise.functions.text import tokens
-from linewise.functions.values import audit_line, value_text, value_type
+from linewise.functions.values import VOID, audit_line, value_text, value_type
 from linewise.operators import batching, profile, routing
 from linewise.operators.merge import union_all
+from linewise.operators.timeline import first_answers
 from linewise.operators.words import count_words, utc_day
-from linewise.streaming.sinks import AdditiveTable, SnapshotTable, unseen, write_batch_folders
+from linewise.streaming.sinks import AdditiveTable, SnapshotTable, seen, unseen, write_batch_folders
 
 
 def run_until_done(writer: DataStreamWriter, checkpoint: str, *, name: str | None = None) -> None:
@@ -179,6 +180,37 @@ def start_landing(feed: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(land)
 
 
+def answers_table(path: str) -> SnapshotTable:
+    return SnapshotTable(path, "record_id BIGINT, answer_id BIGINT, waited_us BIGINT", ["record_id"])
+
+
+def start_first_answers(feed: DataFrame, table: SnapshotTable, landed: str, *, asking: str = "left",
+                        answering: str = "right", within_days: int = 1) -> DataStreamWriter:
+    """Match each record of the source ``asking`` with the first of ``answering`` that repeats its value.
+
+    The records are kept in the folder ``landed`` by event day.  A micro-batch
+    looks up only the days around its own records, and there only their
+    values.  It stores the new questions and those that one of its answers
+    settles or settles earlier, so late answers correct the table.
+    """
+    rows = feed.where(F.col("source").isin(asking, answering)).select(
+        "record_id", F.when(value_type() != VOID, F.concat(value_type(), F.lit(":"), value_text())).alias("value"),
+        "event_time", (F.col("source") == asking).alias("asks"), utc_day("event_time").alias("day"))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        new = unseen(batch.persist(), landed, batch_id, "record_id").persist()
+        near = new.select(F.explode(F.sequence(F.date_sub("day", within_days), F.date_add("day", within_days))).alias("day"))
+        known = seen(new, landed, batch_id, near).join(new.select("value").distinct(), "value", "left_semi")
+        records = new.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
+        found = first_answers(records, within_days).where(F.col("new") | F.col("answer.new"))
+        table.apply(found.select("record_id", F.col("answer.record_id").alias("answer_id"), "waited_us"), batch_id)
+        write_batch_folders(new, landed, batch_id, "day")
+        new.unpersist()
+        batch.unpersist()
+
+    return rows.writeStream.foreachBatch(match)
+
+
 def start_routed(feed: DataFrame, path: str, columns: Sequence[str]) -> DataStreamWriter:
     """Parity routing (odd values to 'odd' and 'main'), one folder per tag."""
     tagged = routing.route_tagged(feed.select(*columns), routing.parity_router())

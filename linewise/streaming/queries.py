@@ -78,6 +78,16 @@ def stream_land_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("day", "record_id", "source", "event_time", "value", "value_type")
 
 
+def stream_first_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each 'left' record with the first 'right' one that repeats its value within a day."""
+    work = fresh_dir(spark, "stream-answers")
+    table = jobs.answers_table(f"{work}/table")
+    feed = _stream(spark, tables_dir, "element_feed")
+    jobs.run_until_done(jobs.start_first_answers(feed, table, f"{work}/landed", within_days=defaults.ANSWER_WITHIN_DAYS),
+                        f"{work}/checkpoint")
+    return table.read(spark)
+
+
 def stream_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's sources, each a stream of its own, merged into one with an audit line for each record.
 
@@ -188,6 +198,18 @@ SELECT date_trunc('hour', event_time) AS hour, source, CAST(count(*) AS BIGINT)
 FROM (SELECT DISTINCT ON (record_id) * FROM element_feed) GROUP BY 1, 2
 """
 
+FIRST_ANSWERS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (record_id) record_id, source, event_time,
+                  coalesce('i' || value_int, 's' || value_str) AS value FROM element_feed),
+     r AS (SELECT value, event_time, min(record_id) AS record_id FROM f WHERE source = 'right' GROUP BY 1, 2),
+     m AS (SELECT l.record_id, r.record_id AS answer_id, epoch_us(r.event_time) - epoch_us(l.event_time) AS waited_us
+           FROM (SELECT * FROM f WHERE source = 'left') l
+           ASOF LEFT JOIN r ON l.value = r.value AND l.event_time <= r.event_time)
+SELECT record_id, CASE WHEN waited_us <= {defaults.ANSWER_WITHIN_DAYS} * 86400000000 THEN answer_id END AS answer_id,
+       CASE WHEN waited_us <= {defaults.ANSWER_WITHIN_DAYS} * 86400000000 THEN waited_us END AS waited_us
+FROM m
+"""
+
 LANDED_FEED_SQL = """
 SELECT CAST(event_time AS DATE) AS day, record_id, source, event_time,
        coalesce(CAST(value_int AS VARCHAR), value_str) AS value,

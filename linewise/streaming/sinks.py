@@ -11,7 +11,7 @@ with the batch rather than with the table.
 * ``AdditiveTable`` stores each batch's own counts and sums; reading adds them up per key.
 * ``write_batch_folders`` writes a micro-batch to ``<path>/<tag>=<t>/batch=<id>``,
   replacing exactly those folders when the batch is replayed.
-* ``unseen`` leaves out the records that earlier micro-batches have landed.
+* ``seen`` reads the records that earlier micro-batches have landed, ``unseen`` leaves them out.
 """
 
 from __future__ import annotations
@@ -87,8 +87,13 @@ def unseen(batch: DataFrame, path: str, batch_id: int, key: str, day: str = "day
     ``write_batch_folders`` and is its own memory: no state grows with the
     stream, and a replayed batch doesn't see its own rows.
     """
-    schema = f"{key} {dict(batch.dtypes)[key]}, {day} DATE, batch BIGINT"
-    days = [row[0] for row in batch.select(day).distinct().collect()]  # calendar days
-    landed = _table(batch.sparkSession, path, schema, [day, "batch"]).where(
-        F.col(day).isin(days) & (F.col("batch") < batch_id)).select(day, key)
+    landed = seen(batch.select(key, day), path, batch_id, batch.select(day), day)
     return batch.dropDuplicates([key]).join(landed, [day, key], "left_anti")
+
+
+def seen(like: DataFrame, path: str, batch_id: int, days: DataFrame, day: str = "day") -> DataFrame:
+    """The rows, with the columns of ``like``, that earlier micro-batches wrote to ``path`` for the given ``days``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in like.dtypes)
+    wanted = [row[0] for row in days.select(day).distinct().collect()]  # calendar days
+    landed = _table(like.sparkSession, path, f"{schema}, batch BIGINT", [day, "batch"])
+    return landed.where(F.col(day).isin(wanted) & (F.col("batch") < batch_id)).select(*like.columns)

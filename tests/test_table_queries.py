@@ -57,11 +57,14 @@ CASES = {
     "element_sums_per_collection": (r.element_sums_per_collection, r.COLLECTION_SUMS_SQL),
     "bundle_buffers": (r.bundle_buffers, r.ALL_ELEMENTS_SQL),
     "lifecycle_buffers": (r.lifecycle_buffers, r.ALL_ELEMENTS_SQL),
+    "feed_side_lookup": (r.feed_side_lookup, r.SIDE_VALUES_SQL),
+    "feed_silences": (r.feed_silences, r.SILENCES_SQL),
     "stream_wordcount": (s.stream_wordcount, t.FOLDED_COUNTS_SQL),
     "stream_word_counts_upsert": (s.stream_word_counts_upsert, t.FOLDED_COUNTS_SQL),
     "stream_line_counts_per_file": (s.stream_line_counts_per_file, s.LINE_AND_TOKEN_COUNTS_SQL),
     "stream_hourly_totals": (s.stream_hourly_totals, s.HOURLY_TOTALS_SQL),
     "stream_land_feed": (s.stream_land_feed, s.LANDED_FEED_SQL),
+    "stream_first_answers": (s.stream_first_answers, s.FIRST_ANSWERS_SQL),
     "stream_element_sums": (s.stream_element_sums, s.SOURCE_SUMS_SQL),
     "stream_union": (s.stream_union, s.FEED_AUDIT_SQL),
     "stream_route": (s.stream_route, s.FEED_ROUTES_SQL),
