@@ -1,4 +1,4 @@
-"""What the words of a whole body of text say: ranks, keywords of files, phrases."""
+"""What the words of a whole body of text say: ranks, keywords, phrases, trends, misspellings."""
 
 from __future__ import annotations
 
@@ -76,3 +76,58 @@ def frequent_phrases(lines: DataFrame, min_n: int = 5) -> DataFrame:
             .join(words.select(F.col("word").alias("second"), F.col("n").alias("n_second")), "second")
             .select("first", "second", "n", "n_first", "n_second",
                     (F.col("n").cast("double") * all_n / (F.col("n_first").cast("double") * F.col("n_second"))).alias("lift")))
+
+
+def trending_words(counts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words of each day that rose most: ``day, rank, word, n, n_so_far, score``.
+
+    ``counts`` has ``day, word, n``.  ``score`` is the day's count times the
+    logarithm of the word's share that day over its share of all text until
+    then, to 6 decimals; only positive scores rank, ties in code point order.
+    Later days never change earlier ones.  The counts are checkpointed, so the
+    text is read once; a word has one row a day, however frequent it is.
+    """
+    shared_root(counts.sparkSession)
+    counts = counts.select("day", "word", "n").checkpoint()
+    days = counts.groupBy("day").agg(F.sum("n").alias("all_n")).withColumn(
+        "all_so_far", F.sum("all_n").over(Window.orderBy("day")))  # a row a day
+    so_far = counts.withColumn("n_so_far", F.sum("n").over(Window.partitionBy("word").orderBy("day")))
+    rise = (F.col("n") / F.col("all_n")) / (F.col("n_so_far") / F.col("all_so_far"))
+    best = Window.partitionBy("day").orderBy(F.desc("score"), F.asc("word"))
+    return (so_far.join(F.broadcast(days), "day").withColumn("score", F.round(F.col("n") * F.ln(rise), 6))
+            .where(F.col("score") > 0).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("day", "rank", "word", "n", "n_so_far", "score"))
+
+
+def suggest_spellings(counts: DataFrame, ratio: int = 10, min_length: int = 4) -> DataFrame:
+    """Rare words one letter away from a frequent one: ``word, n, suggestion, suggestion_n``.
+
+    One character is inserted, deleted or replaced.  The suggestion is the most
+    frequent such neighbour, the first in code point order among equals, and at
+    least ``ratio`` times as frequent.  Shorter words than ``min_length`` take
+    no part.
+
+    Neighbours meet under what is left of them without one character.  Only
+    the most frequent word waits there, since no other could be suggested, so
+    no pairs of rare words arise.  Words too long to have a frequent neighbour
+    are left out before they are taken apart.
+    """
+    shared_root(counts.sparkSession)
+    words = counts.where(F.length("word") >= min_length).select("word", "n").checkpoint()
+    frequent = words.where(F.col("n") >= ratio)
+    longest = frequent.agg(F.max(F.length("word"))).scalar()
+    rare = words.where(F.length("word") <= longest + 1)
+    cut = F.col("cut")
+    rest = F.concat(F.expr("substring(word, 1, cut - 1)"), F.expr("substring(word, cut + 1)"))
+
+    def parts(of: DataFrame, whole: int, shortened: int) -> DataFrame:
+        """Where a word looks or waits: by place for a replaced letter, under two marks for one more or less."""
+        without = of.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("word")))).withColumn("rest", rest)
+        return without.select("word", "n", "rest", F.explode(F.array(cut, F.lit(shortened))).alias("place")).unionByName(
+            of.select("word", "n", F.col("word").alias("rest"), F.lit(whole).alias("place")))
+
+    waiting = parts(frequent, whole=-1, shortened=0).groupBy("rest", "place").agg(
+        F.min(F.struct((-F.col("n")).alias("minus_n"), F.col("word").alias("suggestion"))).alias("best"))
+    met = parts(rare, whole=0, shortened=-1).join(waiting, ["rest", "place"]).where(-F.col("best.minus_n") >= ratio * F.col("n"))
+    return met.groupBy("word", "n").agg(F.min("best").alias("best")).select(
+        "word", "n", "best.suggestion", (-F.col("best.minus_n")).alias("suggestion_n"))

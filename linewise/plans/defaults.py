@@ -59,3 +59,6 @@ KEEP_FROM = date(2026, 1, 9)
 # A word may be a misspelling of one this many times as frequent; shorter words are left alone.
 SPELLING_RATIO = 10
 SPELLING_MIN_LENGTH = 4
+
+# Files reported per search.
+SEARCH_HITS = 10

@@ -8,6 +8,8 @@ session's shared folder and return what they read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from linewise.functions.text import fold_case, format_count, tokens
 from linewise.operators import corpus_words, profile, sketches, words
 from linewise.operators.wordlists import clean_word_list, flag_listed, ship_word_list
 from linewise.plans import defaults
+from linewise.plans.daily_counts import DailyCounts
+from linewise.plans.file_search import FileIndex
 from linewise.session import fresh_dir
 from linewise.sinks import text as text_sink
 from linewise.sinks.text import footer_lines, read_framed
@@ -88,6 +92,36 @@ def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_words.frequent_phrases(_lines(spark, tables_dir), defaults.PHRASE_MIN_N)
 
 
+def _landed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_counts_per_landing_day(_lines(spark, tables_dir), read_table(spark, tables_dir, "text_files"))
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words of each landing day that rose most against all text until then."""
+    return corpus_words.trending_words(_landed_counts(spark, tables_dir), defaults.TRENDING)
+
+
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A correction for each rare word that is one letter away from a much more frequent one."""
+    return corpus_words.suggest_spellings(words.count_words(_lines(spark, tables_dir)),
+                                          defaults.SPELLING_RATIO, defaults.SPELLING_MIN_LENGTH)
+
+
+def search_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten files that best match each entry of the word lists, from an index of all files."""
+    index = FileIndex(fresh_dir(spark, "file-index"))
+    index.write(_lines(spark, tables_dir))
+    return index.search(read_table(spark, tables_dir, "word_lists"), k=defaults.SEARCH_HITS)
+
+
+def compact_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts stored per landing day, then the old days merged into one set: ``day, word, n``."""
+    store = DailyCounts(fresh_dir(spark, "daily-counts"))
+    store.write(_landed_counts(spark, tables_dir))
+    store.merge_before(spark, defaults.KEEP_FROM)
+    return store.read(spark)
+
+
 def wordcount_per_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased word counts per UTC day on which the file landed."""
     return words.word_counts_per_landing_day(
@@ -367,6 +401,49 @@ SELECT CAST(timezone('UTC', f.landed_at) AS DATE) AS day, {fold_sql('t.token')}
 FROM ({TOKENS_SQL}) t JOIN text_files f USING (file_id) GROUP BY 1, 2
 """
 
+MERGED_DAILY_COUNTS_SQL = f"""
+SELECT greatest(day, DATE '{defaults.KEEP_FROM - timedelta(days=1)}') AS day, word, CAST(sum(n) AS BIGINT) AS n
+FROM ({FOLDED_COUNTS_PER_LANDING_DAY_SQL}) GROUP BY 1, 2
+"""
+
+FILE_SEARCH_SQL = f"""
+WITH e AS (SELECT DISTINCT list_sort(list_distinct(list_transform(regexp_extract_all(word, {WORD_PATTERN_SQL}),
+                                                                  lambda w: {fold_sql('w')}))) AS ws
+           FROM word_lists WHERE word IS NOT NULL),
+     q AS (SELECT array_to_string(ws, ' ') AS query, unnest(ws) AS word FROM e),
+     c AS ({FOLDED_COUNTS_PER_FILE_SQL}),
+     l AS (SELECT file_id, sum(n)::DOUBLE AS length FROM c GROUP BY 1),
+     d AS (SELECT word, count(*) AS f FROM c GROUP BY 1),
+     s AS (SELECT query, file_id,
+                  round(sum(ln(1 + ((SELECT count(*) FROM l) - f + 0.5::DOUBLE) / (f + 0.5::DOUBLE)) * 2.2::DOUBLE * n
+                            / (n + 0.3::DOUBLE + 0.9::DOUBLE * length / (SELECT avg(length) FROM l))), 10) AS score
+           FROM q JOIN c USING (word) JOIN d USING (word) JOIN l USING (file_id) GROUP BY 1, 2)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, file_id) AS INTEGER) AS rank, file_id, score
+FROM s QUALIFY rank <= {defaults.SEARCH_HITS}
+"""
+
+TRENDING_WORDS_SQL = f"""
+WITH c AS ({FOLDED_COUNTS_PER_LANDING_DAY_SQL}),
+     d AS (SELECT day, sum(n) AS t, sum(sum(n)) OVER (ORDER BY day) AS t_so_far FROM c GROUP BY day),
+     w AS (SELECT *, CAST(sum(n) OVER (PARTITION BY word ORDER BY day) AS BIGINT) AS n_so_far FROM c),
+     s AS (SELECT day, word, n, n_so_far,
+                  round(n * ln((n / t::DOUBLE) / (n_so_far / t_so_far::DOUBLE)), 6) AS score FROM w JOIN d USING (day))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n, n_so_far, score
+FROM s WHERE score > 0 QUALIFY rank <= {defaults.TRENDING}
+"""
+
+SPELLING_SUGGESTIONS_SQL = f"""
+WITH w AS (SELECT * FROM ({FOLDED_COUNTS_SQL}) WHERE length(word) >= {defaults.SPELLING_MIN_LENGTH}),
+     p AS (SELECT *, unnest(range(1, length(word) + 1)) AS i FROM w),
+     d AS (SELECT word, n, i, substring(word, 1, i - 1) || substring(word, i + 1) AS rest FROM p),
+     e AS (SELECT a.word, a.n, b.word AS other, b.n AS other_n FROM d a JOIN d b USING (rest, i)
+           UNION ALL SELECT a.word, a.n, b.word, b.n FROM d a JOIN w b ON a.rest = b.word
+           UNION ALL SELECT a.word, a.n, b.word, b.n FROM w a JOIN d b ON a.word = b.rest)
+SELECT word, n, other AS suggestion, other_n AS suggestion_n FROM e WHERE other_n >= {defaults.SPELLING_RATIO} * n
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY other_n DESC, other) = 1
+"""
+
 FRAMED_COUNT_LINES_PER_DAY_SQL = f"""
 SELECT day, word || ': ' || CAST(n AS VARCHAR) AS value, true AS framed
 FROM ({FOLDED_COUNTS_PER_LANDING_DAY_SQL})

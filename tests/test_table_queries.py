@@ -24,6 +24,10 @@ CASES = {
     "word_ranking": (t.word_ranking, t.WORD_RANKS_SQL),
     "file_keywords": (t.file_keywords, t.FILE_KEYWORDS_SQL),
     "frequent_phrases": (t.frequent_phrases, t.FREQUENT_PHRASES_SQL),
+    "search_files": (t.search_files, t.FILE_SEARCH_SQL),
+    "trending_words": (t.trending_words, t.TRENDING_WORDS_SQL),
+    "spelling_suggestions": (t.spelling_suggestions, t.SPELLING_SUGGESTIONS_SQL),
+    "compact_word_counts": (t.compact_word_counts, t.MERGED_DAILY_COUNTS_SQL),
     "wordcount_per_landing_day": (t.wordcount_per_landing_day, t.FOLDED_COUNTS_PER_LANDING_DAY_SQL),
     "flag_listed_tokens": (t.flag_listed_tokens, t.FLAGGED_TOKENS_SQL),
     "listed_word_counts": (t.listed_word_counts, t.LISTED_WORD_COUNTS_SQL),
