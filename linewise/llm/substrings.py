@@ -5,10 +5,11 @@ window that occurs at more than one place is removed, all copies alike.
 
 Neighbouring windows mostly share their minimiser, the smallest hash among
 the short phrases in them.  Each run of windows with one minimiser travels as
-one packed string, a 48-bit code per window, to the minimiser's bucket.
+one packed string, a 64-bit code per window, to the minimiser's bucket.
 Equal windows have equal minimisers, so a bucket sees all places of its
 windows and counts them by sorting.  Two windows count as equal if both the
-64-bit minimiser and the 48-bit code agree.
+64-bit minimiser and the 64-bit code agree; among a billion different windows
+with one minimiser, the chance of any false match is about 3 %.
 """
 
 from __future__ import annotations
@@ -60,9 +61,9 @@ def pack_runs(texts: list[str], window: int, phrase: int) -> tuple[np.ndarray, .
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint8), np.zeros(1, np.int64))
     text, smallest, codes = text[own], smallest[own], codes[own]
     new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (smallest[1:] != smallest[:-1])])
-    packed = codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].ravel()
+    packed = codes.astype("<u8").view(np.uint8)
     starts = own[new] - words.first[text[new]]
-    return text[new], starts, smallest[new].view(np.int64), packed, 6 * np.r_[new, len(own)]
+    return text[new], starts, smallest[new].view(np.int64), packed, 8 * np.r_[new, len(own)]
 
 
 def _travel(window: int, phrase: int):
@@ -84,11 +85,9 @@ def _travel(window: int, phrase: int):
 def _unpack(batch: pa.RecordBatch) -> np.ndarray:
     """A PLACE for each window of the runs in ``batch``."""
     packed = [b.as_py() for b in batch.column(4)]
-    counts = np.array([len(b) // 6 for b in packed], dtype=np.int64)
+    counts = np.array([len(b) // 8 for b in packed], dtype=np.int64)
     places = np.zeros(counts.sum(), PLACE)
-    codes = np.zeros((len(places), 8), np.uint8)
-    codes[:, :6] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 6)
-    places["code"] = codes.view("<i8").ravel()
+    places["code"] = np.frombuffer(b"".join(packed), "<i8")
     for name, column in zip(("bucket", "key1", "key2", "start"), batch.columns):
         places[name] = np.repeat(column.to_numpy(zero_copy_only=False), counts)
     places["start"] += (np.arange(len(places)) - np.repeat(np.cumsum(counts) - counts, counts)).astype("i4")
