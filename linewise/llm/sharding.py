@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from linewise.session import fresh_dir
 
+#: A task shuffles about so many buckets, one after another.
+BUCKETS_A_TASK = 512
+
 #: Up to so many buckets their offsets are sent to every task, about 20 MB.
 BROADCAST_BUCKETS = 1_000_000
 
@@ -27,13 +30,14 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def shuffle_into_shards(docs: DataFrame, key_col: str = "doc_id", size: Column | None = None, shards: int = 8,
-                        path: str | None = None, seed: int = 1, bucket_bytes: int = 8 << 20) -> DataFrame:
+                        path: str | None = None, seed: int = 1, bucket_bytes: int = 1 << 20) -> DataFrame:
     """Write ``docs`` in random order, a folder ``shard=N`` per shard, and read the records back.
 
     Returns ``row`` (all columns of ``docs``), ``shard`` and ``slot``, the
     record's place in its shard from 0 without gaps.  ``size`` estimates a
     record's bytes (by default those of its strings) so that buckets hold
-    about ``bucket_bytes``.  Records that share a key share a shard but not a
+    about ``bucket_bytes``; a task works through many of them and holds at most
+    some hundred at a time.  Records that share a key share a shard but not a
     bucket, so no key is too frequent.  ``path`` must not exist yet; by default
     it is a new folder below the shared one.  An empty table has no records.
     """
@@ -42,13 +46,15 @@ def shuffle_into_shards(docs: DataFrame, key_col: str = "doc_id", size: Column |
                    F.lit(64))
     total = docs.agg(F.sum(size.cast("bigint"))).first()[0] or 0
     buckets = max(1, -(-total // (bucket_bytes * shards)))
+    at_least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(buckets * shards, max(at_least, buckets * shards // BUCKETS_A_TASK))
     path = path or fresh_dir(docs.sparkSession, "shards")
     number = F.monotonically_increasing_id()
     scattered = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                             shard_of(docs[key_col], shards).alias("shard"), number.alias("number")).withColumn(
         "draw", F.xxhash64(F.lit(seed), "number")).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
     records = F.sort_array(F.collect_list(F.struct("draw", "number", "row")))
-    shuffled = (scattered.repartition(int(buckets * shards), "shard", "bucket").groupBy("shard", "bucket")
+    shuffled = (scattered.repartition(int(tasks), "shard", "bucket").groupBy("shard", "bucket")
                 .agg(F.shuffle(records, seed).alias("records"))
                 .select("shard", "bucket", F.posexplode("records").alias("place", "record"))
                 .select("shard", "bucket", "place", "record.row"))
