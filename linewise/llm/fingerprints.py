@@ -89,18 +89,34 @@ def likeness(a: str, b: str) -> Column:
     return 1 - distance(a, b) / BITS
 
 
-def _tables(fingerprint: str, radius: int) -> Column:
-    """The fingerprint's key in each block table; the last block of a half takes what is left of it."""
-    blocks = (radius + 2) // 2  # in each half
-    width = 64 // blocks
-    keys = []
+def _blocks(fingerprint: str, radius: int) -> list[Column]:
+    """A fingerprint cut into blocks, one per block table; the last of each half takes what is left of it."""
+    in_half = (radius + 2) // 2
+    width = 64 // in_half
+    blocks = []
     for half in (0, 1):
-        for i in range(blocks):
+        for i in range(in_half):
             block = F.shiftrightunsigned(F.col(fingerprint)[half], i * width)
-            if i < blocks - 1:
-                block = block.bitwiseAND(F.lit((1 << width) - 1).cast("bigint"))
-            keys.append(F.struct(F.lit(half * blocks + i).alias("table"), block.alias("value")))
-    return F.explode(F.array(*keys))
+            blocks.append(block.bitwiseAND(F.lit((1 << width) - 1).cast("bigint")) if i < in_half - 1 else block)
+    return blocks
+
+
+def _near(queries: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
+    """Rows of ``queries`` (column ``query``) with those of ``prints`` (``fingerprint``) within ``radius`` bits.
+
+    A pair that agrees on several blocks meets in several tables and counts in
+    the first of them, so no pairs have to be compared or shuffled again.
+    """
+    if not 0 <= radius < 32:
+        raise ValueError("radius must be from 0 to 31")
+
+    def entered(df: DataFrame, name: str) -> DataFrame:
+        return df.select("*", F.posexplode(F.array(*_blocks(name, radius))).alias("table", "block"))
+
+    both = list(enumerate(zip(_blocks("query", radius), _blocks("fingerprint", radius))))
+    first = F.coalesce(*[F.when(a == b, i) for i, (a, b) in both])
+    return entered(queries, "query").join(entered(prints, "fingerprint"), ["table", "block"]).where(
+        (distance("query", "fingerprint") <= radius) & (first == F.col("table")))
 
 
 def find_near(prints: DataFrame, queries: DataFrame, radius: int = 7) -> DataFrame:
@@ -111,10 +127,20 @@ def find_near(prints: DataFrame, queries: DataFrame, radius: int = 7) -> DataFra
     is entered into a table per block and compared only within equal blocks.
     Returns ``query, fingerprint, distance``.
     """
-    if not 0 <= radius < 32:
-        raise ValueError("radius must be from 0 to 31")
     side = lambda df, name: df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
-    left = side(queries, "query").select("query", _tables("query", radius).alias("block"))
-    right = side(prints, "fingerprint").select("fingerprint", _tables("fingerprint", radius).alias("block"))
-    return (left.join(right, "block").where(distance("query", "fingerprint") <= radius)
-            .select("query", "fingerprint", distance("query", "fingerprint").alias("distance")).distinct())
+    found = _near(side(queries, "query"), side(prints, "fingerprint"), radius)
+    return found.select("query", "fingerprint", distance("query", "fingerprint").alias("distance"))
+
+
+def count_near(docs: DataFrame, queries: DataFrame, radius: int = 7) -> DataFrame:
+    """For each distinct ``fingerprint`` of ``queries``, the documents within ``radius`` bits of it.
+
+    ``docs`` has ``doc_id`` and ``fingerprint``.  Returns ``fingerprint``,
+    ``n_near``, how many documents there are, and ``near_id``, their smallest
+    ``doc_id``.  Documents with one fingerprint are compared once.
+    """
+    alike = docs.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
+    asked = queries.select(F.col("fingerprint").alias("query")).where(F.col("query").isNotNull()).distinct()
+    return _near(asked, alike, radius).groupBy(F.col("query").alias("fingerprint")).agg(
+        F.sum("n").alias("n_near"), F.min("first_id").alias("near_id"))

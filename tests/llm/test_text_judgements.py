@@ -139,6 +139,13 @@ def test_fingerprints_follow_the_text_and_near_ones_are_found(spark):
     near = fingerprints.find_near(prints, prints.where("doc_id = 3"), radius=9).collect()
     assert {(tuple(r.fingerprint), r.distance) for r in near} == {
         (tuple(x), apart(p[3], x)) for x in p.values() if apart(p[3], x) <= 9}
+    for radius in (0, 7, 20, 31):
+        counted = fingerprints.count_near(prints, prints.where("doc_id > 1"), radius).collect()
+        near = {tuple(x): [i for i, y in p.items() if apart(x, y) <= radius] for i, x in p.items() if i > 1}
+        assert {tuple(r.fingerprint): (r.n_near, r.near_id) for r in counted} == {
+            x: (len(ids), min(ids)) for x, ids in near.items()}
+        assert len(counted) == len(near)
+    assert fingerprints.count_near(prints.limit(0), prints).count() == 0
 
 
 def test_everyday_phrases_are_no_licence_notices(spark):
