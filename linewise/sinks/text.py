@@ -16,6 +16,7 @@ one frame-only shard.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -53,19 +54,18 @@ def _shard_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
 def _shards(header: Sequence[str] = (), footer: Sequence[str] = (), max_lines: int | None = None,
             max_bytes: int = MAX_SHARD_BYTES, key_type: pa.DataType | None = None):
     """Join lines to shards, a row each; with ``key_type`` the rows come sorted by a key before the line."""
-    head, tail = (pa.array(list(lines), pa.string()) for lines in (header, footer))
-
-    def joined(parts: list[pa.Array]) -> pa.Array:
-        lines = pa.concat_arrays([head, *parts, tail])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")
+    head, tail = ("".join(f"{line}\n" for line in lines).encode() for lines in (header, footer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[pa.Array] = []  # of the shard that is being filled
+        text = BytesIO()  # of the shard that is being filled, grown in place
         lines = size = 0
         key = None
 
         def shard() -> pa.RecordBatch:
-            columns = [joined(parts)] if key_type is None else [key, joined(parts)]
+            text.write(tail)
+            length = text.tell() - 1  # the writer ends the last line
+            value = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, length], np.int32)), pa.py_buffer(text.getbuffer()))
+            columns = [value] if key_type is None else [key, value]
             return pa.RecordBatch.from_arrays(columns, ["key", "value"][-len(columns) :])
 
         for batch in batches:
@@ -76,9 +76,9 @@ def _shards(header: Sequence[str] = (), footer: Sequence[str] = (), max_lines: i
             while at < len(values):
                 if keys is not None:
                     own = keys.slice(at, 1)
-                    if parts and not own.equals(key):
+                    if lines and not own.equals(key):
                         yield shard()
-                        parts, lines, size = [], 0, 0
+                        text, lines, size = BytesIO(), 0, 0
                     key = own
                 before = int(ends[at - 1]) if at else 0
                 stop = int(np.searchsorted(ends, before + max_bytes - size, "right"))
@@ -86,19 +86,28 @@ def _shards(header: Sequence[str] = (), footer: Sequence[str] = (), max_lines: i
                     stop = min(stop, at + max_lines - lines)
                 if keys is not None:
                     stop = min(stop, at + _run_length(keys.slice(at)))
-                if stop <= at and parts:  # this shard is full
+                if stop <= at and lines:  # this shard is full
                     yield shard()
-                    parts, lines, size = [], 0, 0
+                    text, lines, size = BytesIO(), 0, 0
                     continue
                 stop = max(stop, at + 1)
-                parts.append(values.slice(at, stop - at))
+                if not lines:
+                    text.write(head)
+                text.write(_joined(values.slice(at, stop - at)))
+                text.write(b"\n")
                 lines, size, at = lines + stop - at, size + int(ends[stop - 1]) - before, stop
-        if parts:
+        if lines:
             yield shard()
 
     return run
 
 
+def _joined(lines: pa.Array) -> pa.Buffer:
+    """The bytes of ``lines`` with LF between them."""
+    whole = pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines)
+    return pc.binary_join(whole, "\n")[0].as_buffer()
+
+
 def _run_length(keys: pa.Array) -> int:
     """How many values at the start of ``keys`` are equal; nulls are equal to each other."""
     first = keys[0]
@@ -160,7 +169,7 @@ def write_text_framed(df: DataFrame, path: str, *, header: Sequence[str] = (),
         p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
 
 
-def _listed_partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
     """The values of ``column`` that have a ``<column>=<value>`` folder under ``path``."""
     from urllib.parse import unquote
 
@@ -201,7 +210,7 @@ def write_text_framed_by(df: DataFrame, path: str, by: str, *, header: Sequence[
     framed.withColumnRenamed("key", by).write.mode(mode).option("maxRecordsPerFile", 1).partitionBy(by).text(path)
     if declared is None:
         return
-    present = _listed_partition_values(spark, path, by)
+    present = partition_values(spark, path, by)
     listed = spark.createDataFrame([(v,) for v in present], "listed STRING")
     missing = declared.select(F.col(by)).distinct().join(
         listed, F.col(by).cast("string").eqNullSafe(F.col("listed")), "left_anti")
@@ -258,6 +267,7 @@ __all__ = [
     "FOOTER_THANKS",
     "closing_message",
     "footer_lines",
+    "partition_values",
     "read_framed",
     "read_shards",
     "write_sidecar",

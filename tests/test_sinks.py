@@ -1,5 +1,9 @@
 """Text sinks: exact round trips, frames on every shard, the sidecar."""
 
+import tracemalloc
+
+import pyarrow as pa
+
 from linewise.session import fresh_dir
 from linewise.sinks import text as sink
 
@@ -204,3 +208,19 @@ def test_shards_of_very_long_lines_stay_small(spark):
     by = sink.read_framed(spark, f"{root}/by", header=header, footer=footer, keep=["day"]).collect()
     assert all(r.framed for r in by)
     assert sorted((r.value, r.day) for r in by) == sorted((v, i // 150) for i, v in enumerate(values))
+
+
+def test_a_shard_is_held_about_once_while_it_is_filled():
+    line = "x" * 99
+    old, tracked = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(tracked)
+    tracemalloc.start()
+    try:
+        batches = (pa.record_batch({"value": [line] * 10_000}) for _ in range(30))
+        sizes = [len(b.column(0)[0].as_buffer()) for b in sink._shards(["head"], ["tail"])(batches)]
+        peak = tracked.max_memory() + tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(old)
+    assert sizes == [30 * 10_000 * 100 + len("head\ntail")]
+    assert peak < 2 * sizes[0]
