@@ -36,6 +36,9 @@ CALL_CONCURRENCY = 16
 # Rows per micro-batch when a stream must bound its batches.
 STREAM_MAX_ROWS = 10_000
 
+# Streams that share the work when a table makes very many small micro-batches.
+STREAMS = 8
+
 # Keywords reported per file, and how often a phrase must occur to be reported.
 KEYWORDS = 10
 PHRASE_MIN_N = 5

@@ -34,6 +34,23 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str, *, name: str | Non
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def run_together(writers: dict[str, DataStreamWriter]) -> None:
+    """``run_until_done`` for several queries at once, keyed by their checkpoint folders.
+
+    A micro-batch of a stream is mostly waiting, for its logs and for the start
+    of its tasks; streams that run side by side wait at the same time.
+    """
+    queries: list[StreamingQuery] = []
+    try:
+        for checkpoint, writer in writers.items():
+            queries.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_every(writer: DataStreamWriter, checkpoint: str, interval: str = "1 minute", *,
                 name: str | None = None) -> StreamingQuery:
     """Start a long-running query with a micro-batch every ``interval``.

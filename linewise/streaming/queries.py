@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.operators.merge import union_all
 from linewise.operators.profile import read_checked
 from linewise.operators.routing import write_by_tag
 from linewise.plans import defaults
 from linewise.session import fresh_dir
+from linewise.sinks.text import partition_values
 from linewise.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from linewise.streaming import jobs
 
@@ -147,14 +149,30 @@ def stage_bounded(df: DataFrame, path: str, max_rows: int) -> str:
     return path
 
 
+def stage_streams(df: DataFrame, path: str, max_rows: int, streams: int) -> list[str]:
+    """``stage_bounded`` for streams that run side by side: at most ``streams`` folders, which it returns.
+
+    Each task deals its rows out in runs of ``max_rows``, so the folders get
+    about as many files each and nearly all files are full.
+    """
+    task = F.spark_partition_id().cast("bigint")
+    row = F.monotonically_increasing_id() - F.shiftleft(task, 33)  # from 0 in each task
+    dealt = df.withColumn("stream", ((F.floor(row / max_rows) + task) % streams).cast("int"))
+    dealt.write.mode("errorifexists").option("maxRecordsPerFile", max_rows).partitionBy("stream").parquet(path)
+    return [f"{path}/stream={n}" for n in partition_values(df.sparkSession, path, "stream")]
+
+
 def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records through per-batch buffering hooks, micro-batches of at most 10,000 rows."""
     work = fresh_dir(spark, "stream-batches")
-    staged = stage_bounded(read_table(spark, tables_dir, "element_feed"), f"{work}/staged",
-                           defaults.STREAM_MAX_ROWS)
-    feed = stream_table(spark, staged, "element_feed", max_files_per_trigger=1)
-    jobs.run_until_done(jobs.start_bundled(feed, f"{work}/out"), f"{work}/checkpoint")
-    return spark.read.schema(SCHEMAS["element_feed"]).parquet(f"{work}/out")
+    staged = stage_streams(read_table(spark, tables_dir, "element_feed"), f"{work}/staged",
+                           defaults.STREAM_MAX_ROWS, defaults.STREAMS)
+    feeds = [stream_table(spark, folder, "element_feed", max_files_per_trigger=1) for folder in staged]
+    jobs.run_together({f"{work}/checkpoint-{i}": jobs.start_bundled(feed, f"{work}/out-{i}")
+                       for i, feed in enumerate(feeds)})
+    schema = SCHEMAS["element_feed"]
+    written = [spark.read.schema(schema).parquet(f"{work}/out-{i}") for i in range(len(feeds))]
+    return union_all(written) if written else spark.createDataFrame([], schema)
 
 
 # Expected results as DuckDB SQL: a stream's final result equals the batch result

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import regex
+from pyspark.sql import functions as F
 
 from linewise.session import fresh_dir
 from linewise.sources.tables import stream_table
 from linewise.streaming import jobs
+from linewise.streaming.queries import stage_streams
 
 WORD = regex.compile(r"[\p{L}\p{N}_']+")
 SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING"
@@ -273,3 +275,13 @@ def test_a_replayed_batch_finds_its_records_unseen(spark):
         batch = spark.createDataFrame(batches[batch_id], "id BIGINT, day DATE")
         write_batch_folders(unseen(batch, path, batch_id, "id"), path, batch_id, "day")
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_streams_side_by_side_share_the_rows(spark):
+    path = fresh_dir(spark, "test-side-by-side")
+    folders = stage_streams(spark.range(0, 95, 1, 2), path, 10, 3)
+    assert len(folders) == 3
+    files = [spark.read.parquet(f).groupBy(F.input_file_name()).count().collect() for f in folders]
+    assert max(n for found in files for _, n in found) <= 10
+    assert sum(len(found) for found in files) == 10
+    assert sorted(r.id for f in folders for r in spark.read.parquet(f).collect()) == list(range(95))
