@@ -19,18 +19,17 @@ import zlib
 import numpy as np
 
 BLOCK = 4096  # ids in a block
-LANES = 1024  # blocks coded side by side
+LANES = 2048  # blocks coded side by side
 MAX_ID = (1 << 16) - 1
 _HEADER = struct.Struct("<4sII")  # mark, number of ids, CRC-32 of the ids as unsigned 32-bit integers
 _MARK = b"TID1"
 _SLOTS = 512  # remembered contexts of each order
 _SURE = 4  # levels of confidence
-_SURER = np.array([s >> 1 for s in range(_SURE)] + [min(s + 1, _SURE - 1) for s in range(_SURE)])  # after a miss, a hit
 _BITS = 10  # shares and class frequencies are parts of 2 ** _BITS
 _WHOLE = 1 << _BITS
 _LEAST, _MOST = 24, _WHOLE - 24  # between these a share moves
 _REFRESH = 256  # ids between two counts of the size classes; the first ones come sooner
-_LOW, _5, _10, _32 = (np.uint64(x) for x in (1 << 32, 5, _BITS, 32))
+_LOW, _TOP, _10, _32 = (np.uint64(x) for x in (1 << 32, _WHOLE - 1, _BITS, 32))
 
 
 def _size_classes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,12 +40,22 @@ def _size_classes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.searchsorted(first, ids, "right") - 1, first, width[first]
 
 
+def _next_shares() -> np.ndarray:
+    """The share that follows each share, by order and by the part that was right: 0 for order 2, 1 for order 1, else 2."""
+    share = np.arange(_WHOLE)
+    up, down = (share + ((to - share) >> 4) for to in (_MOST, _LEAST))
+    return np.concatenate([share, up, down, up, down, down]).astype(np.int16)
+
+
 _CLASS, _FIRST, _WIDTH = _size_classes()
 _CLASSES = len(_FIRST)
-_GUESSED = _CLASSES + 1  # stands for the class of an id that order 1 or 2 has guessed: it takes the whole range
-_ROW = _CLASSES + 3  # edges of a lane's classes: 0 to _WHOLE, then those of _GUESSED
-_WIDTHS = np.r_[_WIDTH, 0, 0].astype(np.uint64)
-_FIRSTS = np.r_[_FIRST, 0, 0]
+# Kind 0 is an id that order 1 or 2 has guessed, which takes the whole range; the others are the size classes.
+_KIND = (_CLASS + 1).astype(np.uint8)
+_KINDS = _CLASSES + 1
+_FIRSTS = np.r_[0, _FIRST]
+_WIDTHS = np.r_[0, _WIDTH].astype(np.uint64)
+_OFFSETS = (np.uint64(1) << _WIDTHS) - np.uint64(1)  # the largest of each kind
+_NEXT_SHARE = _next_shares()
 
 
 class DamagedBlock(ValueError):
@@ -54,32 +63,39 @@ class DamagedBlock(ValueError):
 
 
 class _Predictions:
-    """What each of ``lanes`` blocks has learned so far."""
+    """What each of ``lanes`` blocks has learned so far; of two rows, the first is for order 1, the second for order 2."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.memory = [np.zeros(lanes * _SLOTS, np.int32) for _ in (1, 2)]  # by order: id and confidence
-        self.shares = [np.full(lanes * _SURE * _SURE, _WHOLE // 4) for _ in (1, 2)]
-        self.last = [np.zeros(lanes, np.int64) for _ in (1, 2)]
+        self.lane, order = np.arange(lanes), np.arange(2)[:, None]
+        self.memory = np.full(2 * lanes * _SLOTS, 0, np.int32)  # id and confidence
+        self.memory_at = (order * lanes + self.lane) * _SLOTS
+        self.shares = np.full(2 * lanes * _SURE * _SURE, _WHOLE // 4, np.int16)
+        self.shares_at = (order * lanes + self.lane) * _SURE * _SURE
+        self.next_at = order * 3 * _WHOLE
+        self.kinds_at = self.lane * _KINDS
+        self.mixed, self.slot = np.zeros((2, 2, lanes), np.int64)  # hashes of the last ids, places in the memory
+        self.last = np.zeros(lanes, np.int64)
         self.counts = np.ones(lanes * _CLASSES, np.int64)
         self.recent: list[np.ndarray] = []
         self.seen = 0
-        self.bounds = np.zeros((4, lanes), np.int64)  # of the parts for order 2, order 1 and order 0
+        self.bounds = np.zeros((4, lanes), np.uint64)  # of the parts for order 2, order 1 and order 0
         self.bounds[3] = _WHOLE
         self._count_classes()
 
     def _count_classes(self) -> None:
         """Turn the counts of the size classes into parts of _WHOLE, at least one for each."""
         if self.recent:
-            places = np.concatenate([_CLASS[ids] + self.lane * _CLASSES for ids in self.recent])
-            self.counts += 24 * np.bincount(places, minlength=len(self.counts))
+            places = _KIND[np.stack(self.recent)] + (self.lane * _CLASSES - 1)
+            self.counts += 24 * np.bincount(places.ravel(), minlength=len(self.counts))
             self.recent = []
         total = np.cumsum(self.counts.reshape(-1, _CLASSES), 1)
-        edges = np.zeros((len(total), _ROW), np.int64)
+        edges = np.zeros((len(total), _CLASSES + 1), np.int32)
         # Every lane has seen as many ids.
-        edges[:, 1 : _CLASSES + 1] = total * (_WHOLE - _CLASSES) // int(total[0, -1]) + np.arange(1, _CLASSES + 1)
-        edges[:, -1] = _WHOLE
-        self.edges = edges.ravel()
+        edges[:, 1:] = total * (_WHOLE - _CLASSES) // int(total[0, -1]) + np.arange(1, _CLASSES + 1)
+        self.sizes = np.diff(edges)
+        kinds = np.full((len(total), _KINDS), _WHOLE << _BITS, np.int32)
+        kinds[:, 1:] = edges[:, :-1] | (self.sizes << _BITS)
+        self.kinds = kinds.ravel()  # start and size of each kind
 
     def guess(self) -> bool:
         """Look up both guesses and how the range is split; tells whether the size classes were counted anew."""
@@ -87,30 +103,35 @@ class _Predictions:
         if recount and self.seen:
             self._count_classes()
         self.seen += 1
-        one, two = self.last
-        mixed = one * 40503
-        self.slot = [(((mixed + two * k) >> 4) & (_SLOTS - 1)) + self.lane * _SLOTS for k in (0, 30011)]
-        found = [m[s].astype(np.int64) for m, s in zip(self.memory, self.slot)]
-        self.ids = [f & MAX_ID for f in found]
-        self.sure = [f >> 16 for f in found]
-        self.context = (self.lane * _SURE + self.sure[1]) * _SURE + self.sure[0]
-        self.share = [s[self.context] for s in self.shares]
-        high = self.share[1]
-        self.bounds[1] = high
-        self.bounds[2] = high + 1 + ((_WHOLE - 2 - high) * self.share[0] >> _BITS)
+        np.right_shift(self.mixed, 4, out=self.slot)
+        self.slot &= _SLOTS - 1
+        self.slot += self.memory_at
+        found = self.memory[self.slot]
+        self.ids = found & MAX_ID
+        self.sure = found >> 16
+        self.context = self.shares_at + (self.sure[1] * _SURE + self.sure[0])
+        self.share = self.shares[self.context]
+        one, two = self.share.astype(np.int32)
+        self.bounds[1] = two
+        self.bounds[2] = two + 1 + ((_WHOLE - 2 - two) * one >> _BITS)
         return recount
 
     def learn(self, ids: np.ndarray, part: np.ndarray) -> None:
         """Take in the ids that came; ``part`` is 0 where order 2 guessed them, 1 for order 1, else 2."""
-        for order in (0, 1):
-            sure, guessed = self.sure[order], self.ids[order]
-            kept = ids + (guessed - ids) * (sure > 0)
-            self.memory[order][self.slot[order]] = kept | (_SURER[(ids == guessed) * _SURE + sure] << 16)
-            share = self.share[order]
-            step = ((part == 1 - order) * (_MOST - _LEAST) + (_LEAST - share)) >> 4
-            self.shares[order][self.context] = share + (step if order else step * (part > 0))
+        # A hit makes a guess surer, a miss halves that; one that wasn't sure at all gives way.
+        other = ids.astype(np.int32) - self.ids
+        unsure = (self.sure - 1) >> 31
+        surer = (self.sure >> 1) + (unsure + 2) * (other == 0).view(np.int8)
+        np.minimum(surer, _SURE - 1, out=surer)
+        other &= unsure
+        other += self.ids
+        self.memory[self.slot] = other | (surer << 16)
+        self.shares[self.context] = _NEXT_SHARE[self.share + (self.next_at + part * _WHOLE)]
         self.recent.append(ids)
-        self.last = [ids, self.last[0]]
+        np.multiply(self.last, 30011, out=self.mixed[1])
+        self.last = ids
+        np.multiply(ids, 40503, out=self.mixed[0])
+        self.mixed[1] += self.mixed[0]
 
 
 def _encode_lanes(ids: np.ndarray) -> list[np.ndarray]:
@@ -119,36 +140,37 @@ def _encode_lanes(ids: np.ndarray) -> list[np.ndarray]:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     words, lane = np.zeros(lanes * (steps + 2), np.uint64), np.arange(lanes)
     begin = lane * (steps + 2)
-    at = begin.copy()
+    at, carry = begin.copy(), np.zeros(lanes, np.uint8)  # carry to the last word
     model = _Predictions(lanes)
+    bounds = model.bounds.ravel()
     for column in np.ascontiguousarray(ids.T):
+        column = column.astype(np.int64)
         model.guess()
-        wrong = column != model.ids[1]
-        part = wrong * (1 + (column != model.ids[0]))
-        bounds = model.bounds.ravel()
+        wrong = (column != model.ids).view(np.uint8)
+        part = (wrong[1] + (wrong[0] & wrong[1])).astype(np.int64)
         place = part * lanes + lane
         start = bounds[place]
         piece = span >> _10
-        add = piece * start.view(np.uint64)
-        span = piece * (bounds[place + lanes] - start).view(np.uint64)
-        kind = _GUESSED + (_CLASS[column] - _GUESSED) * (part == 2)
-        place = kind + lane * _ROW
-        start = model.edges[place]
+        add = piece * start
+        span = piece * (bounds[place + lanes] - start)
+        kind = (_KIND[column] & -(wrong[0] & wrong[1])).astype(np.int64)
+        kinds = model.kinds[kind + model.kinds_at].astype(np.uint64)
         piece = span >> _10
-        add += piece * start.view(np.uint64)
-        span = piece * (model.edges[place + 1] - start).view(np.uint64) >> _WIDTHS[kind]
-        add += span * ((column - _FIRSTS[kind]) * (part == 2)).view(np.uint64)
+        add += piece * (kinds & _TOP)
+        span = piece * (kinds >> _10) >> _WIDTHS[kind]
+        add += span * ((column - _FIRSTS[kind]).view(np.uint64) & _OFFSETS[kind])
         low += add
-        over = low < add
-        if over.any():
-            words[at[over] - 1] += np.uint64(1)  # carried on below
-        words[at] = low >> _32
-        full = span < _LOW
-        at += full
-        shift = full.astype(np.uint64) << _5
-        low <<= shift
-        span <<= shift
+        carry += low < add
+        full = (span < _LOW).nonzero()[0]
+        places, rest = at[full], low[full]
+        words[places - 1] += carry[full]  # carried on below
+        carry[full] = 0
+        words[places] = rest >> _32
+        at[full] = places + 1
+        low[full] = rest << _32
+        span[full] <<= _32
         model.learn(column, part)
+    words[at - 1] += carry
     for rest in (low >> _32, low & (_LOW - np.uint64(1))):
         words[at] = rest
         at += 1
@@ -162,44 +184,41 @@ def _decode_lanes(coded: list[np.ndarray], steps: int) -> np.ndarray:
     """The first ``steps`` ids of each row; what follows a row's own ids means nothing."""
     lanes = len(coded)
     lane, sizes = np.arange(lanes), np.array([len(w) for w in coded])
-    words = np.concatenate([*coded, np.zeros(1, np.uint32)]).astype(np.uint64)
+    words = np.concatenate([*coded, np.zeros(1, np.uint32)])
     end = np.cumsum(sizes)
     at = end - sizes + 2
-    value = (words[at - 2] << _32) | words[at - 1]
+    value = (words[at - 2].astype(np.uint64) << _32) | words[at - 1]
     span = np.full(lanes, 2**64 - 1, np.uint64)
-    model, out = _Predictions(lanes), np.zeros((steps, lanes), np.int64)
-    top = np.uint64(_WHOLE - 1)
-    for column in out:
-        if model.guess():  # the class of every point of the range
-            edges = model.edges.reshape(lanes, _ROW)[:, : _CLASSES + 1]
-            kinds = np.repeat(np.tile(np.arange(_CLASSES, dtype=np.uint8), lanes), np.diff(edges).ravel())
-        piece = span >> _10
-        point = np.minimum(value // piece, top).view(np.int64)
-        part = (point >= model.bounds[1]) * (1 + (point >= model.bounds[2]))
-        bounds = model.bounds.ravel()
+    model, out = _Predictions(lanes), np.zeros((steps, lanes), np.int32)
+    cuts, guessed = np.zeros((4, lanes), np.uint64), np.zeros((3, lanes), np.int64)
+    cut, guess = cuts.ravel(), guessed.ravel()
+    points_at = lane * _WHOLE
+    for row in out:
+        if model.guess():  # the kind of every point of the range
+            points = np.repeat(np.tile(np.arange(1, _KINDS, dtype=np.uint8), lanes), model.sizes.ravel())
+        guessed[0], guessed[1] = model.ids[1], model.ids[0]
+        np.multiply(model.bounds, span >> _10, out=cuts)
+        missed = (value >= cuts[2]).view(np.uint8)
+        part = ((value >= cuts[1]).view(np.uint8) + missed).astype(np.int64)
         place = part * lanes + lane
-        start = bounds[place]
-        value -= piece * start.view(np.uint64)
-        span = piece * (bounds[place + lanes] - start).view(np.uint64)
+        start = cut[place]
+        value -= start
+        span = cut[place + lanes] - start
         piece = span >> _10
-        missed = part == 2
-        point = np.minimum(value // piece, top).view(np.int64)
-        kind = _GUESSED + (kinds[point + lane * _WHOLE].astype(np.int64) - _GUESSED) * missed
-        place = kind + lane * _ROW
-        start = model.edges[place]
-        value -= piece * start.view(np.uint64)
-        width = _WIDTHS[kind]
-        span = piece * (model.edges[place + 1] - start).view(np.uint64) >> width
-        offset = np.minimum(value // span, (np.uint64(1) << width) - np.uint64(1))
+        point = np.minimum(value // piece, _TOP).view(np.int64)
+        kind = (points[point + points_at] & -missed).astype(np.int64)
+        kinds = model.kinds[kind + model.kinds_at].astype(np.uint64)
+        value -= piece * (kinds & _TOP)
+        span = piece * (kinds >> _10) >> _WIDTHS[kind]
+        offset = np.minimum(value // span, _OFFSETS[kind])
         value -= span * offset
-        guessed = model.ids[1] + (model.ids[0] - model.ids[1]) * (part == 1)
-        column[:] = guessed + (_FIRSTS[kind] + offset.view(np.int64) - guessed) * missed
-        full = span < _LOW
-        shift = full.astype(np.uint64) << _5
-        value = (value << shift) | words[np.minimum(at, end)] * full
-        at += full
-        span <<= shift
-        model.learn(column, part)
+        row[:] = ids = guess[place] + _FIRSTS[kind] + offset.view(np.int64)
+        full = (span < _LOW).nonzero()[0]
+        places = at[full]
+        value[full] = (value[full] << _32) | words[np.minimum(places, end[full])]
+        at[full] = places + 1
+        span[full] <<= _32
+        model.learn(ids, part)
     return out.T
 
 
@@ -208,11 +227,11 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     out: list[bytes] = []
     for first in range(0, len(blocks), LANES):
         some = blocks[first : first + LANES]
-        ids = np.zeros((len(some), max(map(len, some))), np.int64)
+        if any(len(b) and not 0 <= b.min() <= b.max() <= MAX_ID for b in some):
+            raise ValueError(f"ids must be from 0 to {MAX_ID}")
+        ids = np.zeros((len(some), max(map(len, some))), np.int32)
         for row, block in zip(ids, some):
             row[: len(block)] = block
-        if ids.size and not 0 <= ids.min() <= ids.max() <= MAX_ID:
-            raise ValueError(f"ids must be from 0 to {MAX_ID}")
         for block, words in zip(some, _encode_lanes(ids)):
             head = _HEADER.pack(_MARK, len(block), zlib.crc32(np.asarray(block, "<u4")))
             out.append(head + words.tobytes())

@@ -12,20 +12,24 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from linewise.llm.bpe import CHUNKS, WORDS, slices
+from linewise.llm.bpe import CHUNKS, byte_symbols
 from linewise.llm.id_coding import BLOCK, LANES, DamagedBlock, decode_blocks, encode_blocks
 from linewise.session import fresh_dir
 
-#: Stretches and words that a worker remembers; the last lot stays at hand when it starts anew.
+#: Stretches that a worker remembers; the last lot stays at hand when it starts anew.
 CACHE_BYTES = 64 << 20
+#: Bytes of text that are encoded in one go.
+SLICE_BYTES = 4 << 20
 
 
 class _Memory:
@@ -48,62 +52,107 @@ class _Memory:
     def recall(self, keys: list[str]) -> list[str]:
         """Bring what the last lot knows of ``keys`` to this one; returns the unknown ones."""
         distinct = dict.fromkeys(keys)
-        self.add({k: self.old[k] for k in distinct if k not in self.new and k in self.old})
-        return [k for k in distinct if k not in self.new]
+        self.add({k: self.old[k] for k in distinct if k in self.old})
+        return [k for k in distinct if k not in self.old]
 
 
 class ByteTokenizer:
-    """A byte-level BPE vocabulary of the ``tokenizers`` library that remembers the ids of words.
+    """A byte-level BPE vocabulary of the ``tokenizers`` library that remembers the ids of stretches.
 
-    Such a vocabulary splits a text into words before it merges bytes, so
-    words can be encoded one by one.  Texts that hold a special token's string
-    are encoded whole.
+    Such a vocabulary splits a text into words before it merges bytes, so the
+    stretches between spaces can be encoded one by one, and each distinct one
+    once.  Texts that hold a special token's string are encoded whole.
     """
 
     def __init__(self, model_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        from tokenizers.pre_tokenizers import WhitespaceSplit
+
+        self.tokenizer, self.merger = (Tokenizer.from_str(model_json) for _ in range(2))
+        for tokenizer in (self.tokenizer, self.merger):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # Takes words that are split already, as the symbols of their bytes with white space between.
+        self.merger.pre_tokenizer = WhitespaceSplit()
+        self.symbols = np.array([*map(ord, byte_symbols())], "<u4")
+        self.symbols[ord("\n")] = ord(" ")
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.stretches, self.words = _Memory(), _Memory()
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<i4").tobytes() for e in found]
+        self.stretches = _Memory()
 
     def _learn(self, stretches: list[str]) -> None:
+        """Encode stretches not seen lately, all in one go."""
         new = self.stretches.recall(stretches)
-        words = [WORDS.findall(s) for s in new]
-        unknown = self.words.recall([w for ws in words for w in ws])
-        self.words.add(dict(zip(unknown, self._encode(unknown))))
-        ids = self.words.new
-        self.stretches.add({s: b"".join([ids[w] for w in ws]) for s, ws in zip(new, words)})
-
-    def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, as int32 arrays."""
+        simple, words, others = [], [], []
+        for stretch in new:
+            word = stretch.rstrip(punctuation)
+            if word.removeprefix(" ").isalpha():  # one word of letters, and perhaps one of punctuation
+                simple.append(stretch)
+                words += word, stretch[len(word) :]
+            else:
+                others.append(stretch)
+        if simple:
+            symbols = self.symbols[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-32-le")
+            self._remember(simple, self.merger.encode_batch_fast([symbols], add_special_tokens=False)[0].ids)
+        if others:
+            found = self.tokenizer.encode_batch_fast([others], is_pretokenized=True, add_special_tokens=False)
+            self._remember(others, found[0].ids)
+
+    def _remember(self, stretches: list[str], ids: list[int]) -> None:
+        """Deal out the ids of all ``stretches``, which follow each other, by the bytes they stand for."""
+        run = np.array(ids, "<i4")
+        ends = np.searchsorted(np.cumsum(self.n_bytes[run]), np.cumsum([len(s.encode()) for s in stretches]), "right") * 4
+        data, cuts = run.tobytes(), [0, *ends.tolist()]
+        self.stretches.add({s: data[a:b] for s, a, b in zip(stretches, cuts, cuts[1:])})
+
+    def _encode_stretches(self, stretches: list[str], order: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+        """The ids of texts: those between two ``cuts`` of ``order``, which has places in ``stretches``."""
         self.stretches.make_room()
-        self.words.make_room()
-        for text in texts:
-            if any(s in text for s in self.special):
-                yield np.frombuffer(self._encode([text])[0], "<i4")
+        found = [*map(self.stretches.new.get, stretches)]
+        if None in found:
+            self._learn([s for s, ids in zip(stretches, found) if ids is None])
+            found = [*map(self.stretches.new.__getitem__, stretches)]
+        run = pa.array(found, pa.large_binary()).take(pa.array(order))
+        ends = np.frombuffer(run.buffers()[1], np.int64)[cuts] // 4
+        ids = np.frombuffer(run.buffers()[2] or b"", "<i4", count=ends[-1])
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _encode_spaced(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of texts without two spaces in a row."""
+        parts = pc.split_pattern(texts, " ")
+        cuts = parts.offsets.to_numpy()
+        stretches = parts.values.dictionary_encode()
+        order = stretches.indices.to_numpy().astype(np.int64)
+        first = parts.values.take(pa.array(cuts[:-1]))  # no space stands before these
+        order[cuts[:-1]] = len(stretches.dictionary) + np.arange(len(first))
+        return self._encode_stretches([" " + s for s in stretches.dictionary.to_pylist()] + first.to_pylist(), order, cuts)
+
+    def encode_batch(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, as int32 arrays."""
+        spaced = pc.invert(pc.match_substring(texts, "  "))
+        for content in self.special:
+            spaced = pc.and_(spaced, pc.invert(pc.match_substring(texts, content)))
+        found = iter(self._encode_spaced(texts.filter(spaced)) if spaced.true_count else ())
+        for i, is_spaced in enumerate(spaced.to_pylist()):
+            if is_spaced:
+                yield next(found)
                 continue
-            parts = _stretches(text)
-            found = list(map(self.stretches.new.get, parts))
-            if None in found:
-                self._learn([p for p, ids in zip(parts, found) if ids is None])
-                found = map(self.stretches.new.__getitem__, parts)
-            yield np.frombuffer(b"".join(found), "<i4")
+            text = texts[i].as_py()
+            if any(s in text for s in self.special):
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4")
+            else:
+                parts = CHUNKS.findall(text)
+                yield self._encode_stretches(parts, np.arange(len(parts)), np.array([0, len(parts)]))[0]
 
 
-def _stretches(text: str) -> list[str]:
-    """Parts of a text across whose borders no word reaches."""
-    if "  " in text:
-        return CHUNKS.findall(text)
-    first, *rest = text.split(" ")
-    return [*([first] if first else []), *[" " + p for p in rest]]
+def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive runs of texts of about SLICE_BYTES, with the first row's number."""
+    total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(total // SLICE_BYTES)) + 1).tolist(), len(texts)]
+    return ((a, texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 _TOKENIZERS: dict[int, ByteTokenizer] = {}
@@ -169,7 +218,7 @@ def write_tokens(docs: DataFrame, model_json: str, path: str | None = None, end_
         tokenizer, cutter = worker_tokenizer(shared.value), None
         for batch in batches:
             cutter = cutter or _Cutter(TaskContext.get().partitionId(), batch.schema.field(0).type)
-            for first, texts in slices(batch.column(1)):
+            for first, texts in _slices(batch.column(1)):
                 names = batch.column(0).slice(first, len(texts)).to_pylist()
                 for doc, ids in zip(names, tokenizer.encode_batch(texts)):
                     cutter.add(doc, np.concatenate([ids, end]))

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,6 +50,16 @@ def test_damaged_blocks_are_noticed():
         encode_blocks([np.array([65_536])])
 
 
+def test_stretches_have_the_library_s_ids():
+    # Made up for the test: white space, punctuation and letters side by side.
+    texts = ["", " ", "one, two. Two\nthree's don't 'tis", " Größe,* naïve\u0301 中文。 x1 ½", "a  b   c \n d ", "\u00a0x\u2003 y\t z",
+             "end <|endoftext|> one,", "Two one, (two.) \U0001f600! ...", "it's' 'll' ##one## _a_ $", "a\U00031350b"] * 2
+    tokenizer, library = token_files.ByteTokenizer(_model()), Tokenizer.from_str(_model())
+    for some in (pa.array(texts), pa.array(texts[::-1]).slice(3)):  # the second time, most are remembered
+        found = [ids.tolist() for ids in tokenizer.encode_batch(some)]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in some.to_pylist()]
+
+
 def test_documents_keep_their_ids_and_order(spark):
     # Made up for the test: nulls, repeats, a special token's string and a text of several blocks.
     texts = {5: "A first text.", 2: None, 9: "", 7: "naïve  café\n\n\tend ", 3: "word wort " * 6_000,
